@@ -171,3 +171,100 @@ def box_stats(df: DataFrame, col: str) -> DataFrame:
     return agg.select(F.lit(n).cast("bigint").alias("n"), F.lit(q1).alias("q1"), F.lit(med).alias("median"),
                       F.lit(q3).alias("q3"), "lower_whisker", "upper_whisker",
                       F.col("n_outliers").cast("bigint"))
+
+
+def exact_quantiles_multi(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, dict[float, float | None]]:
+    """Exact linearly interpolated quantiles of many columns in a fixed number of passes.
+
+    One pass counts each column; one pass of approximate sketches brackets every
+    wanted rank; one pass verifies the bracket counts; one pass returns only the
+    values inside each bracket (at most ``BRACKET_LIMIT`` per rank).  Brackets
+    that are still too wide are narrowed again.
+    """
+    x = {c: F.col(c).cast("double") for c in cols}
+    valid = {c: x[c].isNotNull() & ~F.isnan(x[c]) for c in cols}
+    counts = df.agg(*[F.count(F.when(valid[c], 1)).alias(f"n{i}") for i, c in enumerate(cols)]).first()
+    ns = {c: counts[f"n{i}"] for i, c in enumerate(cols)}
+    # state per (column, rank): [below, lo, hi, size, eps]
+    state: dict[tuple[str, int], list] = {}
+    for c in cols:
+        n = ns[c]
+        if not n:
+            continue
+        for p in probs:
+            f = math.floor((n - 1) * p)
+            for r in (f, min(f + 1, n - 1)):
+                state.setdefault((c, r), [0, None, None, n, 0.002])
+    found: dict[tuple[str, int], float] = {}
+
+    def in_bracket(c: str, s: list) -> Column:
+        cond = valid[c]
+        if s[1] is not None:
+            cond = cond & (x[c] >= s[1]) & (x[c] <= s[2])
+        return cond
+
+    for _ in range(10):
+        pending = [k for k in state if k not in found]
+        if not pending:
+            break
+        small = [k for k in pending if state[k][3] <= BRACKET_LIMIT]
+        wide = [k for k in pending if state[k][3] > BRACKET_LIMIT]
+        if small:
+            tagged = [F.when(in_bracket(c, state[(c, r)]), F.struct(F.lit(j).alias("k"), x[c].alias("v")))
+                      for j, (c, r) in enumerate(small)]
+            got = df.select(F.explode(F.filter(F.array(*tagged), lambda e: e.isNotNull())).alias("e")) \
+                .select("e.k", "e.v").collect()
+            buckets: dict[int, list[float]] = {}
+            for row in got:
+                buckets.setdefault(row["k"], []).append(row["v"])
+            for j, (c, r) in enumerate(small):
+                vals = sorted(buckets.get(j, []))
+                below = state[(c, r)][0]
+                if below <= r < below + len(vals):
+                    found[(c, r)] = vals[r - below]
+                else:
+                    raise RuntimeError(f"quantile bracket lost rank {r} of {c}")
+        if wide:
+            sketches = []
+            for j, (c, r) in enumerate(wide):
+                s = state[(c, r)]
+                p = (r - s[0] + 0.5) / s[3]
+                acc = int(min(1_000_000, max(10_000, 20 / s[4])))
+                sketches.append(F.percentile_approx(F.when(in_bracket(c, s), x[c]),
+                                                    [max(0.0, p - s[4]), min(1.0, p + s[4])], acc).alias(f"q{j}"))
+            qrow = df.agg(*sketches).first()
+            checks = []
+            for j, (c, r) in enumerate(wide):
+                lo, hi = qrow[f"q{j}"]
+                inb = in_bracket(c, state[(c, r)])
+                checks += [F.count(F.when(inb & (x[c] < lo), 1)).alias(f"b{j}"),
+                           F.count(F.when(inb & (x[c] >= lo) & (x[c] <= hi), 1)).alias(f"m{j}")]
+            crow = df.agg(*checks).first()
+            for j, (c, r) in enumerate(wide):
+                s = state[(c, r)]
+                lo, hi = qrow[f"q{j}"]
+                nb, nm = crow[f"b{j}"], crow[f"m{j}"]
+                if s[0] + nb <= r < s[0] + nb + nm:
+                    state[(c, r)] = [s[0] + nb, lo, hi, nm, s[4] / 10 if nm > BRACKET_LIMIT else s[4]]
+                else:
+                    s[4] = min(0.5, s[4] * 4)
+    out: dict[str, dict[float, float | None]] = {}
+    for c in cols:
+        n = ns[c]
+        out[c] = {}
+        for p in probs:
+            if not n:
+                out[c][p] = None
+                continue
+            h = (n - 1) * p
+            f = math.floor(h)
+            lo, hi = found[(c, f)], found[(c, min(f + 1, n - 1))]
+            out[c][p] = lo + (h - f) * (hi - lo)
+    return out
+
+
+def winsorize_many(df: DataFrame, cols: list[str], lo: float = 0.01, hi: float = 0.99) -> tuple[DataFrame, dict]:
+    """Clamps every column in ``cols`` to its global exact ``lo``/``hi`` quantiles in one batch."""
+    q = exact_quantiles_multi(df, cols, [lo, hi])
+    out = df.withColumns({c: clamp(F.col(c), q[c][lo], q[c][hi]) for c in cols})
+    return out, {c: (q[c][lo], q[c][hi]) for c in cols}

@@ -135,3 +135,20 @@ def attach_aggregate(facts: DataFrame, agg: DataFrame, on: list[str]) -> DataFra
     a2 = agg.withColumnsRenamed(ak)
     cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(ak[k])) for k in on])
     return facts.join(a2, cond, "left").drop(*ak.values())
+
+
+def full_join_small(big: DataFrame, small: DataFrame, on: list[str], limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Full outer join of a large fact table with a small keyed table, without shuffling the facts.
+
+    Written as a broadcast left join plus the small table's rows whose key the
+    facts lack (an anti join against the facts' distinct keys, which
+    pre-aggregate map-side).  Null keys never match.  Falls back to a shuffled
+    full join when the small side is not proven small.
+    """
+    n = small.count()
+    if n > limit:
+        return big.join(small, on, "full")
+    left = big.join(F.broadcast(small), on, "left")
+    seen = big.select(*on).where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in on])).distinct()
+    only_small = small.join(seen, on, "left_anti")
+    return left.unionByName(only_small, allowMissingColumns=True)

@@ -50,22 +50,27 @@ def rolling_sd_skipna(c: str, width: int, by: list[str], order_by: list) -> Colu
 def backfill(c: str, by: list[str], order_by: list[str]) -> Column:
     """Fills a null with the next non-null value in order; trailing nulls remain.
 
-    Implemented as ``first(ignorenulls)`` over the frame from the current row to
-    the end, written as a running frame over the reversed order so the window
-    stays linear.
+    Implemented as ``last(ignorenulls)`` over a running frame in reversed order
+    (all rows from the current one to the end), so the window stays linear.
     """
     rev = [F.col(o).desc_nulls_first() for o in order_by]
     w = Window.partitionBy(*by).orderBy(*rev).rowsBetween(Window.unboundedPreceding, 0)
     return F.last(F.col(c), ignorenulls=True).over(w)
 
 
-def group_stats(df: DataFrame, by: list[str], aggs: dict[str, Column]) -> DataFrame:
+def group_stats(df: DataFrame, by: list[str], aggs: dict[str, Column], broadcast: bool = False) -> DataFrame:
     """Attaches group aggregates to every row by ``groupBy`` + join (partial aggregation).
 
     Group keys match null-safely, so rows with a null key get the statistics of
-    the null group, as a grouped computation would give.
+    the null group, as a grouped computation would give.  With ``broadcast``
+    (for coarse keys such as country-year) the statistics are broadcast after a
+    size check, so the rows are not shuffled for the join.
     """
+    from panelspark.operators.joins import broadcast_if_small
+
     stats = df.groupBy(*by).agg(*[v.alias(k) for k, v in aggs.items()])
+    if broadcast:
+        stats = broadcast_if_small(stats)
     renamed = {k: f"__g_{k}" for k in by}
     s2 = stats.withColumnsRenamed(renamed)
     cond = None

@@ -92,8 +92,8 @@ def country_peer_risk_weight(spark: SparkSession, root: str) -> DataFrame:
     """Leave-one-out country-year peer risk-weight, with all rows or observed values as denominator."""
     rw = workspace(spark, root).stage("risk_weights").select("bank_id", "country", "year", "rw")
     g = group_stats(rw, ["country", "year"], {
-        "__n": F.count(F.lit(1)), "__k": F.count("rw"), "__s": F.sum("rw")})
-    n, k, s, x = F.col("__n"), F.col("__k"), F.col("__s"), F.col("rw")
+        "group_rows": F.count(F.lit(1)), "group_observed": F.count("rw"), "group_sum": F.sum("rw")})
+    n, k, s, x = F.col("group_rows"), F.col("group_observed"), F.col("group_sum"), F.col("rw")
     ok = x.isNotNull() & (k > 0)
     loo_rows = F.when(ok & (n != 1), (n * (s / k) - x) / (n - 1))
     loo_obs = F.when(ok & (k != 1), (s - x) / (k - 1))
@@ -115,10 +115,11 @@ def loan_weighted_peer_risk_weight(spark: SparkSession, root: str) -> DataFrame:
     j = loans.select("bvdid", "year").join(broadcast_if_small(rw), ["bvdid", "year"], "left")
     bank = j.groupBy("bvdid", "country", "year").agg(
         F.count(F.lit(1)).alias("n_loans"), F.avg("rw").alias("mean_rw"))
-    bank = bank.withColumn("__w", F.col("mean_rw") * F.col("n_loans"))
-    g = group_stats(bank, ["country", "year"], {"__N": F.sum("n_loans"), "__S": F.sum("__w")})
-    den = F.col("__N") - F.col("n_loans")
-    loo = F.when(F.col("__w").isNotNull() & (den != 0), (F.coalesce(F.col("__S"), F.lit(0.0)) - F.col("__w")) / den)
+    bank = bank.withColumn("bank_weight", F.col("mean_rw") * F.col("n_loans"))
+    g = group_stats(bank, ["country", "year"], {"group_loans": F.sum("n_loans"), "group_weight": F.sum("bank_weight")})
+    den = F.col("group_loans") - F.col("n_loans")
+    loo = F.when(F.col("bank_weight").isNotNull() & (den != 0),
+                 (F.coalesce(F.col("group_weight"), F.lit(0.0)) - F.col("bank_weight")) / den)
     return g.select("bvdid", "country", F.col("year").cast("int"), F.col("n_loans").cast("long"), "mean_rw",
                     loo.alias("loo_rw_by_loans"))
 
@@ -130,9 +131,9 @@ def asset_weighted_peer_risk_weight(spark: SparkSession, root: str) -> DataFrame
     assets = ws.stage("statements").select("bank_id", "year", F.col("totalassetsmillcu").alias("assets"))
     j = rw.join(assets, ["bank_id", "year"], "left")
     g = group_stats(j, ["country", "year"], {
-        "__A": F.sum("assets"), "__RA": F.sum(F.col("rw") * F.col("assets"))})
-    A, a, x = F.col("__A"), F.col("assets"), F.col("rw")
-    w_mean = F.coalesce(ratio(F.col("__RA"), A), F.lit(0.0))
+        "group_assets": F.sum("assets"), "group_rw_assets": F.sum(F.col("rw") * F.col("assets"))})
+    A, a, x = F.col("group_assets"), F.col("assets"), F.col("rw")
+    w_mean = F.coalesce(ratio(F.col("group_rw_assets"), A), F.lit(0.0))
     loo = F.when(x.isNotNull() & a.isNotNull() & ((A - a) != 0), (w_mean * A - x * a) / (A - a))
     return g.select("bank_id", "country", "year", "rw", "assets", w_mean.alias("w_mean_rw"), loo.alias("loo_rw_by_assets"))
 
