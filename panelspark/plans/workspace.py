@@ -60,6 +60,7 @@ class Workspace:
         self.root = root
         self._stages: dict[str, str] = {}
         self._raw: dict[str, DataFrame] = {}
+        self.memo: dict[str, object] = {}
         digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:10]
         self.stage_dir = os.path.join(stage_root(spark), digest)
 
