@@ -27,6 +27,10 @@ from panelspark.operators.joins import broadcast_if_small
 
 # Largest number of levels of the smaller effect solved by conjugate gradient.
 SMALL_EFFECT_LIMIT = 200_000
+# Up to this many levels the matrix L is built column block by column block and
+# solved directly; above it conjugate gradient needs no matrix at all.
+DIRECT_LIMIT = 512
+BLOCK = 64
 CG_TOL = 1e-12
 CG_MAX_ITER = 2_000
 
@@ -99,7 +103,11 @@ def _absorb_two(df: DataFrame, cols: list[str], g: str, b: str, levels: dict[str
             q[index[row[b]]] = [row[f"q{j}"] for j in range(p.shape[1])]
         return q
 
-    beta = _pcg(matvec, r, diag)
+    if nb <= DIRECT_LIMIT:
+        beta, rank_l = _direct_solve(cells, g, b, keys, r)
+    else:
+        beta = _pcg(matvec, r, diag)
+        rank_l = None
     # final: v - mean_g v - (beta_b - sum_b' n_gb' beta_b' / n_g)
     bdf = spark.createDataFrame([(key, *map(float, beta[i])) for i, key in enumerate(keys)],
                                 f"{b} {key_type}, " + ", ".join(f"__b{j} double" for j in range(k)))
@@ -109,9 +117,41 @@ def _absorb_two(df: DataFrame, cols: list[str], g: str, b: str, levels: dict[str
     out = df.join(adj, g, "inner").join(F.broadcast(bdf), b, "inner")
     out = out.withColumns({c: F.col(c) - F.col(f"__t{j}") - F.col(f"__b{j}") for j, c in enumerate(cols)})
     out = out.drop(*[f"__t{j}" for j in range(k)], *[f"__b{j}" for j in range(k)])
-    comps = fe_components(cells.select(g, b), g, b)
-    rank = levels[g] + levels[b] - comps
-    return Absorbed(out, rank, levels)
+    if rank_l is None:
+        rank_l = levels[b] - fe_components(cells.select(g, b), g, b)
+    return Absorbed(out, levels[g] + rank_l, levels)
+
+
+def _direct_solve(cells: DataFrame, g: str, b: str, keys: list, r: np.ndarray) -> tuple[np.ndarray, int]:
+    """Builds L = D_b' M_g D_b in blocks of indicator columns and solves L beta = r.
+
+    Column j of L is the product of L with the indicator of level j: per cell,
+    n_gb (1[b = j] - share of j in g), summed by b.  Each block is one pass over
+    the cell table with ``BLOCK`` columns; the work per cell is the block width,
+    whatever the size of its group.  L is singular (one null vector per
+    connected component); the minimum-norm solution gives the same projection,
+    and the rank of L gives the rank of the absorbed effects.
+    """
+    spark = cells.sparkSession
+    key_type = cells.schema[b].dataType.simpleString()
+    idx = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], f"{b} {key_type}, __bi int")
+    ci = cells.select(g, "__n", "__ng", b).join(F.broadcast(idx), b, "inner").drop(b)
+    wg = Window.partitionBy(g)
+    nb = len(keys)
+    lmat = np.zeros((nb, nb))
+    for c0 in range(0, nb, BLOCK):
+        cols = range(c0, min(nb, c0 + BLOCK))
+        ind = {j: (F.col("__bi") == j).cast("double") for j in cols}
+        t = ci.withColumns({f"__w{j}": F.sum(F.col("__n") * ind[j]).over(wg) / F.col("__ng") for j in cols})
+        res = t.groupBy("__bi").agg(*[F.sum(F.col("__n") * (ind[j] - F.col(f"__w{j}"))).alias(f"l{j}") for j in cols]).collect()
+        for row in res:
+            for j in cols:
+                lmat[row["__bi"], j] = row[f"l{j}"]
+    lmat = (lmat + lmat.T) / 2.0
+    vals, vecs = np.linalg.eigh(lmat)
+    keep = vals > max(vals.max(), 1.0) * 1e-10
+    inv = (vecs[:, keep] / vals[keep]) @ vecs[:, keep].T
+    return inv @ r, int(keep.sum())
 
 
 def _pcg(matvec, r: np.ndarray, diag: np.ndarray) -> np.ndarray:

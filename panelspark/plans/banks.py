@@ -201,3 +201,56 @@ def select_control_banks(spark: SparkSession, root: str) -> DataFrame:
         F.max(F.col("assets_usd") > F.lit(threshold)).alias("__above"))
     return (sized.where(F.col("__above"))
             .select("bank_id", "max_assets_usd", F.lit(threshold).cast("double").alias("threshold")))
+
+
+# ----------------------------------------------------------------------------- SQL restatements
+# DuckDB restatements over the raw tables (views named as the tables), used to
+# test the Spark jobs.
+
+_HARMONIZED_CTE = """
+s AS (SELECT * FROM bank_statements QUALIFY row_number() OVER (PARTITION BY source_file, source_row ORDER BY source_row) = 1),
+cur AS (SELECT DISTINCT bvdid_new FROM irb_flags),
+hop AS (SELECT bvdid_old, min(bvdid_new) AS bvdid_new FROM irb_flags WHERE bvdid_old IS NOT NULL GROUP BY bvdid_old),
+h AS (
+  SELECT s.*, CASE WHEN cur.bvdid_new IS NOT NULL THEN s.bvdid WHEN hop.bvdid_new IS NOT NULL THEN hop.bvdid_new
+                   ELSE s.bvdid END AS bank_id,
+         (cur.bvdid_new IS NULL AND hop.bvdid_new IS NOT NULL) AS mapped
+  FROM s LEFT JOIN cur ON s.bvdid = cur.bvdid_new LEFT JOIN hop ON s.bvdid = hop.bvdid_old
+)"""
+
+HARMONIZED_IDS_SQL = f"""
+WITH {_HARMONIZED_CTE}
+SELECT source_file, source_row, bvdid AS raw_bvdid, bank_id, mapped FROM h
+"""
+
+_MEASURE_LIST = ", ".join(MEASURES)
+
+LATEST_STATEMENTS_SQL = f"""
+WITH {_HARMONIZED_CTE},
+y AS (SELECT h.*, CAST(CASE WHEN month(closingdate) < 6 THEN year(closingdate) - 1 ELSE year(closingdate) END AS INTEGER)
+             AS fiscal_year FROM h)
+SELECT bank_id, fiscal_year AS year, CAST(vintage AS INTEGER) AS vintage, source_file, source_row, conscode, {_MEASURE_LIST}
+FROM y
+WHERE closingdate IS NOT NULL AND fiscal_year <> 1969 AND conscode IN ('C1', 'C2', 'U1')
+  AND bank_id IN (SELECT bvdid_new FROM irb_flags)
+QUALIFY row_number() OVER (PARTITION BY bank_id, fiscal_year ORDER BY vintage DESC, source_row, source_file) = 1
+"""
+
+
+def _ratio_sql(num: str, den: str) -> str:
+    return f"CASE WHEN ({den}) <> 0 THEN ({num}) / ({den}) END"
+
+
+BANK_RATIOS_SQL = f"""
+WITH st AS ({LATEST_STATEMENTS_SQL})
+SELECT bank_id, year,
+  {_ratio_sql('totalcustomerdepositsmillcu', 'totalassetsmillcu')} AS deposit_ratio,
+  {_ratio_sql('grossloansmillcu', 'totalassetsmillcu')} AS loans_ratio,
+  {_ratio_sql('plforperiodnetincomemillcu', 'totalassetsmillcu')} AS income_ratio,
+  {_ratio_sql('netinterestrevenuemillcu', 'operatingrevenueturnovermillcu')} AS nii_ratio,
+  {_ratio_sql('plbeforetaxmillcu', 'equitymillcu')} AS roe,
+  {_ratio_sql('subordinateddebtsmemomillcu', 'totalassetsmillcu - equitymillcu')} AS subordinated,
+  nonperfloansgrossloans / 100.0 AS npl_ratio, loanlossresgrossloans / 100.0 AS llr_ratio,
+  totalcapitalratio / 100.0 AS capital_ratio
+FROM st
+"""

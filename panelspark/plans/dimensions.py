@@ -232,3 +232,75 @@ def _lender_link(ws: Workspace) -> DataFrame:
 def build_lender_link(spark: SparkSession, root: str) -> DataFrame:
     """Entity link from normalised lender parent name to bank identifier."""
     return workspace(spark, root).stage("lender_link")
+
+
+# ----------------------------------------------------------------------------- SQL restatements
+# DuckDB restatements over the raw tables (views named as the tables), used to
+# test the Spark jobs.
+
+COUNTRY_DIMENSIONS_SQL = """
+SELECT iso3, country_name, iso2, imf_code,
+       CAST(CASE WHEN euro_member THEN 163 ELSE imf_code END AS INTEGER) AS rate_code,
+       CASE WHEN iso3 = 'EMU' THEN 'Euro' ELSE currency_unit END AS currency_unit,
+       CAST(basel_year AS INTEGER) AS basel_year
+FROM country_codes
+"""
+
+_MACRO_CELLS = ", ".join(f"{{'year': {y}, 'value': y{y}}}" for y in range(1995, 2019))
+_MACRO_PIVOT = ",\n       ".join(
+    f"max(CASE WHEN indicator_code = '{code}' THEN value END) AS {name}" for code, name in MACRO_INDICATORS.items())
+
+MACRO_PANEL_SQL = f"""
+WITH dims AS (
+  SELECT iso3, CASE WHEN iso3 = 'EMU' THEN 'Euro' ELSE currency_unit END AS currency_unit FROM country_codes
+), cells AS (
+  SELECT country_code AS country, indicator_code, unnest([{_MACRO_CELLS}], recursive := true)
+  FROM macro_series WHERE country_code IN (SELECT iso3 FROM dims)
+), wide AS (
+  SELECT country, CAST(year AS INTEGER) AS year,
+       {_MACRO_PIVOT}
+  FROM cells GROUP BY country, year
+), emu AS (SELECT year, exchange_rate AS emu_rate FROM wide WHERE country = 'EMU')
+SELECT w.country, w.year, w.gdp, w.gdp_growth, w.cpi,
+       coalesce(w.exchange_rate, CASE WHEN d.currency_unit = 'Euro' THEN e.emu_rate END) AS exchange_rate,
+       w.bank_credit_pct_gdp, w.private_credit_pct_gdp, w.domestic_credit_pct_gdp, w.gdp_deflator,
+       w.gdp_per_capita, w.reer
+FROM wide w LEFT JOIN dims d ON d.iso3 = w.country LEFT JOIN emu e ON e.year = w.year
+"""
+
+_RATE_CELLS = ", ".join(f"{{'year': {y}, 'month': {m}, 'value': y{y}m{m}}}" for y in range(1995, 2019) for m in range(1, 13))
+
+POLICY_RATES_SQL = f"""
+WITH cells AS (
+  SELECT country_code AS rate_code, indicator_code, unnest([{_RATE_CELLS}], recursive := true)
+  FROM rate_series WHERE attribute = 'Value' AND indicator_code IN ('FPOLM_PA', 'FIDR_PA', 'FIDFR_PA')
+), wide AS (
+  SELECT rate_code, year, month,
+         max(CASE WHEN indicator_code = 'FPOLM_PA' THEN value END) AS fpolm,
+         max(CASE WHEN indicator_code = 'FIDR_PA' THEN value END) AS fidr,
+         max(CASE WHEN indicator_code = 'FIDFR_PA' THEN value END) AS fidfr
+  FROM cells GROUP BY rate_code, year, month
+), rates AS (
+  SELECT d.iso3 AS country, CAST(w.year AS INTEGER) AS year, CAST(w.month AS INTEGER) AS month,
+         CASE WHEN w.rate_code = 163 THEN w.fidfr ELSE coalesce(w.fpolm, w.fidr) END AS policy_rate
+  FROM wide w JOIN (SELECT iso3, CASE WHEN euro_member THEN 163 ELSE imf_code END AS rate_code FROM country_codes) d
+    ON d.rate_code = w.rate_code
+)
+SELECT country, year, month, policy_rate,
+  CASE WHEN count(policy_rate) OVER w3 = 3 THEN avg(policy_rate) OVER w3 END AS policy_rate_ma3,
+  CASE WHEN count(policy_rate) OVER w6 = 6 THEN avg(policy_rate) OVER w6 END AS policy_rate_cma6,
+  policy_rate - lag(policy_rate, 2) OVER (PARTITION BY country ORDER BY year, month) AS policy_rate_delta3
+FROM rates
+WINDOW w3 AS (PARTITION BY country ORDER BY year, month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW),
+       w6 AS (PARTITION BY country ORDER BY year, month ROWS BETWEEN 2 PRECEDING AND 3 FOLLOWING)
+"""
+
+# Unicode white space for the name key: separators plus the control blanks.
+NAME_KEY_SQL_PATTERN = r"[\s\pZ\x{0085}]"
+
+LENDER_LINK_SQL = rf"""
+SELECT name_key, min(bvdid) AS bvdid, count(DISTINCT bvdid) AS n_bvdids
+FROM (SELECT lower(regexp_replace(lender_parent_name, '{NAME_KEY_SQL_PATTERN}', '', 'g')) AS name_key, bvdid
+      FROM lender_links)
+GROUP BY name_key
+"""

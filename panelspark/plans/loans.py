@@ -219,3 +219,119 @@ def attach_policy_rates(spark: SparkSession, root: str) -> DataFrame:
          .join(broadcast_if_small(rates), ["country", "year", "month"], "left"))
     return j.select("tranche_id", "name_key", "borrower_country", "year", "month", "bvdid", "policy_rate",
                     "policy_rate_ma3", "policy_rate_cma6", "policy_rate_delta3")
+
+
+def lender_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Entity-resolution report per normalised lender name: raw spellings, rows, tranches and linked ids.
+
+    Names seen only in the link table appear with zero counts.  Distinct counts
+    are planned as a two-phase aggregate (by name and value first), so the most
+    active lender's rows spread over many tasks.
+    """
+    ws = workspace(spark, root)
+    parts = ws.raw("lender_slices").withColumn("name_key", name_key("lender_parent_name"))
+    usage = parts.groupBy("name_key").agg(
+        F.countDistinct("lender_parent_name").alias("n_spellings"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct("tranche_id").alias("n_tranches"))
+    links = (ws.raw("lender_links").withColumn("name_key", name_key("lender_parent_name"))
+             .groupBy("name_key").agg(F.countDistinct("bvdid").alias("n_bvdids")))
+    j = usage.join(links, "name_key", "full")
+    zero = F.lit(0).cast("long")
+    return j.select(
+        "name_key",
+        F.coalesce("n_spellings", zero).alias("n_spellings"),
+        F.coalesce("n_rows", zero).alias("n_rows"),
+        F.coalesce("n_tranches", zero).alias("n_tranches"),
+        F.coalesce("n_bvdids", zero).alias("n_bvdids"),
+        (F.coalesce("n_bvdids", zero) > 0).alias("linked"))
+
+
+# ----------------------------------------------------------------------------- SQL restatements
+# DuckDB restatements over the raw tables (views named as the tables), used to
+# test the Spark jobs.
+
+_KEY = r"lower(regexp_replace({c}, '[\s\pZ\x{{0085}}]', '', 'g'))"
+_DEC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+_STRIP = r"regexp_replace({c}, '[\pL\t\pZs]', '', 'g')"
+
+
+def _distinct_rows(table: str) -> str:
+    return f"(SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY source_file, source_row ORDER BY source_row) = 1)"
+
+
+PARTICIPATIONS_SQL = f"""
+WITH lp AS {_distinct_rows('lender_slices')},
+link AS (SELECT {_KEY.format(c='lender_parent_name')} AS name_key, min(bvdid) AS bvdid FROM lender_links GROUP BY 1)
+SELECT lp.source_file, lp.source_row, lp.tranche_id, {_KEY.format(c='lp.lender_parent_name')} AS name_key,
+       CASE WHEN regexp_full_match(trim(lp.lender_share), '{_DEC}') THEN TRY_CAST(trim(lp.lender_share) AS DOUBLE) END AS share,
+       CASE WHEN regexp_full_match({_STRIP.format(c='lp.lender_commit')}, '{_DEC}')
+            THEN TRY_CAST({_STRIP.format(c='lp.lender_commit')} AS DOUBLE) END AS commit,
+       lp.primary_role, link.bvdid, lp.extracted_at
+FROM lp LEFT JOIN link ON link.name_key = {_KEY.format(c='lp.lender_parent_name')}
+"""
+
+TRANCHES_SQL = f"""
+WITH t AS (
+  SELECT *, row_number() OVER (PARTITION BY tranche_id, deal_id ORDER BY source_row DESC, source_file DESC) AS occurrence
+  FROM {_distinct_rows('tranche_slices')}
+), b AS (
+  SELECT *, row_number() OVER (PARTITION BY tranche_id, deal_id ORDER BY source_row DESC, source_file DESC) AS occurrence
+  FROM {_distinct_rows('borrower_slices')}
+)
+SELECT coalesce(t.tranche_id, b.tranche_id) AS tranche_id, coalesce(t.deal_id, b.deal_id) AS deal_id,
+       CAST(coalesce(t.occurrence, b.occurrence) AS INTEGER) AS occurrence, b.borrower_id,
+       b.country AS borrower_country, t.tranche_active_date,
+       CAST(CASE WHEN month(t.tranche_active_date) < 6 THEN year(t.tranche_active_date) - 1
+                 ELSE year(t.tranche_active_date) END AS INTEGER) AS year,
+       CAST(month(t.tranche_active_date) AS INTEGER) AS month,
+       t.tranche_amount_converted_musd AS amount_musd, t.tranche_type
+FROM t FULL JOIN b ON t.tranche_id = b.tranche_id AND t.deal_id = b.deal_id AND t.occurrence = b.occurrence
+WHERE t.tranche_o_a = 'Origination'
+"""
+
+DEALS_SQL = f"""
+SELECT deal_id, count(DISTINCT tranche_id) AS n_tranches, count(*) AS n_rows,
+       coalesce(sum(CASE WHEN tranche_o_a = 'Origination' THEN tranche_amount_converted_musd END), 0.0) AS origination_musd,
+       min(tranche_active_date) AS first_active_date, bool_or(tranche_o_a = 'Amendment') AS has_amendment
+FROM {_distinct_rows('tranche_slices')} GROUP BY deal_id
+"""
+
+ALLOCATED_LOANS_SQL = f"""
+WITH p AS ({PARTICIPATIONS_SQL}), t AS ({TRANCHES_SQL})
+SELECT p.tranche_id, p.bvdid, p.name_key, t.borrower_country, t.year, t.month,
+       coalesce(sum(t.amount_musd * p.share / 100.0), 0.0) AS amount_musd, sum(p.share) AS share, count(*) AS n_rows
+FROM p JOIN t ON p.tranche_id = t.tranche_id
+WHERE p.share BETWEEN 0 AND 100
+GROUP BY p.tranche_id, p.bvdid, p.name_key, t.borrower_country, t.year, t.month
+"""
+
+WINSORIZED_LOANS_SQL = f"""
+WITH l AS ({ALLOCATED_LOANS_SQL}),
+q AS (SELECT quantile_cont(amount_musd, 0.01) AS lo, quantile_cont(amount_musd, 0.99) AS hi FROM l)
+SELECT tranche_id, name_key, borrower_country, year, month, amount_musd,
+       CASE WHEN amount_musd IS NULL THEN NULL WHEN amount_musd < lo THEN lo WHEN amount_musd > hi THEN hi
+            ELSE amount_musd END AS amount_w, lo, hi
+FROM l, q
+"""
+
+BANK_YEAR_LENDING_SQL = f"""
+WITH l AS ({ALLOCATED_LOANS_SQL})
+SELECT bvdid, year, count(*) AS n_loans, coalesce(sum(amount_musd), 0.0) AS total_musd, avg(amount_musd) AS mean_musd,
+       count(DISTINCT tranche_id) AS n_tranches, count(DISTINCT upper(trim(borrower_country))) AS n_borrower_countries
+FROM l WHERE bvdid IS NOT NULL AND year IS NOT NULL GROUP BY bvdid, year
+"""
+
+LENDER_NAME_VARIANTS_SQL = f"""
+WITH u AS (
+  SELECT {_KEY.format(c='lender_parent_name')} AS name_key, count(DISTINCT lender_parent_name) AS n_spellings,
+         count(*) AS n_rows, count(DISTINCT tranche_id) AS n_tranches
+  FROM lender_slices GROUP BY 1
+), k AS (
+  SELECT {_KEY.format(c='lender_parent_name')} AS name_key, count(DISTINCT bvdid) AS n_bvdids FROM lender_links GROUP BY 1
+)
+SELECT coalesce(u.name_key, k.name_key) AS name_key, coalesce(u.n_spellings, 0) AS n_spellings,
+       coalesce(u.n_rows, 0) AS n_rows, coalesce(u.n_tranches, 0) AS n_tranches, coalesce(k.n_bvdids, 0) AS n_bvdids,
+       coalesce(k.n_bvdids, 0) > 0 AS linked
+FROM u FULL JOIN k ON u.name_key = k.name_key
+"""

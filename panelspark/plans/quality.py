@@ -116,3 +116,69 @@ def _quality_report(ws: Workspace) -> DataFrame:
 def extract_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Row counts and typical defect counts per raw extract, written at every load."""
     return workspace(spark, root).stage("quality_report")
+
+
+# ----------------------------------------------------------------------------- SQL restatements
+# DuckDB restatements over the raw tables (views named as the tables), used to
+# test the Spark jobs.
+
+_DEC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+_STRIP = r"regexp_replace(lender_commit, '[\pL\t\pZs]', '', 'g')"
+
+QUARANTINE_SQL = f"""
+WITH lp AS (SELECT * FROM lender_slices
+            QUALIFY row_number() OVER (PARTITION BY source_file, source_row ORDER BY source_row) = 1),
+known AS (SELECT DISTINCT tranche_id, true AS known FROM tranche_slices),
+c AS (SELECT lp.*, coalesce(known.known, false) AS known, trim(lp.lender_share) AS s, {_STRIP} AS cm
+      FROM lp LEFT JOIN known ON known.tranche_id = lp.tranche_id)
+SELECT source_file, source_row, 'unknown_tranche' AS reason, tranche_id, CAST(NULL AS VARCHAR) AS raw_value
+FROM c WHERE NOT known
+UNION ALL
+SELECT source_file, source_row, 'share_unreadable', tranche_id, lender_share
+FROM c WHERE lender_share IS NOT NULL AND s <> 'N/A' AND NOT regexp_full_match(s, '{_DEC}')
+UNION ALL
+SELECT source_file, source_row, 'share_out_of_range', tranche_id, lender_share
+FROM c WHERE regexp_full_match(s, '{_DEC}') AND (TRY_CAST(s AS DOUBLE) < 0 OR TRY_CAST(s AS DOUBLE) > 100)
+UNION ALL
+SELECT source_file, source_row, 'commit_unreadable', tranche_id, lender_commit
+FROM c WHERE lender_commit IS NOT NULL AND NOT regexp_full_match(cm, '{_DEC}')
+"""
+
+
+def _repeat_sql(table: str) -> str:
+    return (f"SELECT '{table}' AS table_name, 'exact_repeat' AS \"check\", count(*) AS n_rows, "
+            f"count(*) - count(DISTINCT (source_file, source_row)) AS n_failing FROM {table}")
+
+
+QUALITY_REPORT_SQL = f"""
+WITH r AS (
+  {_repeat_sql('lender_slices')}
+  UNION ALL
+  SELECT 'lender_slices', 'unknown_tranche', count(*),
+         count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM tranche_slices t WHERE t.tranche_id = l.tranche_id))
+  FROM lender_slices l
+  UNION ALL {_repeat_sql('tranche_slices')}
+  UNION ALL
+  SELECT 'tranche_slices', 'amount_missing', count(*),
+         count(*) FILTER (WHERE tranche_amount_converted_musd IS NULL OR tranche_amount_converted_musd = 0)
+  FROM tranche_slices
+  UNION ALL
+  SELECT 'tranche_slices', 'late_row', count(*),
+         count(*) FILTER (WHERE extracted_at > tranche_active_date + INTERVAL {LATE_DAYS} DAY)
+  FROM tranche_slices
+  UNION ALL {_repeat_sql('bank_statements')}
+  UNION ALL
+  SELECT 'bank_statements', 'placeholder_date', count(*),
+         count(*) FILTER (WHERE closingdate IS NULL OR closingdate = DATE '1969-12-31')
+  FROM bank_statements
+  UNION ALL
+  SELECT 'bank_statements', 'zero_assets', count(*), count(*) FILTER (WHERE totalassetsmillcu = 0) FROM bank_statements
+  UNION ALL {_repeat_sql('exposure_reports')}
+  UNION ALL
+  SELECT 'exposure_reports', 'date_unreadable', count(*),
+         count(*) FILTER (WHERE date IS NULL OR NOT (regexp_full_match(date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+                                                     OR regexp_full_match(date, '[0-9]{{4}}')))
+  FROM exposure_reports
+)
+SELECT table_name, "check", n_rows, n_failing, CAST(n_failing AS DOUBLE) / n_rows AS share FROM r
+"""

@@ -154,3 +154,79 @@ def tranche_risk_weight_mix(spark: SparkSession, root: str) -> DataFrame:
         F.avg("rw_eff").alias("mean_rw"),
         F.avg(F.when(F.col("irb").isNotNull(), (F.col("irb") == 1).cast("double"))).alias("share_irb"),
     )
+
+
+# ----------------------------------------------------------------------------- SQL restatements
+# DuckDB restatements over the raw tables (views named as the tables), used to
+# test the Spark jobs.
+
+def _exposure_rows_sql() -> str:
+    from panelspark.plans.dimensions import MACRO_PANEL_SQL
+
+    return f"""
+macro AS ({MACRO_PANEL_SQL}),
+e AS (SELECT *, trim(date) AS t FROM exposure_reports
+      QUALIFY row_number() OVER (PARTITION BY source_file, source_row ORDER BY source_row) = 1),
+p AS (
+  SELECT bvdid, country, portfolio_level_1, portfolio_level_2, rwa, ead,
+         CASE WHEN regexp_full_match(right(t, 4), '[0-9]{{4}}') THEN CAST(right(t, 4) AS INTEGER) END AS y,
+         CASE WHEN regexp_full_match(substr(t, 4, 2), '[0-9]{{2}}') THEN CAST(substr(t, 4, 2) AS INTEGER) END AS m,
+         CASE WHEN method = 'IRB' THEN method ELSE substr(method, 2, 3) END AS family
+  FROM e
+),
+rows AS (
+  SELECT p.bvdid, p.country, CAST(CASE WHEN p.m < 6 THEN p.y - 1 ELSE p.y END AS INTEGER) AS year, p.family,
+         p.portfolio_level_1, p.portfolio_level_2, p.rwa, p.ead
+  FROM p
+),
+usd AS (
+  SELECT rows.*, CASE WHEN macro.exchange_rate <> 0 THEN rows.rwa / macro.exchange_rate END AS rwa_usd,
+         CASE WHEN macro.exchange_rate <> 0 THEN rows.ead / macro.exchange_rate END AS ead_usd
+  FROM rows LEFT JOIN macro ON macro.country = rows.country AND macro.year = rows.year
+)"""
+
+
+EXPOSURE_BY_PORTFOLIO_SQL = f"""
+WITH {_exposure_rows_sql()},
+g AS (
+  SELECT bvdid, country, year, family, portfolio_level_1, portfolio_level_2,
+         coalesce(sum(ead_usd), 0.0) AS ead_usd, coalesce(sum(rwa_usd), 0.0) AS rwa_usd, count(*) AS n_rows
+  FROM usd GROUP BY bvdid, country, year, family, portfolio_level_1, portfolio_level_2
+)
+SELECT bvdid, country, year, family, portfolio_level_1, portfolio_level_2, ead_usd, rwa_usd,
+       CASE WHEN rwa_usd <> 0 AND ead_usd <> 0 THEN rwa_usd / ead_usd END AS rw, n_rows
+FROM g
+"""
+
+RISK_WEIGHTS_SQL = f"""
+WITH {_exposure_rows_sql()},
+g AS (
+  SELECT bvdid AS bank_id, country, year, coalesce(sum(rwa_usd), 0.0) AS rwa, coalesce(sum(ead_usd), 0.0) AS ead
+  FROM usd
+  WHERE family = 'IRB' AND portfolio_level_1 = 'Wholesale' AND portfolio_level_2 IN ('Corporate', 'Total')
+    AND bvdid IN (SELECT bvdid_new FROM irb_flags)
+  GROUP BY bvdid, country, year
+),
+f AS (
+  SELECT bank_id, country, year, rwa, ead,
+         last_value(CASE WHEN rwa <> 0 AND ead <> 0 THEN rwa / ead END IGNORE NULLS) OVER (
+           PARTITION BY bank_id ORDER BY year DESC NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rw
+  FROM g
+),
+c AS (SELECT f.*, avg(rw) OVER (PARTITION BY country, year) AS mean_rw, count(*) OVER (PARTITION BY country, year) AS n_banks
+      FROM f)
+SELECT bank_id, country, year, rwa, ead, rw, mean_rw, n_banks,
+       CASE WHEN rw IS NOT NULL AND mean_rw IS NOT NULL AND n_banks <> 1 THEN (n_banks * mean_rw - rw) / (n_banks - 1) END
+         AS loo_rw
+FROM c
+"""
+
+COUNTRY_PEER_RW_SQL = f"""
+WITH r AS ({RISK_WEIGHTS_SQL}),
+g AS (SELECT r.*, count(*) OVER (PARTITION BY country, year) AS n, count(rw) OVER (PARTITION BY country, year) AS k,
+             sum(rw) OVER (PARTITION BY country, year) AS s FROM r)
+SELECT bank_id, country, year, rw,
+       CASE WHEN rw IS NOT NULL AND k > 0 AND n <> 1 THEN (n * (s / k) - rw) / (n - 1) END AS loo_rows,
+       CASE WHEN rw IS NOT NULL AND k > 0 AND k <> 1 THEN (s - rw) / (k - 1) END AS loo_observed
+FROM g
+"""
