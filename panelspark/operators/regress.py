@@ -195,9 +195,12 @@ def fit(df: DataFrame, spec: ModelSpec) -> FitResult:
     endog_idx = [pos[e] for e in spec.endog if pos[e] in x_idx]
     excl_idx = [pos[z] for z in spec.instruments if pos[z] in z_idx]
     if not ols and len(excl_idx) < len(endog_idx):
+        # Under-identified on these rows (the instruments are absorbed or collinear):
+        # no estimate exists, so every coefficient is reported as null.
         af.unpersist()
         frame.unpersist()
-        raise ValueError("model is under-identified: fewer excluded instruments than endogenous terms")
+        nones = [None] * len(terms)
+        return FitResult(terms, nones, nones, nones, nones, n, n_clusters, float("nan"), tss, 0, None, [])
     zz = s[np.ix_(z_idx, z_idx)]
     zz_inv = _scaled_inv(zz)
     pi = zz_inv @ s[np.ix_(z_idx, x_idx)]            # q x k

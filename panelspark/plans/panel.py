@@ -51,11 +51,12 @@ def risk_by_bank_year(rw: DataFrame) -> DataFrame:
                       F.col("s.rwa").alias("rwa"), F.col("s.ead").alias("ead"))
 
 
-def loan_panel(ws: Workspace) -> DataFrame:
+def loan_panel_joined(ws: Workspace) -> DataFrame:
+    """Steps up to the row-level flags and ratios: joins, winsorising and lookups."""
     loans = ws.stage("loans").withColumn("amount_musd_raw", F.col("amount_musd"))
     banks = bank_years(ws.stage("statements"), ws.stage("financials"))
     # 1. loans fully joined with bank financials, then winsorised
-    p = full_join_small(loans, banks, ["bvdid", "year"]).persist()
+    p = ws.hold(full_join_small(loans, banks, ["bvdid", "year"]))
     p, _ = winsorize_many(p, WINSORIZED)
     # 2. fully joined with risk-weights
     p = full_join_small(p, risk_by_bank_year(ws.stage("risk_weights")), ["bvdid", "year"])
@@ -101,7 +102,17 @@ def loan_panel(ws: Workspace) -> DataFrame:
         "bank_year_id": composite_key("bvdid", "year"),
     })
     p = p.withColumn("log_real_amount", safe_log("real_amount"))
-    p = p.withColumns({**ratio_columns(), **systemic_columns()})
+    return p.withColumns({**ratio_columns(), **systemic_columns()})
+
+
+@stage("panel_joined")
+def _panel_joined(ws: Workspace) -> DataFrame:
+    return loan_panel_joined(ws)
+
+
+def loan_panel(ws: Workspace) -> DataFrame:
+    """Flags, backfills and peer means on the written joined panel."""
+    p = ws.stage("panel_joined")
     # 5. per-bank flags and backfills on bank-year rows, joined back
     by_bank_year = p.where(F.col("bvdid").isNotNull()).groupBy("bvdid", "year").agg(
         F.max("rw_irb").alias("rw_irb"), F.max("n_banks").alias("n_banks_by"), F.max("irb").alias("irb_by"))
@@ -111,7 +122,7 @@ def loan_panel(ws: Workspace) -> DataFrame:
     })
     ever = by_bank_year.groupBy("bvdid").agg(
         if_else(F.avg("irb_by") > 0, F.lit(1), F.lit(0)).cast("int").alias("ever_irb"))
-    filled = by_bank_year.select("bvdid", "year", "rw_filled", "n_banks_filled").join(ever, "bvdid", "left")
+    filled = ws.hold(by_bank_year.select("bvdid", "year", "rw_filled", "n_banks_filled").join(ever, "bvdid", "left"))
     p = (p.join(broadcast_if_small(filled), ["bvdid", "year"], "left")
          .withColumn("rw", F.coalesce("rw_irb", "rw_filled"))
          .withColumn("n_banks", F.coalesce(F.col("n_banks"), F.col("n_banks_filled")))

@@ -61,9 +61,21 @@ class Workspace:
         self._stages: dict[str, str] = {}
         self._raw: dict[str, DataFrame] = {}
         self.memo: dict[str, object] = {}
+        self._held: list[DataFrame] = []
         digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:10]
         self.stage_dir = os.path.join(stage_root(spark), digest)
 
+    def hold(self, df: DataFrame) -> DataFrame:
+        """Persists an intermediate result that several later steps of a stage read.
+
+        Held results are released once the stage that needed them is written.
+        """
+        from pyspark import StorageLevel
+
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._held.append(df)
+        return df
+
     def raw(self, name: str) -> DataFrame:
         """A raw extract (``<root>/<name>.parquet``)."""
         if name not in self._raw:
@@ -79,6 +91,8 @@ class Workspace:
             path = os.path.join(self.stage_dir, name)
             save_stage(df, path)
             self._stages[name] = path
+            while self._held:
+                self._held.pop().unpersist()
         return load_stage(self.spark, path)
 
     def stage_path(self, name: str) -> str:

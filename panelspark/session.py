@@ -17,15 +17,19 @@ from pyspark.sql import SparkSession
 STAGE_DIR_CONF = "spark.panelspark.stageDir"
 
 
-def build_session(master: str | None = None, app: str = "panelspark", shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(master: str | None = None, app: str = "panelspark", shuffle_partitions: int | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """Create or reuse a session with the settings the jobs are written for.
 
     Adaptive execution is on so joins can switch strategy at run time and skewed
-    shuffle partitions are split; timestamps are handled in UTC.
+    shuffle partitions are split; timestamps are handled in UTC.  A local
+    session runs every task inside the driver, so it gets ``driver_memory``.
     """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
         builder.config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
