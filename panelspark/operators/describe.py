@@ -16,66 +16,13 @@ from pyspark.sql import functions as F
 BRACKET_LIMIT = 10_000
 
 
-def _value_at_ranks(df: DataFrame, col: str, ranks: list[int], n: int) -> dict[int, float]:
-    """Exact values at 0-based ``ranks`` among the ``n`` non-null ascending values of ``col``."""
-    out: dict[int, float] = {}
-    vals = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    for r in sorted(set(ranks)):
-        if r in out:
-            continue
-        lo, hi, below, size = None, None, 0, n
-        sub = vals
-        eps = 0.002
-        for _ in range(12):
-            if size <= BRACKET_LIMIT:
-                window = sorted(v[0] for v in sub.collect())
-                for rr in ranks:
-                    if below <= rr < below + len(window):
-                        out[rr] = window[rr - below]
-                break
-            p = (r - below + 0.5) / size
-            p_lo, p_hi = max(0.0, p - eps), min(1.0, p + eps)
-            acc = int(min(1_000_000, max(10_000, 20 / eps)))
-            q = sub.agg(F.percentile_approx("v", [p_lo, p_hi], acc).alias("q")).first()["q"]
-            new_lo, new_hi = q[0], q[1]
-            row = sub.agg(
-                F.count(F.when(F.col("v") < new_lo, 1)).alias("b"),
-                F.count(F.when((F.col("v") >= new_lo) & (F.col("v") <= new_hi), 1)).alias("m"),
-            ).first()
-            nb, nm = row["b"], row["m"]
-            if below + nb <= r < below + nb + nm:
-                below, size = below + nb, nm
-                lo, hi = new_lo, new_hi
-                sub = vals.where((F.col("v") >= lo) & (F.col("v") <= hi))
-                eps = eps / 10 if nm > BRACKET_LIMIT else eps
-            else:
-                eps *= 4
-        if r not in out:
-            raise RuntimeError(f"exact quantile did not converge for rank {r}")
-    return out
-
-
 def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> tuple[dict[float, float | None], int]:
     """Linearly interpolated quantiles: value at position h = (n - 1) p of the ascending values.
 
     Returns ({p: value}, n); values are None when there are no non-null values.
     """
-    n = df.where(F.col(col).isNotNull() & ~F.isnan(F.col(col).cast("double"))).count()
-    if n == 0:
-        return {p: None for p in probs}, 0
-    needed = []
-    for p in probs:
-        h = (n - 1) * p
-        f = math.floor(h)
-        needed += [f, min(f + 1, n - 1)]
-    vals = _value_at_ranks(df, col, needed, n)
-    res = {}
-    for p in probs:
-        h = (n - 1) * p
-        f = math.floor(h)
-        lo, hi = vals[f], vals[min(f + 1, n - 1)]
-        res[p] = lo + (h - f) * (hi - lo)
-    return res, n
+    out, ns = exact_quantiles_counted(df, [col], probs)
+    return out[col], ns[col]
 
 
 def approx_quantiles(df: DataFrame, col: str, probs: list[float], rel_error: float = 1e-4) -> DataFrame:
@@ -174,18 +121,31 @@ def box_stats(df: DataFrame, col: str) -> DataFrame:
 
 
 def exact_quantiles_multi(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, dict[float, float | None]]:
-    """Exact linearly interpolated quantiles of many columns in a fixed number of passes.
+    """Exact quantiles of many columns; see ``exact_quantiles_counted``."""
+    return exact_quantiles_counted(df, cols, probs)[0]
+
 
-    One pass counts each column; one pass of approximate sketches brackets every
-    wanted rank; one pass verifies the bracket counts; one pass returns only the
-    values inside each bracket (at most ``BRACKET_LIMIT`` per rank).  Brackets
-    that are still too wide are narrowed again.
+def exact_quantiles_counted(df: DataFrame, cols: list[str], probs: list[float]
+                            ) -> tuple[dict[str, dict[float, float | None]], dict[str, int]]:
+    """Exact linearly interpolated quantiles of many columns, usually in two passes.
+
+    Pass one counts each column and builds one approximate sketch per column at
+    p -/+ eps for every wanted p.  The sketch's rank error (at most n / accuracy,
+    below eps n) proves that [q(p - eps), q(p + eps)] holds the wanted ranks.
+    When that bracket is provably small, pass two returns the count below it and
+    the values inside it (a bounded list) for every column at once.  Larger
+    brackets are narrowed by further sketch and count passes on the bracket.
     """
     x = {c: F.col(c).cast("double") for c in cols}
     valid = {c: x[c].isNotNull() & ~F.isnan(x[c]) for c in cols}
-    counts = df.agg(*[F.count(F.when(valid[c], 1)).alias(f"n{i}") for i, c in enumerate(cols)]).first()
-    ns = {c: counts[f"n{i}"] for i, c in enumerate(cols)}
-    # state per (column, rank): [below, lo, hi, size, eps]
+    eps, acc = 0.002, 4000
+    grid = sorted({min(1.0, max(0.0, round(p + d, 12))) for p in probs for d in (-eps, eps)})
+    first = df.agg(*[F.count(F.when(valid[c], 1)).alias(f"n{i}") for i, c in enumerate(cols)],
+                   *[F.percentile_approx(F.when(valid[c], x[c]), grid, acc).alias(f"q{i}") for i, c in enumerate(cols)]
+                   ).first()
+    ns = {c: first[f"n{i}"] for i, c in enumerate(cols)}
+    at = {c: dict(zip(grid, first[f"q{i}"] or [])) for i, c in enumerate(cols)}
+    # state per (column, rank): [below, lo, hi, size or None if not yet counted, eps]
     state: dict[tuple[str, int], list] = {}
     for c in cols:
         n = ns[c]
@@ -193,45 +153,65 @@ def exact_quantiles_multi(df: DataFrame, cols: list[str], probs: list[float]) ->
             continue
         for p in probs:
             f = math.floor((n - 1) * p)
+            lo_p, hi_p = min(1.0, max(0.0, round(p - eps, 12))), min(1.0, max(0.0, round(p + eps, 12)))
+            lo = None if lo_p <= 0.0 else at[c][lo_p]
+            hi = None if hi_p >= 1.0 else at[c][hi_p]
             for r in (f, min(f + 1, n - 1)):
-                state.setdefault((c, r), [0, None, None, n, 0.002])
+                state.setdefault((c, r), [0, lo, hi, None, eps])
     found: dict[tuple[str, int], float] = {}
 
     def in_bracket(c: str, s: list) -> Column:
         cond = valid[c]
         if s[1] is not None:
-            cond = cond & (x[c] >= s[1]) & (x[c] <= s[2])
+            cond = cond & (x[c] >= s[1])
+        if s[2] is not None:
+            cond = cond & (x[c] <= s[2])
         return cond
 
-    for _ in range(10):
+    def below(c: str, s: list) -> Column:
+        return valid[c] & (x[c] < s[1]) if s[1] is not None else F.lit(False)
+
+    def bound(c: str, s: list) -> float:
+        # size of a bracket proved by counts, else by the sketch's error guarantee
+        return s[3] if s[3] is not None else (2 * s[4] + 2.0 / acc) * ns[c] + 2
+
+    for _ in range(12):
         pending = [k for k in state if k not in found]
         if not pending:
             break
-        small = [k for k in pending if state[k][3] <= BRACKET_LIMIT]
-        wide = [k for k in pending if state[k][3] > BRACKET_LIMIT]
+        small = [k for k in pending if bound(k[0], state[k]) <= BRACKET_LIMIT]
+        wide = [k for k in pending if k not in small]
         if small:
-            tagged = [F.when(in_bracket(c, state[(c, r)]), F.struct(F.lit(j).alias("k"), x[c].alias("v")))
-                      for j, (c, r) in enumerate(small)]
-            got = df.select(F.explode(F.filter(F.array(*tagged), lambda e: e.isNotNull())).alias("e")) \
-                .select("e.k", "e.v").collect()
-            buckets: dict[int, list[float]] = {}
-            for row in got:
-                buckets.setdefault(row["k"], []).append(row["v"])
+            aggs = []
             for j, (c, r) in enumerate(small):
-                vals = sorted(buckets.get(j, []))
-                below = state[(c, r)][0]
-                if below <= r < below + len(vals):
-                    found[(c, r)] = vals[r - below]
+                s_ = state[(c, r)]
+                aggs.append(F.count(F.when(below(c, s_), 1)).alias(f"b{j}"))
+                aggs.append(F.collect_list(F.when(in_bracket(c, s_), x[c])).alias(f"v{j}"))
+            row = df.agg(*aggs).first()
+            for j, (c, r) in enumerate(small):
+                s_ = state[(c, r)]
+                base = s_[0] + row[f"b{j}"] if s_[3] is None else s_[0]
+                vals = sorted(row[f"v{j}"])
+                if base <= r < base + len(vals):
+                    found[(c, r)] = vals[r - base]
                 else:
-                    raise RuntimeError(f"quantile bracket lost rank {r} of {c}")
+                    state[(c, r)] = [0, None, None, ns[c], s_[4]]
         if wide:
+            counts = []
+            for j, (c, r) in enumerate(wide):
+                s_ = state[(c, r)]
+                if s_[3] is None:
+                    counts += [F.count(F.when(below(c, s_), 1)).alias(f"b{j}"),
+                               F.count(F.when(in_bracket(c, s_), 1)).alias(f"m{j}")]
+            crow = df.agg(*counts).first() if counts else None
             sketches = []
             for j, (c, r) in enumerate(wide):
-                s = state[(c, r)]
-                p = (r - s[0] + 0.5) / s[3]
-                acc = int(min(1_000_000, max(10_000, 20 / s[4])))
-                sketches.append(F.percentile_approx(F.when(in_bracket(c, s), x[c]),
-                                                    [max(0.0, p - s[4]), min(1.0, p + s[4])], acc).alias(f"q{j}"))
+                s_ = state[(c, r)]
+                if s_[3] is None:
+                    s_[0], s_[3] = s_[0] + crow[f"b{j}"], crow[f"m{j}"]
+                p = (r - s_[0] + 0.5) / max(s_[3], 1)
+                sketches.append(F.percentile_approx(F.when(in_bracket(c, s_), x[c]),
+                                                    [max(0.0, p - s_[4]), min(1.0, p + s_[4])], acc).alias(f"q{j}"))
             qrow = df.agg(*sketches).first()
             checks = []
             for j, (c, r) in enumerate(wide):
@@ -239,15 +219,15 @@ def exact_quantiles_multi(df: DataFrame, cols: list[str], probs: list[float]) ->
                 inb = in_bracket(c, state[(c, r)])
                 checks += [F.count(F.when(inb & (x[c] < lo), 1)).alias(f"b{j}"),
                            F.count(F.when(inb & (x[c] >= lo) & (x[c] <= hi), 1)).alias(f"m{j}")]
-            crow = df.agg(*checks).first()
+            vrow = df.agg(*checks).first()
             for j, (c, r) in enumerate(wide):
-                s = state[(c, r)]
+                s_ = state[(c, r)]
                 lo, hi = qrow[f"q{j}"]
-                nb, nm = crow[f"b{j}"], crow[f"m{j}"]
-                if s[0] + nb <= r < s[0] + nb + nm:
-                    state[(c, r)] = [s[0] + nb, lo, hi, nm, s[4] / 10 if nm > BRACKET_LIMIT else s[4]]
+                nb, nm = vrow[f"b{j}"], vrow[f"m{j}"]
+                if s_[0] + nb <= r < s_[0] + nb + nm:
+                    state[(c, r)] = [s_[0] + nb, lo, hi, nm, s_[4]]
                 else:
-                    s[4] = min(0.5, s[4] * 4)
+                    s_[4] = min(0.5, s_[4] * 4)
     out: dict[str, dict[float, float | None]] = {}
     for c in cols:
         n = ns[c]
@@ -260,7 +240,7 @@ def exact_quantiles_multi(df: DataFrame, cols: list[str], probs: list[float]) ->
             f = math.floor(h)
             lo, hi = found[(c, f)], found[(c, min(f + 1, n - 1))]
             out[c][p] = lo + (h - f) * (hi - lo)
-    return out
+    return out, ns
 
 
 def winsorize_many(df: DataFrame, cols: list[str], lo: float = 0.01, hi: float = 0.99) -> tuple[DataFrame, dict]:
