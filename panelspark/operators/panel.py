@@ -142,3 +142,41 @@ def center(df: DataFrame, cols: list[str], prefix: str = "c_") -> DataFrame:
     """
     row = df.agg(*[F.avg(c).alias(c) for c in cols]).first()
     return df.withColumns({f"{prefix}{c}": F.col(c) - F.lit(row[c]).cast("double") for c in cols})
+
+
+def impute_group_mean(df: DataFrame, col: str, by: list[str], donors: Column) -> DataFrame:
+    """Fills a missing value with the mean of its group's donor rows (others stay missing).
+
+    The donor means are a partial aggregate joined back on the group key.
+    """
+    stats = df.where(donors).groupBy(*by).agg(F.avg(col).alias("__donor_mean"))
+    return df.join(stats, by, "left").withColumn(col, F.coalesce(F.col(col), F.col("__donor_mean"))).drop("__donor_mean")
+
+
+def value_at(df: DataFrame, col: str, where: Column, entity: list[str], out: str) -> DataFrame:
+    """Puts each entity's value in the selected period on all its rows; null if that value is null."""
+    picked = df.where(where).groupBy(*entity).agg(
+        F.when(F.count(F.lit(1)) == F.count(col), F.avg(col)).alias(out))
+    return df.join(picked, entity, "left")
+
+
+def weighted_peer_means(df: DataFrame, x: str, weight: str, by: list[str]) -> DataFrame:
+    """Weighted group mean of ``x`` and its leave-one-out version per row.
+
+    The weighted mean skips rows where x or the weight is null; rows with a null
+    x still count in the weight total, as peers valued at zero.
+    """
+    g = group_stats(df, by, {"__w_total": F.sum(weight), "__wx_total": F.sum(F.col(x) * F.col(weight))})
+    total, wx = F.col("__w_total"), F.col("__wx_total")
+    own_w, own_x = F.col(weight), F.col(x)
+    mean = F.coalesce(F.when(total != 0, wx / total), F.lit(0.0))
+    loo = F.when(own_x.isNotNull() & own_w.isNotNull() & ((total - own_w) != 0),
+                 (mean * total - own_x * own_w) / (total - own_w))
+    return g.withColumn(f"w_mean_{x}", mean).withColumn(f"w_loo_{x}", loo).drop("__w_total", "__wx_total")
+
+
+def balanced_panel(df: DataFrame, entity: str, time: str, lo: int, hi: int) -> DataFrame:
+    """Rows of entities observed in every period lo..hi (distinct periods counted by aggregate)."""
+    inside = df.where(F.col(time).between(lo, hi))
+    full = inside.groupBy(entity).agg(F.countDistinct(time).alias("__n")).where(F.col("__n") == hi - lo + 1)
+    return inside.join(full.select(entity), entity, "left_semi")

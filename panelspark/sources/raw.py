@@ -97,3 +97,18 @@ def save_stage(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def load_stage(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def type_by_header(df: DataFrame, rules: list[tuple[str, str]], default: str | None = None) -> DataFrame:
+    """Types text columns by header: the first rule whose pattern the name contains sets the type.
+
+    Unreadable text becomes null (``try_cast``).  Columns matching no rule keep
+    their type, or take ``default`` when given.
+    """
+    import re
+
+    cols = []
+    for c in df.columns:
+        target = next((t for pattern, t in rules if re.search(pattern, c)), default)
+        cols.append(F.col(f"`{c}`").try_cast(target).alias(c) if target else F.col(f"`{c}`"))
+    return df.select(*cols)
