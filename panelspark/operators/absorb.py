@@ -49,11 +49,14 @@ def _count_levels(df: DataFrame, fe: list[str]) -> dict[str, int]:
     return {f: int(row[f]) for f in fe}
 
 
-def absorb(df: DataFrame, cols: list[str], fe: list[str]) -> Absorbed:
-    """Demeans ``cols`` of ``df`` (complete rows only) by the effects in ``fe``."""
+def absorb(df: DataFrame, cols: list[str], fe: list[str], levels: dict[str, int] | None = None) -> Absorbed:
+    """Demeans ``cols`` of ``df`` (complete rows only) by the effects in ``fe``.
+
+    ``levels`` (distinct values per effect) may be passed when already counted.
+    """
     if not fe:
         return Absorbed(df, 0, {})
-    levels = _count_levels(df, fe)
+    levels = levels or _count_levels(df, fe)
     if len(fe) == 1:
         g = fe[0]
         means = df.groupBy(g).agg(*[F.avg(c).alias(f"__mg_{c}") for c in cols])

@@ -168,16 +168,17 @@ def fit(df: DataFrame, spec: ModelSpec) -> FitResult:
         vcols.append("v_const")
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     ycol = alias[spec.y]
+    fe_keys = [key_alias[f] for f in spec.fe]
     raw = frame.agg(F.count(F.lit(1)).alias("n"), F.sum(ycol).alias("sy"), F.sum(F.col(ycol) * F.col(ycol)).alias("syy"),
-                    F.countDistinct(key_alias[spec.cluster]).alias("g")).first()
+                    F.countDistinct(key_alias[spec.cluster]).alias("g"),
+                    *[F.countDistinct(k).alias(f"lv_{k}") for k in fe_keys]).first()
     n, n_clusters = int(raw["n"]), int(raw["g"])
     if n == 0:
         frame.unpersist()
         return _empty(terms, spec)
     tss = float(raw["syy"] - raw["sy"] * raw["sy"] / n)
-    fe_keys = [key_alias[f] for f in spec.fe]
     demean_cols = [c for c in vcols if c != "v_const"]
-    ab = absorb(frame, demean_cols, fe_keys)
+    ab = absorb(frame, demean_cols, fe_keys, {k: int(raw[f"lv_{k}"]) for k in fe_keys})
     af = ab.frame.persist(StorageLevel.MEMORY_AND_DISK)
     # all cross-products in one aggregate
     d = len(vcols)
