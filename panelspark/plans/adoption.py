@@ -152,3 +152,79 @@ def rw_series_by_country(spark: SparkSession, root: str, countries: list[str] |
         j = j.where(F.col("country").isin(countries))
     j = group_stats(j, ["country", "year"], {"country_mean_rw": F.avg("rw")})
     return j.select("bvdid", "year", "bank_name", "country", "irb", "rw", "country_mean_rw")
+
+
+# ----------------------------------------------------------------------------- SQL restatements
+# DuckDB restatements over the raw tables (views named as the tables), used to
+# test the Spark jobs.
+
+def _candidates_sql() -> str:
+    from panelspark.plans.loans import ALLOCATED_LOANS_SQL
+
+    return f"""l AS ({ALLOCATED_LOANS_SQL}),
+c AS (SELECT * FROM l WHERE amount_musd IS NOT NULL AND bvdid IS NOT NULL AND year BETWEEN {FIRST_YEAR} AND {LAST_YEAR}
+      AND bvdid IN (SELECT bvdid FROM exposure_reports)),
+keep AS (SELECT bvdid, count(DISTINCT year) AS n_years, count(*) AS n_loans, sum(amount_musd) AS total_musd
+         FROM c GROUP BY bvdid HAVING count(DISTINCT year) = {LAST_YEAR - FIRST_YEAR + 1})"""
+
+
+def _adoption_sql() -> str:
+    from panelspark.plans.dimensions import IRB_STATUS_SQL
+    from panelspark.plans.risk import _RW_BY_BANK_YEAR_CTE
+
+    return f"""
+WITH {_candidates_sql()}, s AS ({IRB_STATUS_SQL}), {_RW_BY_BANK_YEAR_CTE},
+bank_years AS (SELECT DISTINCT bvdid, year FROM c WHERE bvdid IN (SELECT bvdid FROM keep))
+SELECT y.bvdid, CAST(y.year AS INTEGER) AS year, s.irb,
+       CASE WHEN s.irb = 0 THEN 1.0 WHEN s.irb IS NOT NULL THEN rb.rw END AS rw
+FROM bank_years y LEFT JOIN s ON s.bank_id = y.bvdid AND s.year = y.year
+LEFT JOIN rb ON rb.bank_id = y.bvdid AND rb.year = y.year
+"""
+
+
+BALANCED_BANKS_SQL = f"WITH {_candidates_sql()} SELECT bvdid, n_years, n_loans, total_musd FROM keep"
+ADOPTION_PANEL_SQL = _adoption_sql()
+
+TRANSITION_FLAGS_SQL = f"""
+WITH p AS ({ADOPTION_PANEL_SQL}),
+a AS (SELECT p.*, irb - lag(irb) OVER (PARTITION BY bvdid ORDER BY year) AS change FROM p),
+b AS (SELECT a.*, lag(change) OVER (PARTITION BY bvdid ORDER BY year) AS prev_change FROM a),
+c AS (SELECT b.*, CASE WHEN prev_change = 1 THEN 1 WHEN prev_change <> 1 THEN change END AS introduction FROM b)
+SELECT bvdid, year, irb, CAST(change AS INTEGER) AS change, CAST(introduction AS INTEGER) AS introduction,
+       CAST(CASE WHEN irb = 1 AND introduction = 0 THEN 1 WHEN irb = 0 OR introduction = 1 THEN 0 END AS INTEGER) AS post,
+       CAST(CASE WHEN irb = 1 THEN 0 WHEN irb = 0 THEN 1 END AS INTEGER) AS pre
+FROM c
+"""
+
+IRB_ADOPTION_COUNTS_SQL = f"""
+SELECT year, count(*) AS n_switches FROM ({TRANSITION_FLAGS_SQL}) WHERE change = 1 GROUP BY year
+"""
+
+RW_QUANTILES_SQL = f"""
+WITH r AS (SELECT rw FROM ({ADOPTION_PANEL_SQL}) WHERE irb = 1 AND rw IS NOT NULL),
+s AS (SELECT quantile_cont(rw, 0.25) AS q1, quantile_cont(rw, 0.75) AS q3, avg(rw) AS mean, count(*) AS n FROM r)
+SELECT 0.25 AS p, q1 AS value, mean, n FROM s WHERE n > 0
+UNION ALL SELECT 0.75, q3, mean, n FROM s WHERE n > 0
+"""
+
+
+def _event_bins_sql() -> str:
+    from panelspark.plans.dimensions import IRB_STATUS_SQL
+
+    bins = []
+    for i in range(4):
+        lo, hi = 3 * i, 3 * i + 2
+        bins.append(f"CAST(CASE WHEN sw IS NOT NULL THEN CASE WHEN pos - sw BETWEEN {lo} AND {hi} THEN 1 ELSE 0 END "
+                    f"WHEN first_flag = 1 THEN NULL ELSE 0 END AS INTEGER) AS bin{i + 1}")
+    return f"""
+WITH s AS ({IRB_STATUS_SQL}),
+t AS (SELECT bank_id, year, irb, row_number() OVER w AS pos, lag(irb) OVER w AS prev
+      FROM s WHERE irb IS NOT NULL WINDOW w AS (PARTITION BY bank_id ORDER BY year)),
+u AS (SELECT t.*, min(CASE WHEN irb = 1 AND prev = 0 THEN pos END) OVER (PARTITION BY bank_id) AS sw,
+             min(CASE WHEN pos = 1 THEN irb END) OVER (PARTITION BY bank_id) AS first_flag FROM t)
+SELECT bank_id, year, irb, CAST(pos - sw AS INTEGER) AS k, {", ".join(bins)}
+FROM u
+"""
+
+
+EVENT_TIME_BINS_SQL = _event_bins_sql()

@@ -254,3 +254,47 @@ SELECT bank_id, year,
   totalcapitalratio / 100.0 AS capital_ratio
 FROM st
 """
+
+BANK_FINANCIALS_SQL = f"""
+WITH st AS ({LATEST_STATEMENTS_SQL}),
+b AS (
+  SELECT bank_id, year,
+    CASE WHEN totalassetsmillcu * exchangeratefromoriginalcurrencyusd > 0
+         THEN ln(totalassetsmillcu * exchangeratefromoriginalcurrencyusd) END AS log_assets,
+    CASE WHEN equitymillcu * exchangeratefromoriginalcurrencyusd > 0
+         THEN ln(equitymillcu * exchangeratefromoriginalcurrencyusd) END AS log_equity,
+    {_ratio_sql('equitymillcu', 'totalassetsmillcu')} AS leverage,
+    {_ratio_sql('plbeforetaxmillcu', 'totalassetsmillcu')} AS roa
+  FROM st
+),
+w AS (
+  SELECT b.*,
+    log_assets - lag(log_assets) OVER o AS log_assets_gr,
+    log_equity - lag(log_equity) OVER o AS log_equity_gr,
+    CASE WHEN count(*) OVER r = 3 THEN avg(roa) OVER r END AS roa_mean3,
+    CASE WHEN count(*) OVER r = 3 THEN avg(leverage) OVER r END AS leverage_mean3,
+    CASE WHEN count(*) OVER r = 3 AND count(roa) OVER r >= 2 THEN stddev_samp(roa) OVER r END AS roa_sd3
+  FROM b
+  WINDOW o AS (PARTITION BY bank_id ORDER BY year), r AS (PARTITION BY bank_id ORDER BY year ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+)
+SELECT bank_id, year, log_assets, log_equity, log_assets_gr, log_equity_gr, leverage, roa, roa_mean3, leverage_mean3,
+       roa_sd3, {_ratio_sql('roa_mean3 + leverage_mean3', 'roa_sd3')} AS zscore
+FROM w
+"""
+
+
+def _ever_irb_sql() -> str:
+    from panelspark.plans.dimensions import IRB_STATUS_SQL
+
+    return f"""
+WITH s AS ({IRB_STATUS_SQL})
+SELECT bank_id,
+       CAST(CASE WHEN avg(irb) > 0 THEN 1 WHEN avg(irb) IS NOT NULL THEN 0 END AS INTEGER) AS ever_irb,
+       CAST(max(CASE WHEN year = 2018 THEN irb END) AS INTEGER) AS irb_2018,
+       CAST(min(CASE WHEN irb = 1 THEN year END) AS INTEGER) AS first_irb_year,
+       count(irb) AS n_years_observed
+FROM s GROUP BY bank_id
+"""
+
+
+EVER_IRB_SQL = _ever_irb_sql()

@@ -304,3 +304,30 @@ FROM (SELECT lower(regexp_replace(lender_parent_name, '{NAME_KEY_SQL_PATTERN}',
       FROM lender_links)
 GROUP BY name_key
 """
+
+_IRB_YEARS = [f"y{y}" for y in range(1995, 2019)]
+_IRB_ORDER = ", ".join(["name NULLS FIRST", "country NULLS FIRST", "bvdid_old NULLS FIRST",
+                        *[f"{c} NULLS FIRST" for c in _IRB_YEARS]])
+_IRB_CELLS = ", ".join(f"{{'year': {y}, 'irb': y{y}}}" for y in range(1995, 2019))
+
+IRB_STATUS_SQL = f"""
+WITH one AS (
+  SELECT * FROM (SELECT DISTINCT * FROM irb_flags)
+  QUALIFY row_number() OVER (PARTITION BY bvdid_new ORDER BY {_IRB_ORDER}) = 1
+)
+SELECT bank_id, CAST(year AS INTEGER) AS year, CAST(irb AS INTEGER) AS irb, old_bank_id, bank_name, country
+FROM (SELECT bvdid_new AS bank_id, bvdid_old AS old_bank_id, name AS bank_name, country,
+             unnest([{_IRB_CELLS}], recursive := true) FROM one)
+"""
+
+_SSM_CELLS = ", ".join(f"{{'year': {y}, 'ssm': y{y}}}" for y in range(2014, 2019))
+_SSM_ORDER = ", ".join(f"y{y} NULLS FIRST" for y in range(2014, 2019))
+
+SSM_STATUS_SQL = f"""
+WITH one AS (
+  SELECT * FROM (SELECT DISTINCT * FROM ssm_flags)
+  QUALIFY row_number() OVER (PARTITION BY bvdid ORDER BY {_SSM_ORDER}) = 1
+)
+SELECT bank_id, CAST(year AS INTEGER) AS year, CAST(ssm AS INTEGER) AS ssm
+FROM (SELECT bvdid AS bank_id, unnest([{_SSM_CELLS}], recursive := true) FROM one)
+"""

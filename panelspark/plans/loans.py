@@ -335,3 +335,51 @@ SELECT coalesce(u.name_key, k.name_key) AS name_key, coalesce(u.n_spellings, 0)
        coalesce(k.n_bvdids, 0) > 0 AS linked
 FROM u FULL JOIN k ON u.name_key = k.name_key
 """
+
+
+def _home_sql() -> str:
+    from panelspark.plans.dimensions import IRB_STATUS_SQL
+
+    return f"""irb AS ({IRB_STATUS_SQL}),
+home AS (SELECT h.bvdid, h.country, c.country_name AS lender_country
+         FROM (SELECT bank_id AS bvdid, min(country) AS country FROM irb GROUP BY bank_id) h
+         LEFT JOIN country_codes c ON c.iso3 = h.country)"""
+
+
+CROSS_BORDER_SQL = f"""
+WITH l AS ({ALLOCATED_LOANS_SQL}), {_home_sql()}
+SELECT l.tranche_id, l.bvdid, l.name_key, l.borrower_country, home.lender_country, l.year, l.month, l.amount_musd
+FROM l JOIN home ON home.bvdid = l.bvdid
+WHERE upper(trim(l.borrower_country)) <> upper(trim(home.lender_country))
+"""
+
+
+def _deflated_sql() -> str:
+    from panelspark.plans.dimensions import MACRO_PANEL_SQL
+
+    real = "CASE WHEN m.cpi <> 0 THEN 100.0 * l.amount_musd / m.cpi END"
+    return f"""
+WITH l AS ({ALLOCATED_LOANS_SQL}), {_home_sql()}, m AS ({MACRO_PANEL_SQL})
+SELECT l.tranche_id, l.bvdid, l.name_key, l.borrower_country, l.year, l.month, l.amount_musd,
+       {real} AS real_amount,
+       CASE WHEN l.amount_musd > 0 THEN ln(l.amount_musd) END AS log_amount,
+       CASE WHEN {real} > 0 THEN ln({real}) END AS log_real_amount
+FROM l LEFT JOIN home ON home.bvdid = l.bvdid LEFT JOIN m ON m.country = home.country AND m.year = l.year
+WHERE l.bvdid IS NOT NULL
+"""
+
+
+def _attached_rates_sql() -> str:
+    from panelspark.plans.dimensions import POLICY_RATES_SQL
+
+    return f"""
+WITH l AS ({ALLOCATED_LOANS_SQL}), {_home_sql()}, r AS ({POLICY_RATES_SQL})
+SELECT l.tranche_id, l.name_key, l.borrower_country, l.year, l.month, l.bvdid, r.policy_rate, r.policy_rate_ma3,
+       r.policy_rate_cma6, r.policy_rate_delta3
+FROM l LEFT JOIN home ON home.bvdid = l.bvdid
+LEFT JOIN r ON r.country = home.country AND r.year = l.year AND r.month = l.month
+"""
+
+
+DEFLATED_LOANS_SQL = _deflated_sql()
+ATTACHED_RATES_SQL = _attached_rates_sql()

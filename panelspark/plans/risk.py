@@ -230,3 +230,59 @@ SELECT bank_id, country, year, rw,
        CASE WHEN rw IS NOT NULL AND k > 0 AND k <> 1 THEN (s - rw) / (k - 1) END AS loo_observed
 FROM g
 """
+
+_RW_BY_BANK_YEAR_CTE = f"""rw_all AS ({RISK_WEIGHTS_SQL}),
+rb AS (SELECT bank_id, year, country, rw FROM rw_all
+       QUALIFY row_number() OVER (PARTITION BY bank_id, year ORDER BY country NULLS FIRST, rw NULLS FIRST) = 1)"""
+
+
+def _tranche_mix_sql() -> str:
+    from panelspark.plans.dimensions import IRB_STATUS_SQL
+    from panelspark.plans.loans import ALLOCATED_LOANS_SQL
+
+    return f"""
+WITH l AS ({ALLOCATED_LOANS_SQL}), s AS ({IRB_STATUS_SQL}), {_RW_BY_BANK_YEAR_CTE},
+j AS (SELECT l.tranche_id, s.irb, CASE WHEN s.irb = 0 THEN 1.0 WHEN s.irb IS NOT NULL THEN rb.rw END AS rw_eff
+      FROM l LEFT JOIN s ON s.bank_id = l.bvdid AND s.year = l.year
+      LEFT JOIN rb ON rb.bank_id = l.bvdid AND rb.year = l.year)
+SELECT tranche_id, count(*) AS n_lenders, count(rw_eff) AS n_with_rw, avg(rw_eff) AS mean_rw,
+       avg(CASE WHEN irb = 1 THEN 1.0 WHEN irb IS NOT NULL THEN 0.0 END) AS share_irb
+FROM j GROUP BY tranche_id
+"""
+
+
+def _loan_weighted_sql() -> str:
+    from panelspark.plans.loans import ALLOCATED_LOANS_SQL
+
+    return f"""
+WITH l AS ({ALLOCATED_LOANS_SQL}), {_RW_BY_BANK_YEAR_CTE},
+j AS (SELECT l.bvdid, l.year, rb.country, rb.rw FROM l LEFT JOIN rb ON rb.bank_id = l.bvdid AND rb.year = l.year
+      WHERE l.amount_musd IS NOT NULL AND l.bvdid IN (SELECT bvdid FROM exposure_reports)),
+b AS (SELECT bvdid, country, year, count(*) AS n_loans, avg(rw) AS mean_rw FROM j GROUP BY bvdid, country, year),
+g AS (SELECT b.*, mean_rw * n_loans AS w, sum(n_loans) OVER p AS nn, sum(mean_rw * n_loans) OVER p AS ss
+      FROM b WINDOW p AS (PARTITION BY country, year))
+SELECT bvdid, country, CAST(year AS INTEGER) AS year, n_loans, mean_rw,
+       CASE WHEN w IS NOT NULL AND nn - n_loans <> 0 THEN (coalesce(ss, 0.0) - w) / (nn - n_loans) END AS loo_rw_by_loans
+FROM g
+"""
+
+
+def _asset_weighted_sql() -> str:
+    from panelspark.plans.banks import LATEST_STATEMENTS_SQL
+
+    mean = "coalesce(CASE WHEN aa <> 0 THEN ra / aa END, 0.0)"
+    return f"""
+WITH r AS ({RISK_WEIGHTS_SQL}), st AS ({LATEST_STATEMENTS_SQL}),
+j AS (SELECT r.bank_id, r.country, r.year, r.rw, st.totalassetsmillcu AS assets
+      FROM r LEFT JOIN st ON st.bank_id = r.bank_id AND st.year = r.year),
+g AS (SELECT j.*, sum(assets) OVER p AS aa, sum(rw * assets) OVER p AS ra FROM j WINDOW p AS (PARTITION BY country, year))
+SELECT bank_id, country, year, rw, assets, {mean} AS w_mean_rw,
+       CASE WHEN rw IS NOT NULL AND assets IS NOT NULL AND (aa - assets) <> 0
+            THEN ({mean} * aa - rw * assets) / (aa - assets) END AS loo_rw_by_assets
+FROM g
+"""
+
+
+TRANCHE_RW_MIX_SQL = _tranche_mix_sql()
+LOAN_WEIGHTED_PEER_SQL = _loan_weighted_sql()
+ASSET_WEIGHTED_PEER_SQL = _asset_weighted_sql()

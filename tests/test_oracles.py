@@ -36,3 +36,43 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), sql, folder)
+
+
+MORE = [
+    (dimensions.build_irb_status, dimensions.IRB_STATUS_SQL),
+    (dimensions.build_ssm_status, dimensions.SSM_STATUS_SQL),
+    (banks.build_bank_financials, banks.BANK_FINANCIALS_SQL),
+    (banks.ever_irb_banks, banks.EVER_IRB_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_more_jobs_match_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    assert_same(job(spark, folder), sql, folder)
+
+
+from panelspark.plans import adoption
+
+LOOKUPS = [
+    (loans.cross_border_loans, loans.CROSS_BORDER_SQL),
+    (loans.deflate_loan_amounts, loans.DEFLATED_LOANS_SQL),
+    (loans.attach_policy_rates, loans.ATTACHED_RATES_SQL),
+    (risk.tranche_risk_weight_mix, risk.TRANCHE_RW_MIX_SQL),
+    (risk.loan_weighted_peer_risk_weight, risk.LOAN_WEIGHTED_PEER_SQL),
+    (risk.asset_weighted_peer_risk_weight, risk.ASSET_WEIGHTED_PEER_SQL),
+    (adoption.balanced_bank_panel, adoption.BALANCED_BANKS_SQL),
+    (adoption.build_adoption_panel, adoption.ADOPTION_PANEL_SQL),
+    (adoption.transition_flags, adoption.TRANSITION_FLAGS_SQL),
+    (adoption.irb_adoption_counts, adoption.IRB_ADOPTION_COUNTS_SQL),
+    (adoption.rw_quantiles, adoption.RW_QUANTILES_SQL),
+    (adoption.event_time_bins, adoption.EVENT_TIME_BINS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", LOOKUPS, ids=[c[0].__name__ for c in LOOKUPS])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_lookup_jobs_match_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    assert_same(job(spark, folder), sql, folder)
