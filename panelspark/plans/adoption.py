@@ -228,3 +228,62 @@ FROM u
 
 
 EVENT_TIME_BINS_SQL = _event_bins_sql()
+
+RW_DECOMPOSITION_SQL = f"""
+WITH p AS ({ADOPTION_PANEL_SQL}),
+a AS (SELECT p.*, irb - lag(irb) OVER (PARTITION BY bvdid ORDER BY year) AS change FROM p),
+sw AS (SELECT bvdid, min(CASE WHEN change = 1 THEN year END) AS switch_year FROM a GROUP BY bvdid),
+an AS (SELECT a.bvdid, a.rw AS anchor_rw FROM a JOIN sw ON sw.bvdid = a.bvdid AND a.year = sw.switch_year),
+j AS (SELECT a.*, CASE WHEN a.irb = 0 THEN 1.0 WHEN a.irb = 1 THEN an.anchor_rw END AS anchor
+      FROM a LEFT JOIN an ON an.bvdid = a.bvdid)
+SELECT bvdid, year, rw, anchor, rw - anchor + 1 AS drift, avg(rw) OVER (PARTITION BY bvdid, irb) AS mean_rw_regime
+FROM j
+"""
+
+MEAN_RW_TREND_SQL = f"""
+WITH d AS ({RW_DECOMPOSITION_SQL}),
+l AS (SELECT year, 'rw' AS series, rw AS value FROM d
+      UNION ALL SELECT year, 'anchor', anchor FROM d
+      UNION ALL SELECT year, 'drift', drift FROM d)
+SELECT year, series, avg(value) AS mean_value, count(value) AS n FROM l GROUP BY year, series
+"""
+
+
+def _series_sql() -> str:
+    from panelspark.plans.dimensions import IRB_STATUS_SQL
+
+    return f"""
+WITH p AS ({ADOPTION_PANEL_SQL}), s AS ({IRB_STATUS_SQL}),
+h AS (SELECT bank_id AS bvdid, min(bank_name) AS bank_name, min(country) AS country FROM s GROUP BY bank_id),
+j AS (SELECT p.bvdid, p.year, h.bank_name, h.country, p.irb, p.rw FROM p LEFT JOIN h ON h.bvdid = p.bvdid)
+SELECT j.*, avg(rw) OVER (PARTITION BY country, year) AS country_mean_rw FROM j
+"""
+
+
+RW_SERIES_SQL = _series_sql()
+
+_IRB_RW = f"(SELECT rw FROM ({ADOPTION_PANEL_SQL}) WHERE irb = 1 AND rw IS NOT NULL)"
+
+RW_BOX_STATS_SQL = f"""
+WITH r AS {_IRB_RW},
+q AS (SELECT count(*) AS n, quantile_cont(rw, 0.25) AS q1, quantile_cont(rw, 0.5) AS median,
+             quantile_cont(rw, 0.75) AS q3 FROM r),
+f AS (SELECT q.*, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q WHERE n > 0)
+SELECT f.n, f.q1, f.median, f.q3, min(CASE WHEN r.rw >= f.lo THEN r.rw END) AS lower_whisker,
+       max(CASE WHEN r.rw <= f.hi THEN r.rw END) AS upper_whisker,
+       count(CASE WHEN r.rw < f.lo OR r.rw > f.hi THEN 1 END) AS n_outliers
+FROM f, r GROUP BY f.n, f.q1, f.median, f.q3
+"""
+
+RW_HISTOGRAM_SQL = f"""
+WITH r AS {_IRB_RW},
+mm AS (SELECT min(rw) AS lo, max(rw) AS hi, count(*) AS n FROM r),
+w AS (SELECT (hi - lo) / {HISTOGRAM_BINS - 1} AS w, lo, hi FROM mm WHERE n > 0 AND hi > lo),
+grid AS (SELECT unnest(range(CAST(ceil(lo / w - 0.5) AS BIGINT), CAST(ceil(hi / w - 0.5) AS BIGINT) + 1)) AS j FROM w),
+c AS (SELECT CAST(ceil(r.rw / w.w - 0.5) AS BIGINT) AS j, count(*) AS cnt FROM r, w GROUP BY 1)
+SELECT grid.j, grid.j * w.w AS center, (grid.j - 0.5) * w.w AS lower, (grid.j + 0.5) * w.w AS upper,
+       coalesce(c.cnt, 0) AS count
+FROM grid CROSS JOIN w LEFT JOIN c ON c.j = grid.j
+UNION ALL
+SELECT 0, lo, lo, lo, n FROM mm WHERE n > 0 AND hi = lo
+"""

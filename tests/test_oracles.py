@@ -76,3 +76,19 @@ LOOKUPS = [
 def test_lookup_jobs_match_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), sql, folder)
+
+
+EVENT_TABLES = [
+    (adoption.rw_decomposition, adoption.RW_DECOMPOSITION_SQL),
+    (adoption.mean_rw_trend, adoption.MEAN_RW_TREND_SQL),
+    (adoption.rw_series_by_country, adoption.RW_SERIES_SQL),
+    (adoption.rw_box_stats, adoption.RW_BOX_STATS_SQL),
+    (adoption.rw_histogram, adoption.RW_HISTOGRAM_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", EVENT_TABLES, ids=[c[0].__name__ for c in EVENT_TABLES])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_event_tables_match_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    assert_same(job(spark, folder), sql, folder)
