@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.operators.numbering import number_within
+
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
@@ -76,9 +78,8 @@ def join_all(frames: list[DataFrame], on: list[str], null_safe: bool = True) ->
 
 
 def occurrence_index(df: DataFrame, by: list[str], order_by: list[Column], name: str = "occurrence") -> DataFrame:
-    """Numbers each group's rows 1, 2, ... in the given order (one shuffle on ``by``)."""
-    w = Window.partitionBy(*by).orderBy(*order_by)
-    return df.withColumn(name, F.row_number().over(w).cast("int"))
+    """Numbers each group's rows 1, 2, ... in the given order; a huge group is split over tasks."""
+    return number_within(df, by, order_by, name)
 
 
 def join_by_occurrence(left: DataFrame, right: DataFrame, keys: list[str],

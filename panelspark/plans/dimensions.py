@@ -81,7 +81,7 @@ def macro_panel(series: DataFrame, countries: DataFrame) -> DataFrame:
                          ["country", "indicator_code"], value="value")
     wide = to_wide_max(long, ["country", "year"], "indicator_code", "value", list(MACRO_INDICATORS), MACRO_INDICATORS)
     emu = wide.where(F.col("country") == "EMU").select("year", F.col("exchange_rate").alias("__emu_rate"))
-    out = (wide.join(F.broadcast(dims), "country", "left")
+    out = (wide.join(broadcast_if_small(dims), "country", "left")
            .join(broadcast_if_small(emu), "year", "left")
            .withColumn("exchange_rate",
                        F.coalesce(F.col("exchange_rate"),
@@ -119,7 +119,7 @@ def policy_rates(series: DataFrame, countries: DataFrame) -> DataFrame:
             .otherwise(F.coalesce(F.col(POLICY_RATE), F.col(DEPOSIT_RATE))))
     wide = wide.select("rate_code", "year", "month", rate.alias("policy_rate"))
     dims = countries.select(F.col("iso3").alias("country"), "rate_code")
-    panel = wide.join(F.broadcast(dims), "rate_code", "inner")
+    panel = wide.join(broadcast_if_small(dims), "rate_code", "inner")
     order = ["year", "month"]
     return panel.select(
         "country", F.col("year").cast("int"), F.col("month").cast("int"), "policy_rate",

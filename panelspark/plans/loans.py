@@ -162,7 +162,7 @@ def home_countries(irb: DataFrame, countries: DataFrame) -> DataFrame:
     """Each bank's home country (iso3 and name), one row per bank."""
     home = irb.groupBy("bank_id").agg(F.min("country").alias("country"))
     names = countries.select(F.col("iso3").alias("country"), F.col("country_name").alias("lender_country"))
-    return home.join(F.broadcast(names), "country", "left").withColumnRenamed("bank_id", "bvdid")
+    return home.join(broadcast_if_small(names), "country", "left").withColumnRenamed("bank_id", "bvdid")
 
 
 def cross_border(loans: DataFrame, homes: DataFrame) -> DataFrame:

@@ -228,6 +228,42 @@ def sample_coverage(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce("has_supervision", F.lit(False)).alias("has_supervision"))
 
 
+def bank_year_panel_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Bank-years with loans, per lender home country and fiscal year, and which inputs they lack.
+
+    A bank-year counts as covered by a source when that source has a row for it
+    (a balance sheet, a risk-weight value, an IRB flag).  Loans are first
+    reduced to one row per bank-year by a partial aggregate, so the lookups and
+    the final counts run on bank-year rows, never on loans.
+    """
+    from panelspark.plans.loans import home_countries
+    from panelspark.plans.risk import rw_by_bank_year
+
+    ws = workspace(spark, root)
+    homes = home_countries(ws.stage("irb_status"), ws.stage("country_dimensions")).select("bvdid", "country")
+    by = (ws.stage("loans").where(F.col("bvdid").isNotNull() & F.col("year").isNotNull())
+          .groupBy("bvdid", "year").agg(F.count(F.lit(1)).alias("n_loans")))
+    st = ws.stage("statements").select(F.col("bank_id").alias("bvdid"), "year", F.lit(True).alias("has_statement"))
+    rw = (rw_by_bank_year(ws.stage("risk_weights")).where(F.col("rw").isNotNull())
+          .select(F.col("bank_id").alias("bvdid"), "year", F.lit(True).alias("has_rw")))
+    irb = (ws.stage("irb_status").where(F.col("irb").isNotNull())
+           .select(F.col("bank_id").alias("bvdid"), "year", F.lit(True).alias("has_irb")))
+    j = (by.join(broadcast_if_small(homes), "bvdid", "left")
+         .join(st, ["bvdid", "year"], "left")
+         .join(rw, ["bvdid", "year"], "left")
+         .join(irb, ["bvdid", "year"], "left"))
+    has = {c: F.coalesce(F.col(c), F.lit(False)) for c in ["has_statement", "has_rw", "has_irb"]}
+    return j.groupBy("country", "year").agg(
+        F.count(F.lit(1)).alias("n_bank_years"),
+        F.sum("n_loans").alias("n_loans"),
+        F.count(F.when(~has["has_statement"], 1)).alias("n_no_statement"),
+        F.count(F.when(~has["has_rw"], 1)).alias("n_no_rw"),
+        F.count(F.when(~has["has_irb"], 1)).alias("n_no_irb"),
+        F.count(F.when(has["has_statement"] & has["has_rw"] & has["has_irb"], 1)).alias("n_complete"),
+    ).select("country", F.col("year").cast("int"), "n_bank_years", "n_loans", "n_no_statement", "n_no_rw",
+             "n_no_irb", "n_complete")
+
+
 # Variables of the descriptive summary table of the main sample.
 SUMMARY_VARIABLES = [
     "amount_musd", "log_amount", "rw", "irb", "basel", "mean_rw", "loo_rw", "loo_rw_by_loans",
@@ -280,3 +316,30 @@ def centered_interaction_frame(spark: SparkSession, root: str) -> DataFrame:
         (basel * size_sq).alias("basel_x_size_sq"),
         (basel * F.col("c_asset_share_gdp")).alias("basel_x_systemic"),
     )
+
+
+def _coverage_sql() -> str:
+    from panelspark.plans.banks import LATEST_STATEMENTS_SQL
+    from panelspark.plans.loans import ALLOCATED_LOANS_SQL, _home_sql
+    from panelspark.plans.risk import _RW_BY_BANK_YEAR_CTE
+
+    return f"""
+WITH l AS ({ALLOCATED_LOANS_SQL}), {_home_sql()}, st AS ({LATEST_STATEMENTS_SQL}), {_RW_BY_BANK_YEAR_CTE},
+bk AS (SELECT bvdid, year, count(*) AS n_loans FROM l WHERE bvdid IS NOT NULL AND year IS NOT NULL
+       GROUP BY bvdid, year),
+j AS (SELECT bk.year, bk.n_loans, home.country,
+             EXISTS (SELECT 1 FROM st WHERE st.bank_id = bk.bvdid AND st.year = bk.year) AS has_statement,
+             EXISTS (SELECT 1 FROM rb WHERE rb.bank_id = bk.bvdid AND rb.year = bk.year AND rb.rw IS NOT NULL) AS has_rw,
+             EXISTS (SELECT 1 FROM irb WHERE irb.bank_id = bk.bvdid AND irb.year = bk.year AND irb.irb IS NOT NULL)
+               AS has_irb
+      FROM bk LEFT JOIN home ON home.bvdid = bk.bvdid)
+SELECT country, CAST(year AS INTEGER) AS year, count(*) AS n_bank_years, sum(n_loans) AS n_loans,
+       count(*) FILTER (WHERE NOT has_statement) AS n_no_statement,
+       count(*) FILTER (WHERE NOT has_rw) AS n_no_rw,
+       count(*) FILTER (WHERE NOT has_irb) AS n_no_irb,
+       count(*) FILTER (WHERE has_statement AND has_rw AND has_irb) AS n_complete
+FROM j GROUP BY country, year
+"""
+
+
+BANK_YEAR_COVERAGE_SQL = _coverage_sql()

@@ -156,6 +156,37 @@ def tranche_risk_weight_mix(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def syndicate_composition(spark: SparkSession, root: str) -> DataFrame:
+    """Per origination tranche: its lenders split by the approach their bank used that fiscal year.
+
+    A lender is ``irb`` or ``sa`` (standardised) by the bank-year IRB flag,
+    ``unknown`` when it is linked to a bank without a flag for that year, and
+    ``unlinked`` when its name matched no bank.  Each class gets a lender count
+    and the sum of its bank-level loan amounts, and that sum's share of the
+    allocated tranche total.  Every figure is a partial aggregate per tranche,
+    so a tranche with a very large syndicate still spreads over many tasks.
+    """
+    ws = workspace(spark, root)
+    irb = ws.stage("irb_status").select(F.col("bank_id").alias("bvdid"), "year", "irb")
+    loans = ws.stage("loans").select("tranche_id", "bvdid", "year", "amount_musd")
+    j = loans.join(broadcast_if_small(irb), ["bvdid", "year"], "left")
+    cls = (F.when(F.col("bvdid").isNull(), F.lit("unlinked"))
+           .when(F.col("irb") == 1, F.lit("irb"))
+           .when(F.col("irb") == 0, F.lit("sa"))
+           .otherwise(F.lit("unknown")))
+    j = j.withColumn("cls", cls)
+    classes = ["irb", "sa", "unknown", "unlinked"]
+    aggs = [F.count(F.lit(1)).alias("n_lenders"), F.sum("amount_musd").alias("total_musd")]
+    for c in classes:
+        aggs += [F.count(F.when(F.col("cls") == c, 1)).alias(f"n_{c}"),
+                 F.coalesce(F.sum(F.when(F.col("cls") == c, F.col("amount_musd"))), F.lit(0.0)).alias(f"{c}_musd")]
+    out = j.groupBy("tranche_id").agg(*aggs)
+    total = F.col("total_musd")
+    return out.select(
+        "tranche_id", "n_lenders", *[F.col(f"n_{c}") for c in classes], "total_musd",
+        *[F.when(total > 0, F.col(f"{c}_musd") / total).alias(f"share_{c}") for c in classes])
+
+
 # ----------------------------------------------------------------------------- SQL restatements
 # DuckDB restatements over the raw tables (views named as the tables), used to
 # test the Spark jobs.
@@ -251,6 +282,26 @@ FROM j GROUP BY tranche_id
 """
 
 
+def _syndicate_sql() -> str:
+    from panelspark.plans.dimensions import IRB_STATUS_SQL
+    from panelspark.plans.loans import ALLOCATED_LOANS_SQL
+
+    classes = ["irb", "sa", "unknown", "unlinked"]
+    counts = ", ".join(f"count(*) FILTER (WHERE cls = '{c}') AS n_{c}" for c in classes)
+    sums = ", ".join(f"coalesce(sum(amount_musd) FILTER (WHERE cls = '{c}'), 0.0) AS {c}_musd" for c in classes)
+    shares = ", ".join(f"CASE WHEN total_musd > 0 THEN {c}_musd / total_musd END AS share_{c}" for c in classes)
+    return f"""
+WITH l AS ({ALLOCATED_LOANS_SQL}), s AS ({IRB_STATUS_SQL}),
+j AS (SELECT l.tranche_id, l.amount_musd,
+             CASE WHEN l.bvdid IS NULL THEN 'unlinked' WHEN s.irb = 1 THEN 'irb' WHEN s.irb = 0 THEN 'sa'
+                  ELSE 'unknown' END AS cls
+      FROM l LEFT JOIN s ON s.bank_id = l.bvdid AND s.year = l.year),
+a AS (SELECT tranche_id, count(*) AS n_lenders, sum(amount_musd) AS total_musd, {counts}, {sums}
+      FROM j GROUP BY tranche_id)
+SELECT tranche_id, n_lenders, {", ".join(f"n_{c}" for c in classes)}, total_musd, {shares} FROM a
+"""
+
+
 def _loan_weighted_sql() -> str:
     from panelspark.plans.loans import ALLOCATED_LOANS_SQL
 
@@ -284,5 +335,6 @@ FROM g
 
 
 TRANCHE_RW_MIX_SQL = _tranche_mix_sql()
+SYNDICATE_COMPOSITION_SQL = _syndicate_sql()
 LOAN_WEIGHTED_PEER_SQL = _loan_weighted_sql()
 ASSET_WEIGHTED_PEER_SQL = _asset_weighted_sql()

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from panelspark.plans import banks, dimensions, loans, quality, risk
+from panelspark.plans import banks, dimensions, loans, panel, quality, risk
 from tests.oracle import assert_same
 
 CASES = [
@@ -60,6 +60,8 @@ LOOKUPS = [
     (loans.deflate_loan_amounts, loans.DEFLATED_LOANS_SQL),
     (loans.attach_policy_rates, loans.ATTACHED_RATES_SQL),
     (risk.tranche_risk_weight_mix, risk.TRANCHE_RW_MIX_SQL),
+    (risk.syndicate_composition, risk.SYNDICATE_COMPOSITION_SQL),
+    (panel.bank_year_panel_coverage, panel.BANK_YEAR_COVERAGE_SQL),
     (risk.loan_weighted_peer_risk_weight, risk.LOAN_WEIGHTED_PEER_SQL),
     (risk.asset_weighted_peer_risk_weight, risk.ASSET_WEIGHTED_PEER_SQL),
     (adoption.balanced_bank_panel, adoption.BALANCED_BANKS_SQL),
