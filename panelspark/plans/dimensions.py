@@ -1,7 +1,7 @@
 """Dimension and macro stage tables: countries, macro panel, policy rates,
 supervision, IRB and SSM status, and the lender name link.
 
-These inputs are reference tables of bounded size (countries, indicators,
+These inputs are lookup tables of bounded size (countries, indicators,
 banks); the jobs still run as DataFrame plans and write their stage tables.
 """
 
