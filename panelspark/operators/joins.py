@@ -13,16 +13,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.operators.numbering import number_within
+from panelspark.operators.sizes import estimated_bytes
 
 BROADCAST_ROW_LIMIT = 2_000_000
+# A side whose planned size is at most this many bytes is broadcast without counting it
+# (planned from compressed file bytes, so the table in memory may be a few times larger).
+BROADCAST_BYTE_LIMIT = 32 << 20
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:
-    """Marks ``df`` for broadcast when its row count is proven to be under ``limit``.
+    """Marks ``df`` for broadcast when its size is proven small.
 
-    Pass ``rows`` when the count is already known.  Larger inputs are returned
-    unmarked, so Spark plans a shuffle join for them.
+    The proof is the planned size (no job) when it is an upper bound under
+    ``BROADCAST_BYTE_LIMIT``; otherwise the row count, which must be at most
+    ``limit``.  Pass ``rows`` when the count is already known.  Larger inputs
+    are returned unmarked, so Spark plans a shuffle join for them.
     """
+    if rows is None:
+        est = estimated_bytes(df)
+        if est is not None and est <= BROADCAST_BYTE_LIMIT:
+            return F.broadcast(df)
     n = rows if rows is not None else df.count()
     return F.broadcast(df) if n <= limit else df
 
@@ -146,9 +156,10 @@ def full_join_small(big: DataFrame, small: DataFrame, on: list[str], limit: int
     pre-aggregate map-side).  Null keys never match.  Falls back to a shuffled
     full join when the small side is not proven small.
     """
-    n = small.count()
-    if n > limit:
-        return big.join(small, on, "full")
+    est = estimated_bytes(small)
+    if est is None or est > BROADCAST_BYTE_LIMIT:
+        if small.count() > limit:
+            return big.join(small, on, "full")
     left = big.join(F.broadcast(small), on, "left")
     seen = big.select(*on).where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in on])).distinct()
     only_small = small.join(seen, on, "left_anti")

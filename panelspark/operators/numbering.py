@@ -23,10 +23,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelspark.operators.sizes import estimated_bytes
 from panelspark.session import checkpoint_root
 
 # Largest group the plain window may sort inside one task.
 MAX_GROUP_ROWS = 2_000_000
+# An input planned at no more than this many bytes is small enough for one task whole.
+MAX_GROUP_BYTES = 256 << 20
 
 _PID = "__num_pid"
 _SEQ = "__num_seq"
@@ -136,9 +139,15 @@ def number_within(df: DataFrame, by: list[str], order_by: list[Column], name: st
 
     Groups of at most ``max_group_rows`` rows are numbered by a window; if any
     group is larger, every row goes through the range-partitioned path, which
-    gives the same numbers without sorting a group inside one task.
+    gives the same numbers without sorting a group inside one task.  An input
+    whose planned size is under ``MAX_GROUP_BYTES`` needs no measuring job: no
+    group can outgrow the whole input.
     """
-    largest = df.groupBy(*by).count().agg(F.max("count")).first()[0]
+    est = estimated_bytes(df)
+    if est is not None and est <= MAX_GROUP_BYTES and max_group_rows >= MAX_GROUP_ROWS:
+        largest = None
+    else:
+        largest = df.groupBy(*by).count().agg(F.max("count")).first()[0]
     if largest is None or largest <= max_group_rows:
         w = Window.partitionBy(*by).orderBy(*order_by)
         return df.withColumn(name, F.row_number().over(w).cast("int"))
