@@ -1,8 +1,9 @@
 """Join operators: lookups, null-safe full joins, occurrence pairing, id harmonisation.
 
-Broadcasting is only used behind a size check: dimension tables are counted
-(one cheap aggregate) and broadcast only when under ``BROADCAST_ROW_LIMIT``;
-otherwise the join is left to Spark's shuffle join and adaptive execution.
+Broadcasting is only used behind a size check: a dimension table is broadcast
+when its planned size bounds it under ``BROADCAST_BYTE_LIMIT`` (no job), or
+else when a row count puts it under ``BROADCAST_ROW_LIMIT``; otherwise the join
+is left to Spark's shuffle join and adaptive execution.
 """
 
 from __future__ import annotations
