@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.numeric import deflate, effective_rw, if_else, ratio, safe_log
 from panelspark.functions.text import composite_key, flag_since, normalize_country
 from panelspark.operators.describe import winsorize_many
-from panelspark.operators.joins import broadcast_if_small, full_join_small
+from panelspark.operators.joins import attach_aggregate, broadcast_if_small, full_join_small
 from panelspark.operators.panel import backfill, group_stats
 from panelspark.plans.banks import MEASURES, ratio_columns, systemic_columns
 from panelspark.plans.workspace import Workspace, stage, workspace
@@ -112,7 +112,8 @@ def _panel_joined(ws: Workspace) -> DataFrame:
 
 def loan_panel(ws: Workspace) -> DataFrame:
     """Flags, backfills and peer means on the written joined panel."""
-    p = ws.stage("panel_joined")
+    base = ws.stage("panel_joined")
+    p = base
     # 5. per-bank flags and backfills on bank-year rows, joined back
     by_bank_year = p.where(F.col("bvdid").isNotNull()).groupBy("bvdid", "year").agg(
         F.max("rw_irb").alias("rw_irb"), F.max("n_banks").alias("n_banks_by"), F.max("irb").alias("irb_by"))
@@ -123,24 +124,29 @@ def loan_panel(ws: Workspace) -> DataFrame:
     ever = by_bank_year.groupBy("bvdid").agg(
         if_else(F.avg("irb_by") > 0, F.lit(1), F.lit(0)).cast("int").alias("ever_irb"))
     filled = ws.hold(by_bank_year.select("bvdid", "year", "rw_filled", "n_banks_filled").join(ever, "bvdid", "left"))
-    p = (p.join(broadcast_if_small(filled), ["bvdid", "year"], "left")
+    # one row per bank-year of the panel: this count also bounds both peer tables below
+    n_bank_years = filled.count()
+    p = (p.join(broadcast_if_small(filled, rows=n_bank_years), ["bvdid", "year"], "left")
          .withColumn("rw", F.coalesce("rw_irb", "rw_filled"))
          .withColumn("n_banks", F.coalesce(F.col("n_banks"), F.col("n_banks_filled")))
          .drop("rw_filled", "n_banks_filled"))
-    # country-year mean of the bank means over panel rows replaces a missing leave-one-out mean
-    p = group_stats(p, ["lender_iso3", "year"], broadcast=True, aggs={
-        "__cy_mean": F.avg(F.when(F.col("bvdid").isNotNull(), F.col("mean_rw"))),
-        "__cy_rows": F.count(F.lit(1)),
-    })
+    # Country-year mean of the bank means over panel rows replaces a missing leave-one-out mean;
+    # loans per lender name and year.  Both read only columns of the written stage, and the
+    # bank-year join above never adds rows, so they are taken from the stage itself, where the
+    # planned size bounds them without a count.
+    cy = base.groupBy("lender_iso3", "year").agg(
+        F.avg(F.when(F.col("bvdid").isNotNull(), F.col("mean_rw"))).alias("__cy_mean"))
+    p = attach_aggregate(p, broadcast_if_small(cy), ["lender_iso3", "year"])
     p = (p.withColumn("mean_rw", F.when(F.col("bvdid").isNotNull(), F.col("__cy_mean")))
          .withColumn("loo_rw", F.coalesce("loo_rw", "mean_rw"))
-         .drop("__cy_mean", "__cy_rows"))
-    # loans per lender name and year; tranche mean risk-weight (standardised banks as 1)
-    p = group_stats(p, ["name_key", "year"], {"n_loans_bank": F.count(F.lit(1))}, broadcast=True)
+         .drop("__cy_mean"))
+    ny = base.groupBy("name_key", "year").agg(F.count(F.lit(1)).alias("n_loans_bank"))
+    p = attach_aggregate(p, broadcast_if_small(ny), ["name_key", "year"])
+    # tranche mean risk-weight (standardised banks as 1)
     p = group_stats(p, ["tranche_id"], {"tranche_mean_rw": F.avg("rw")})
-    # 6. peer means
-    p = p.join(broadcast_if_small(_loan_weighted_peers(p, ws)), ["bvdid", "year"], "left")
-    p = p.join(broadcast_if_small(_bank_year_peers(p)), ["bvdid", "year"], "left")
+    # 6. peer means, at most one row per bank-year each
+    p = p.join(broadcast_if_small(_loan_weighted_peers(p, ws), rows=n_bank_years), ["bvdid", "year"], "left")
+    p = p.join(broadcast_if_small(_bank_year_peers(p), rows=n_bank_years), ["bvdid", "year"], "left")
     return p.drop("rw_irb")
 
 
