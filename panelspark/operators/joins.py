@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.operators.numbering import number_within
+from panelspark.operators.numbering import MAX_GROUP_ROWS, number_within
 from panelspark.operators.sizes import estimated_bytes
 
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -88,21 +88,22 @@ def join_all(frames: list[DataFrame], on: list[str], null_safe: bool = True) ->
     return reduce(lambda a, b: full_join(a, b, on, null_safe), frames)
 
 
-def occurrence_index(df: DataFrame, by: list[str], order_by: list[Column], name: str = "occurrence") -> DataFrame:
+def occurrence_index(df: DataFrame, by: list[str], order_by: list[Column], name: str = "occurrence",
+                     max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Numbers each group's rows 1, 2, ... in the given order; a huge group is split over tasks."""
-    return number_within(df, by, order_by, name)
+    return number_within(df, by, order_by, name, max_group_rows=max_group_rows)
 
 
 def join_by_occurrence(left: DataFrame, right: DataFrame, keys: list[str],
                        left_order: list[Column], right_order: list[Column],
-                       name: str = "occurrence") -> DataFrame:
+                       name: str = "occurrence", max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Pairs repeated keys by position: the i-th row of a key on the left with its i-th on the right.
 
     m and n rows of a key give max(m, n) rows, never m x n; an unmatched row
     pairs with nulls.  Each side is numbered by its own order.
     """
-    l2 = occurrence_index(left, keys, left_order, name)
-    r2 = occurrence_index(right, keys, right_order, name)
+    l2 = occurrence_index(left, keys, left_order, name, max_group_rows)
+    r2 = occurrence_index(right, keys, right_order, name, max_group_rows)
     return full_join(l2, r2, keys + [name], null_safe=True)
 
 

@@ -48,3 +48,27 @@ def test_small_groups_use_window(spark, skewed):
     got = number_within(skewed, ["k", "d"], _order(), "o")
     assert "Window" in got._jdf.queryExecution().executedPlan().toString()
     assert {r.id: r.o for r in got.collect()} == _expected(skewed)
+
+
+def test_occurrence_pairing_split_path_on_odd_tables(spark, odd_dir):
+    import os
+
+    from panelspark.operators.dedup import drop_exact_repeats
+    from panelspark.operators.joins import join_by_occurrence
+
+    keys = ["tranche_id", "deal_id"]
+    t = drop_exact_repeats(spark.read.parquet(os.path.join(odd_dir, "tranche_slices.parquet")),
+                           ["source_file", "source_row"]).select(
+        *keys, F.col("source_row").alias("t_row"), F.col("source_file").alias("t_file"))
+    b = drop_exact_repeats(spark.read.parquet(os.path.join(odd_dir, "borrower_slices.parquet")),
+                           ["source_file", "source_row"]).select(
+        *keys, F.col("source_row").alias("b_row"), F.col("source_file").alias("b_file"))
+    lo = [F.col("t_row").desc(), F.col("t_file").desc()]
+    ro = [F.col("b_row").desc(), F.col("b_file").desc()]
+    window = join_by_occurrence(t, b, keys, lo, ro)
+    split = join_by_occurrence(t, b, keys, lo, ro, max_group_rows=1)
+    cols = window.columns
+    assert split.columns == cols
+    assert window.count() == split.count()
+    assert split.select(*cols).exceptAll(window.select(*cols)).count() == 0
+    assert window.select(*cols).exceptAll(split.select(*cols)).count() == 0
