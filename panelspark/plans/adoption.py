@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.functions.numeric import effective_rw
+from panelspark.functions.numeric import effective_rw, safe_log
 from panelspark.operators import panel as ops
 from panelspark.operators.describe import box_stats, exact_quantiles, histogram
 from panelspark.operators.joins import broadcast_if_small, keep_members
@@ -287,3 +287,54 @@ FROM grid CROSS JOIN w LEFT JOIN c ON c.j = grid.j
 UNION ALL
 SELECT 0, lo, lo, lo, n FROM mm WHERE n > 0 AND hi = lo
 """
+
+
+# Fiscal years before and after a bank's switch to internal models in the lending window.
+SWITCH_WINDOW = 3
+
+
+def irb_switch_lending_window(spark: SparkSession, root: str) -> DataFrame:
+    """Lending of each bank around its switch from the standardised approach to internal models.
+
+    The switch year is a bank's first year flagged IRB whose previous year is
+    flagged standardised.  Loans are first reduced to bank-year counts and mean
+    log amounts by a partial aggregate; the switch years (one row per bank) are
+    then attached and the fiscal years within ``SWITCH_WINDOW`` of the switch
+    kept, one row per bank and year with loans.
+    """
+    ws = workspace(spark, root)
+    irb = ws.stage("irb_status").select("bank_id", "year", "irb")
+    prev = irb.select("bank_id", (F.col("year") + 1).alias("year"), F.col("irb").alias("prev_irb"))
+    switches = (irb.join(prev, ["bank_id", "year"], "inner")
+                .where((F.col("irb") == 1) & (F.col("prev_irb") == 0))
+                .groupBy(F.col("bank_id").alias("bvdid")).agg(F.min("year").alias("switch_year")))
+    lending = (ws.stage("loans").where(F.col("bvdid").isNotNull() & F.col("year").isNotNull())
+               .groupBy("bvdid", "year").agg(F.count(F.lit(1)).alias("n_loans"),
+                                              F.avg(safe_log("amount_musd")).alias("mean_log_amount")))
+    rel = F.col("year") - F.col("switch_year")
+    return (lending.join(broadcast_if_small(switches), "bvdid", "inner")
+            .where(F.abs(rel) <= SWITCH_WINDOW)
+            .select("bvdid", "switch_year", rel.cast("int").alias("rel_year"), F.col("year").cast("int"),
+                    "n_loans", "mean_log_amount"))
+
+
+def _switch_window_sql() -> str:
+    from panelspark.plans.dimensions import IRB_STATUS_SQL
+    from panelspark.plans.loans import ALLOCATED_LOANS_SQL
+
+    return f"""
+WITH s AS ({IRB_STATUS_SQL}), l AS ({ALLOCATED_LOANS_SQL}),
+sw AS (SELECT a.bank_id AS bvdid, min(a.year) AS switch_year
+       FROM s a JOIN s b ON b.bank_id = a.bank_id AND b.year = a.year - 1
+       WHERE a.irb = 1 AND b.irb = 0 GROUP BY a.bank_id),
+bl AS (SELECT bvdid, year, count(*) AS n_loans,
+              avg(CASE WHEN amount_musd > 0 THEN ln(amount_musd) END) AS mean_log_amount
+       FROM l WHERE bvdid IS NOT NULL AND year IS NOT NULL GROUP BY bvdid, year)
+SELECT bl.bvdid, sw.switch_year, CAST(bl.year - sw.switch_year AS INTEGER) AS rel_year,
+       CAST(bl.year AS INTEGER) AS year, bl.n_loans, bl.mean_log_amount
+FROM bl JOIN sw ON sw.bvdid = bl.bvdid
+WHERE abs(bl.year - sw.switch_year) <= {SWITCH_WINDOW}
+"""
+
+
+IRB_SWITCH_WINDOW_SQL = _switch_window_sql()

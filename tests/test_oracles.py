@@ -86,6 +86,7 @@ EVENT_TABLES = [
     (adoption.rw_series_by_country, adoption.RW_SERIES_SQL),
     (adoption.rw_box_stats, adoption.RW_BOX_STATS_SQL),
     (adoption.rw_histogram, adoption.RW_HISTOGRAM_SQL),
+    (adoption.irb_switch_lending_window, adoption.IRB_SWITCH_WINDOW_SQL),
 ]
 
 
