@@ -10,8 +10,7 @@
   a g group are ever formed, so a group holding a third of all rows costs no
   more than its number of cells.
 
-Only vectors as long as the number of b levels reach the driver; their size is
-checked against ``SMALL_EFFECT_LIMIT`` before any work starts.
+Only vectors as long as the number of b levels reach the driver.
 """
 
 from __future__ import annotations
@@ -25,13 +24,11 @@ from pyspark.sql import functions as F
 
 from panelspark.operators.joins import broadcast_if_small
 
-# Largest number of levels of the smaller effect solved by conjugate gradient.
-SMALL_EFFECT_LIMIT = 200_000
 # Up to this many levels the matrix L is built column block by column block and
 # solved directly; above it conjugate gradient needs no matrix at all.
-DIRECT_LIMIT = 512
+DIRECT_LIMIT = 2048
 BLOCK = 64
-CG_TOL = 1e-12
+CG_TOL = 1e-10
 CG_MAX_ITER = 2_000
 
 
@@ -42,6 +39,12 @@ class Absorbed:
     frame: DataFrame
     fe_rank: int
     fe_levels: dict[str, int]
+    cells: DataFrame | None = None
+
+    def release(self) -> None:
+        """Frees the cell table; call it when ``frame`` has been read for the last time."""
+        if self.cells is not None:
+            self.cells.unpersist()
 
 
 def _count_levels(df: DataFrame, fe: list[str]) -> dict[str, int]:
@@ -66,8 +69,6 @@ def absorb(df: DataFrame, cols: list[str], fe: list[str], levels: dict[str, int]
     if len(fe) != 2:
         raise NotImplementedError("at most two absorbed effects are supported")
     big, small = sorted(fe, key=lambda f: -levels[f])
-    if levels[small] > SMALL_EFFECT_LIMIT:
-        raise NotImplementedError(f"the smaller effect {small} has {levels[small]} levels, above {SMALL_EFFECT_LIMIT}")
     return _absorb_two(df, cols, big, small, levels)
 
 
@@ -122,7 +123,7 @@ def _absorb_two(df: DataFrame, cols: list[str], g: str, b: str, levels: dict[str
     out = out.drop(*[f"__t{j}" for j in range(k)], *[f"__b{j}" for j in range(k)])
     if rank_l is None:
         rank_l = levels[b] - fe_components(cells.select(g, b), g, b)
-    return Absorbed(out, levels[g] + rank_l, levels)
+    return Absorbed(out, levels[g] + rank_l, levels, cells)
 
 
 def _direct_solve(cells: DataFrame, g: str, b: str, keys: list, r: np.ndarray) -> tuple[np.ndarray, int]:
@@ -183,7 +184,7 @@ def _pcg(matvec, r: np.ndarray, diag: np.ndarray) -> np.ndarray:
     raise RuntimeError("fixed-effect solve did not converge")
 
 
-def fe_components(cells: DataFrame, g: str, b: str, max_iter: int = 100) -> int:
+def fe_components(cells: DataFrame, g: str, b: str) -> int:
     """Connected components of the bipartite graph of (g, b) cells, by min-label propagation.
 
     Labels live on the small side b; each round takes the smallest label of a
@@ -194,7 +195,7 @@ def fe_components(cells: DataFrame, g: str, b: str, max_iter: int = 100) -> int:
     key_type = cells.schema[b].dataType.simpleString()
     labels = {key: i for i, key in enumerate(levels)}
     pairs = cells.select(g, b).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    for _ in range(max_iter):
+    while True:
         lab = spark.createDataFrame(list(labels.items()), f"{b} {key_type}, lab long")
         per_g = pairs.join(F.broadcast(lab), b).groupBy(g).agg(F.min("lab").alias("glab"))
         new = pairs.join(per_g, g).groupBy(b).agg(F.min("glab").alias("lab")).collect()

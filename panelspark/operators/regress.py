@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from panelspark.operators.absorb import absorb
 
 COLLINEAR_TOL = 1e-9
+# A column whose sum of squares falls below this share when the effects are absorbed is absorbed itself.
+ABSORBED_TOL = 1e-16
 
 
 @dataclass
@@ -63,8 +65,8 @@ class FitResult:
     p_value: list[float | None]
     n_obs: int
     n_clusters: int
-    rss: float
-    tss: float
+    rss: float | None
+    tss: float | None
     rank: int
     adj_r2: float | None
     first_stages: list[FirstStage]
@@ -162,20 +164,21 @@ def fit(df: DataFrame, spec: ModelSpec) -> FitResult:
     vcols = [alias[c] for c in model_cols]
     if spec.intercept and not spec.fe:
         frame = frame.withColumn("v_const", F.lit(1.0))
-        alias["(intercept)"] = "v_const"
-        terms = ["(intercept)", *terms]
-        zcols = ["(intercept)", *zcols]
+        alias["intercept"] = "v_const"
+        terms = ["intercept", *terms]
+        zcols = ["intercept", *zcols]
         vcols.append("v_const")
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     ycol = alias[spec.y]
     fe_keys = [key_alias[f] for f in spec.fe]
     raw = frame.agg(F.count(F.lit(1)).alias("n"), F.sum(ycol).alias("sy"), F.sum(F.col(ycol) * F.col(ycol)).alias("syy"),
                     F.countDistinct(key_alias[spec.cluster]).alias("g"),
+                    *[F.sum(F.col(c) * F.col(c)).alias(f"ss_{c}") for c in vcols],
                     *[F.countDistinct(k).alias(f"lv_{k}") for k in fe_keys]).first()
     n, n_clusters = int(raw["n"]), int(raw["g"])
     if n == 0:
         frame.unpersist()
-        return _empty(terms, spec)
+        return _unidentified(terms, spec, 0, 0, None, 0)
     tss = float(raw["syy"] - raw["sy"] * raw["sy"] / n)
     demean_cols = [c for c in vcols if c != "v_const"]
     ab = absorb(frame, demean_cols, fe_keys, {k: int(raw[f"lv_{k}"]) for k in fe_keys})
@@ -188,6 +191,9 @@ def fit(df: DataFrame, spec: ModelSpec) -> FitResult:
     for i in range(d):
         for j in range(i, d):
             s[i, j] = s[j, i] = mrow[f"m{i}_{j}"]
+    for i, c in enumerate(vcols):
+        if s[i, i] <= ABSORBED_TOL * raw[f"ss_{c}"]:
+            s[i, :] = s[:, i] = 0.0  # nothing but rounding is left of it
     pos = {c: vcols.index(alias[c]) for c in [*terms, *zcols, spec.y]}
     yi = pos[spec.y]
     x_idx = _independent(s, [pos[t] for t in terms])
@@ -197,11 +203,11 @@ def fit(df: DataFrame, spec: ModelSpec) -> FitResult:
     excl_idx = [pos[z] for z in spec.instruments if pos[z] in z_idx]
     if not ols and len(excl_idx) < len(endog_idx):
         # Under-identified on these rows (the instruments are absorbed or collinear):
-        # no estimate exists, so every coefficient is reported as null.
+        # no estimate exists, so everything that depends on one is null.
         af.unpersist()
         frame.unpersist()
-        nones = [None] * len(terms)
-        return FitResult(terms, nones, nones, nones, nones, n, n_clusters, float("nan"), tss, 0, None, [])
+        ab.release()
+        return _unidentified(terms, spec, n, n_clusters, tss, len(x_idx) + ab.fe_rank)
     zz = s[np.ix_(z_idx, z_idx)]
     zz_inv = _scaled_inv(zz)
     pi = zz_inv @ s[np.ix_(z_idx, x_idx)]            # q x k
@@ -229,6 +235,7 @@ def fit(df: DataFrame, spec: ModelSpec) -> FitResult:
     orow = per_cluster.agg(*meat_aggs).first()
     af.unpersist()
     frame.unpersist()
+    ab.release()
 
     def meat(name: str) -> np.ndarray:
         mm = np.zeros((q, q))
@@ -280,11 +287,22 @@ def fit(df: DataFrame, spec: ModelSpec) -> FitResult:
             endogenous=inv_pos[e], instruments=[inv_pos[i] for i in excl_idx],
             coefficient=[float(c) for c in coef],
             std_error=[float(math.sqrt(max(vm[j, j], 0.0))) for j in ex], f_stat=f_stat))
+    reported = {fs.endogenous for fs in first_stages}
+    first_stages += [fs for fs in _unidentified(terms, spec, n, g, tss, 0).first_stages if fs.endogenous not in reported]
+    for fs in first_stages:
+        for name in spec.instruments:
+            if name not in fs.instruments:
+                fs.instruments.append(name)
+                fs.coefficient.append(None)
+                fs.std_error.append(None)
     rank = k + ab.fe_rank
     adj = 1.0 - (rss / (n - rank)) / (tss / (n - 1)) if n - rank > 0 and n > 1 and tss > 0 else None
     return FitResult(out_terms, est, ses, tv, pv, n, n_clusters, rss, tss, rank, adj, first_stages)
 
 
-def _empty(terms: list[str], spec: ModelSpec) -> FitResult:
+def _unidentified(terms: list[str], spec: ModelSpec, n: int, n_clusters: int, tss: float | None, rank: int) -> FitResult:
+    """A result without estimates; its first stages list every instrument with null coefficients."""
     nones = [None] * len(terms)
-    return FitResult(terms, nones, nones, nones, nones, 0, 0, 0.0, 0.0, 0, None, [])
+    stages = [FirstStage(e, list(spec.instruments), [None] * len(spec.instruments), [None] * len(spec.instruments), None)
+              for e in spec.endog]
+    return FitResult(terms, nones, nones, nones, nones, n, n_clusters, None, tss, rank, None, stages)

@@ -51,6 +51,7 @@ def _centred_panel(ws: Workspace) -> DataFrame:
     cols = {
         "size_sq": s * s,
         "systemic_sq": a * a,
+        "size_x_systemic": s * a,
         "c_rw_x_size": F.col("c_rw") * s,
         "c_rw_x_size_sq": F.col("c_rw") * s * s,
         "c_rw_x_systemic": F.col("c_rw") * a,
@@ -174,7 +175,7 @@ def _with_capital_change(ws: Workspace, frame: DataFrame) -> DataFrame:
     by = by.select("bvdid", "year", lag_diff("capital_ratio", 1, ["bvdid"], ["year"]).alias("capital_ratio_gr"))
     f = frame.join(broadcast_if_small(by), ["bvdid", "year"], "left")
     basel = F.col("basel").cast("double")
-    return f.withColumns({"rw_x_capital_ratio_gr": F.col("rw") * F.col("capital_ratio_gr"),
+    return f.withColumns({"c_rw_x_capital_ratio_gr": F.col("c_rw") * F.col("capital_ratio_gr"),
                           "basel_x_capital_ratio_gr": basel * F.col("capital_ratio_gr")})
 
 
@@ -186,13 +187,13 @@ def _backup(ws: Workspace, base: DataFrame) -> list[tuple[str, DataFrame, ModelS
         ("iv_no_controls", base, _iv(["rw"], ["basel"], [])),
         ("iv_x6", base, _iv(["rw"], ["basel"], X6)),
         ("iv_x6_profit_capital", base, _iv(["rw"], ["basel"], [*X6, "roa", "npl_ratio", "capital_ratio"])),
-        *[(f"moderated_{v}", base, _moderated("c_rw", f"c_rw_x_{v}", f"basel_x_{v}", X6))
+        *[(f"moderated_{v}", base, _moderated("c_rw", f"c_rw_x_{v}", f"basel_x_{v}", [*X6, v]))
           for v in ["roa", "npl_ratio", "capital_ratio"]],
         ("moderated_capital_ratio_gr", _with_capital_change(ws, base),
-         _moderated("rw", "rw_x_capital_ratio_gr", "basel_x_capital_ratio_gr", X6)),
+         _moderated("c_rw", "c_rw_x_capital_ratio_gr", "basel_x_capital_ratio_gr", [*X6, "capital_ratio_gr"])),
         ("size_x_systemic", base, _iv(["c_rw", "c_rw_x_size", "c_rw_x_systemic", "c_rw_x_size_x_systemic"],
                                       ["basel", "basel_x_size", "basel_x_systemic", "basel_x_size_x_systemic"],
-                                      [*X6, "asset_share_gdp"])),
+                                      [*X6, "asset_share_gdp", "size_x_systemic"])),
         *_ladder(base, prefix="ladder_"),
         ("irb_iv", base, _iv(["irb"], ["basel"], X6)),
         ("ols_rw_irb_banks", irb1, _ols(["rw"], X6)),

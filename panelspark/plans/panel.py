@@ -272,10 +272,10 @@ def bank_year_panel_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 # Variables of the descriptive summary table of the main sample.
 SUMMARY_VARIABLES = [
-    "amount_musd", "log_amount", "rw", "irb", "basel", "mean_rw", "loo_rw", "loo_rw_by_loans",
-    "mean_rw_with_sa", "w_mean_rw_with_sa", "log_assets", "leverage", "roa", "roe", "deposit_ratio",
-    "loans_ratio", "nii_ratio", "npl_ratio", "capital_ratio", "subordinated", "gdp_growth", "policy_rate",
-    "asset_share_gdp", "log_supervisors",
+    "amount_musd", "log_amount", "rw", "irb", "basel", "gdp_growth", "policy_rate", "assets_usd_bn", "log_assets",
+    "log_equity", "deposit_ratio", "loans_ratio", "nii_ratio", "roa", "npl_ratio", "capital_ratio", "leverage",
+    "log_leverage", "asset_share_gdp", "number_supervisors", "supervisors_share_credit", "log_supervisors",
+    "freq_onsite", "cb_supervisor",
 ]
 
 
@@ -284,7 +284,10 @@ def summary_table(spark: SparkSession, root: str) -> DataFrame:
     from panelspark.operators.describe import summarize
 
     panel = workspace(spark, root).stage("loan_panel")
-    return summarize(main_sample(panel), SUMMARY_VARIABLES)
+    sample = main_sample(panel).withColumns({
+        "assets_usd_bn": F.col("totalassetsmillcu") * F.col("exchangeratefromoriginalcurrencyusd") / 1000,
+        "log_leverage": safe_log("leverage"), "number_supervisors": F.round("number_supervisors")})
+    return summarize(sample, SUMMARY_VARIABLES)
 
 
 def within_tranche_dispersion(spark: SparkSession, root: str) -> DataFrame:

@@ -55,15 +55,16 @@ def stage(name: str) -> Callable[[StageBuilder], StageBuilder]:
 class Workspace:
     """Raw extracts under ``root`` and the stage tables derived from them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, state: str = ""):
         self.spark = spark
+        self.state = state
         self.root = root
         self._stages: dict[str, str] = {}
         self._raw: dict[str, DataFrame] = {}
         self.memo: dict[str, object] = {}
         self._held: list[DataFrame] = []
         digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:10]
-        self.stage_dir = os.path.join(stage_root(spark), digest)
+        self.stage_dir = os.path.join(stage_root(spark), f"{digest}-{state}")
 
     def hold(self, df: DataFrame) -> DataFrame:
         """Persists an intermediate result that several later steps of a stage read.
@@ -100,12 +101,23 @@ class Workspace:
         return self._stages[name]
 
 
+def _state(spark: SparkSession, root: str) -> str:
+    """Digest of the names, sizes and times of the tables in ``root``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    listed = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    tables = sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in listed)
+    return hashlib.sha1(repr(tables).encode()).hexdigest()[:10]
+
+
 def workspace(spark: SparkSession, root: str) -> Workspace:
-    """The session's workspace for ``root`` (one per session and folder)."""
-    key = (id(spark), os.path.abspath(root))
+    """The session's workspace for ``root``: one as long as the tables in the folder stay as they are.
+
+    New or changed deliveries lead to a new workspace, so stages and reports are built anew.
+    """
+    key, state = (id(spark), os.path.abspath(root)), _state(spark, root)
     with _LOCK:
         ws = _WORKSPACES.get(key)
-        if ws is None or ws.spark is not spark:
-            ws = Workspace(spark, root)
+        if ws is None or ws.spark is not spark or ws.state != state:
+            ws = Workspace(spark, root, state)
             _WORKSPACES[key] = ws
     return ws

@@ -8,6 +8,7 @@ and single-machine runs work out of the box.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -84,3 +85,14 @@ def stage_root(spark: SparkSession) -> str:
     if explicit:
         return explicit.rstrip("/")
     return os.path.join(checkpoint_root(spark).rstrip("/"), "panelspark-stages", _RUN_TOKEN)
+
+
+def stream_dir(spark: SparkSession, source: str, job: str) -> str:
+    """Folder for the target and the progress of a streaming job over ``source``.
+
+    It is the same in every process that shares ``spark.checkpoint.dir`` (or
+    ``spark.panelspark.stageDir``), so a restarted job resumes where it stopped.
+    """
+    shared = spark.conf.get(STAGE_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:10]
+    return f"{shared.rstrip('/')}/panelspark-streams/{digest}/{job}"

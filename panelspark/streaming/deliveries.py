@@ -26,6 +26,7 @@ from panelspark.functions.text import name_key
 from panelspark.operators.dedup import pick_one_per_key
 from panelspark.plans.banks import harmonized_statements, latest_statements
 from panelspark.plans.workspace import workspace
+from panelspark.session import stream_dir
 
 DELIVERY_KEY = ["source_file", "source_row"]
 
@@ -81,11 +82,14 @@ def run_stream(stream: DataFrame, merge: Callable[[DataFrame, int], None], check
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, like: DataFrame,
                 max_files: int | None = None) -> DataFrame:
-    """A Parquet file stream over files in ``folder`` matching ``pattern`` with the schema of ``like``."""
-    reader = spark.readStream.schema(like.schema).option("pathGlobFilter", pattern)
+    """A Parquet file stream over ``pattern`` in ``folder`` with the schema of ``like``.
+
+    What matches may be files or tables, that is folders of part files.
+    """
+    reader = spark.readStream.schema(like.schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{pattern}")
 
 
 # ----------------------------------------------------------------------------- statement upserts
@@ -103,7 +107,7 @@ def _best_statement(df: DataFrame) -> DataFrame:
 def upsert_statements(spark: SparkSession, source_folder: str, pattern: str, irb_flags: DataFrame,
                       target: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Streams balance-sheet deliveries into a bank-year table where the latest vintage wins."""
-    like = spark.read.option("pathGlobFilter", pattern).parquet(source_folder)
+    like = spark.read.parquet(f"{source_folder}/{pattern}")
     table = VersionedTable(spark, target)
     flags = irb_flags.cache()
 
@@ -124,7 +128,7 @@ def upsert_statements(spark: SparkSession, source_folder: str, pattern: str, irb
 def stream_bank_statement_upserts(spark: SparkSession, root: str) -> DataFrame:
     """Streaming upsert of balance-sheet deliveries; a higher vintage replaces a bank-year."""
     ws = workspace(spark, root)
-    base = os.path.join(ws.stage_dir, "streams", "statement_upserts")
+    base = stream_dir(spark, root, "statement_upserts")
     return upsert_statements(spark, root, "bank_statements.parquet", ws.raw("irb_flags"),
                              os.path.join(base, "table"), os.path.join(base, "checkpoint"))
 
@@ -139,7 +143,7 @@ def tally_participations(spark: SparkSession, source_folder: str, pattern: str,
     watermark, so no row is dropped for lateness.  The target holds one row
     per (tranche, lender name) with its delivery count and latest delivery.
     """
-    like = spark.read.option("pathGlobFilter", pattern).parquet(source_folder)
+    like = spark.read.parquet(f"{source_folder}/{pattern}")
     table = VersionedTable(spark, target)
     stream = (file_stream(spark, source_folder, pattern, like, max_files)
               .select("tranche_id", "source_file", "source_row", "extracted_at",
@@ -165,8 +169,7 @@ def tally_participations(spark: SparkSession, source_folder: str, pattern: str,
 
 def stream_participation_counts(spark: SparkSession, root: str) -> DataFrame:
     """Streaming tally of participations per tranche, re-delivered rows counted once."""
-    ws = workspace(spark, root)
-    base = os.path.join(ws.stage_dir, "streams", "participation_counts")
+    base = stream_dir(spark, root, "participation_counts")
     return tally_participations(spark, root, "lender_slices.parquet", os.path.join(base, "table"),
                                 os.path.join(base, "checkpoint"))
 
@@ -185,7 +188,7 @@ def merge_deliveries(spark: SparkSession, source_folder: str, pattern: str, targ
     anti join on the key), so the table is the union of parts and a replayed
     batch rewrites the same part.
     """
-    like = spark.read.option("pathGlobFilter", pattern).parquet(source_folder)
+    like = spark.read.parquet(f"{source_folder}/{pattern}")
     parts = VersionedTable(spark, target)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -203,8 +206,7 @@ def merge_deliveries(spark: SparkSession, source_folder: str, pattern: str, targ
 
 def merge_tranche_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Idempotent merge of tranche deliveries into one table keyed by delivery file and row."""
-    ws = workspace(spark, root)
-    base = os.path.join(ws.stage_dir, "streams", "tranche_deliveries")
+    base = stream_dir(spark, root, "tranche_deliveries")
     return merge_deliveries(spark, root, "tranche_slices.parquet", os.path.join(base, "table"),
                             os.path.join(base, "checkpoint"))
 

@@ -93,6 +93,37 @@ def test_collinear_term_is_null_and_unidentified_model_is_null(spark):
     assert u.estimate == [None, None] and u.n_obs == len(df)
 
 
+def test_terms_that_two_effects_absorb_are_null(spark):
+    df = _data(seed=4)
+    df["flag"] = (df.b % 2).astype(float) * 1000.3  # constant within b
+    sdf = spark.createDataFrame(df)
+    r = fit(sdf, ModelSpec(y="y", exog=["x", "flag"], fe=["g", "b"], cluster="g"))
+    assert r.estimate[0] is not None and r.estimate[1] is None
+    u = fit(sdf, ModelSpec(y="y", endog=["x"], instruments=["flag"], exog=["w"], fe=["g", "b"], cluster="g"))
+    assert u.estimate == [None, None] and u.rss is None and u.adj_r2 is None
+    dummies = np.column_stack([pd.get_dummies(df[c]).values.astype(float) for c in ("g", "b")])
+    assert u.rank == np.linalg.matrix_rank(dummies) + 2
+    assert [(s.endogenous, s.instruments, s.coefficient, s.f_stat) for s in u.first_stages] == [("x", ["flag"], [None], None)]
+
+
+@pytest.mark.parametrize("direct", [2048, 10])
+def test_many_levels_match_dense_and_leave_nothing_cached(spark, monkeypatch, direct):
+    import panelspark.operators.absorb as a
+
+    monkeypatch.setattr(a, "DIRECT_LIMIT", direct)
+    rng = np.random.default_rng(5)
+    n, levels = (3000, 600) if direct > 10 else (600, 20)
+    df = pd.DataFrame({"g": rng.integers(0, 2 * levels, n), "b": rng.integers(0, levels, n)})
+    df["x"], df["w"] = rng.normal(size=n), rng.normal(size=n)
+    df["y"] = 2 * df.x - df.w + 0.01 * df.g + np.sin(df.b) + rng.normal(size=n)
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    r = fit(spark.createDataFrame(df), ModelSpec(y="y", exog=["x", "w"], fe=["g", "b"], cluster="g"))
+    dense = np.column_stack([df.x, df.w, *[pd.get_dummies(df[c]).values.astype(float) for c in ("g", "b")]])
+    assert r.estimate == pytest.approx(list(np.linalg.lstsq(dense, df.y.values, rcond=None)[0][:2]), rel=1e-7)
+    assert r.rank == np.linalg.matrix_rank(dense)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= before
+
+
 def test_student_t_tail():
     # two-sided p of t = 2.0 with 10 degrees of freedom
     assert betainc(5.0, 0.5, 10.0 / (10.0 + 4.0)) == pytest.approx(0.07338803477074723, rel=1e-10)

@@ -78,3 +78,16 @@ def test_tranche_merge_is_idempotent(spark, small_dir):
     _deliver(spark, raw, src, "u", 2, seed=6)
     out = merge_deliveries(spark, src, "*.parquet", target, ckpt, max_files=1)
     _same(out, raw.select(*TRANCHE_COLUMNS).distinct())
+
+
+def test_tables_of_several_part_files_are_read_and_resumed(spark, small_dir):
+    raw = spark.read.parquet(os.path.join(small_dir, "tranche_slices.parquet"))
+    base = tempfile.mkdtemp(prefix="parts-")
+    source = os.path.join(base, "in")
+    table = os.path.join(source, "tranche_slices.parquet")
+    half = raw.where(F.col("source_row") % 2 == 0)
+    half.repartition(3).write.parquet(table)
+    target, progress = os.path.join(base, "table"), os.path.join(base, "progress")
+    _same(merge_deliveries(spark, source, "tranche_slices.parquet", target, progress), half.select(*TRANCHE_COLUMNS).distinct())
+    raw.repartition(2).write.mode("append").parquet(table)
+    _same(merge_deliveries(spark, source, "tranche_slices.parquet", target, progress), raw.select(*TRANCHE_COLUMNS).distinct())
