@@ -70,6 +70,22 @@ def quarantine_bad_participations(spark: SparkSession, root: str) -> DataFrame:
     return workspace(spark, root).stage("quarantine")
 
 
+@stage("accepted_participations")
+def _accepted(ws: Workspace) -> DataFrame:
+    rows = passed_participations(ws.raw("lender_slices"), ws.raw("tranche_slices"))
+    return rows.select("source_file", "source_row", "tranche_id", "lender_parent_name",
+                       F.nullif(F.trim("lender_share"), F.lit("N/A")).try_cast("double").alias("share"),
+                       strip_amount_text("lender_commit").try_cast("double").alias("commit"),
+                       "primary_role", "extracted_at")
+
+
+def accept_participations(spark: SparkSession, root: str) -> DataFrame:
+    """Typed participations that pass every check, written beside the quarantine that holds the rest."""
+    ws = workspace(spark, root)
+    ws.stage("quarantine")
+    return ws.stage("accepted_participations")
+
+
 def _table_checks(df: DataFrame, name: str, checks: dict[str, Column], key: list[str]) -> DataFrame:
     """One row per check: table name, check, total rows and failing rows (one pass)."""
     aggs = [F.count(F.lit(1)).alias("n_rows"), F.count_distinct(*[F.col(k) for k in key]).alias("__distinct")]
