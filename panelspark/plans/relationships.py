@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.text import date_fiscal_parts, name_key, normalize_country
+from panelspark.functions.text import NAME_KEY_SQL_PATTERN, date_fiscal_parts, name_key, normalize_country
 from panelspark.operators.dedup import drop_exact_repeats, pick_one_per_key
 from panelspark.operators.joins import broadcast_if_small
-from panelspark.plans.banks import CONSOLIDATION_CODES, DELIVERY_KEY, MEASURES, PLACEHOLDER_YEAR, harmonized_statements
+from panelspark.plans.banks import (CONSOLIDATION_CODES, DELIVERY_KEY, HARMONIZED_IDS_SQL, MEASURES, PLACEHOLDER_YEAR,
+                                    harmonized_statements)
+from panelspark.plans.loans import ALLOCATED_LOANS_SQL, PARTICIPATIONS_SQL, TRANCHES_SQL
 from panelspark.plans.workspace import workspace
 
 
@@ -119,7 +121,7 @@ def group_year_financials(spark: SparkSession, root: str) -> DataFrame:
     return group_financials(ws.raw("bank_statements"), ws.raw("bank_groups"))
 
 
-def shortened(text: str, most: int) -> F.Column:
+def shortened(text: str, most: int) -> Column:
     """All strings that ``most`` or fewer deletions make of the column ``text``."""
     def drop_one(c):
         return F.transform(F.sequence(F.lit(1), F.greatest(F.length(c), F.lit(1))),
@@ -156,13 +158,79 @@ def suggest_lender_links(spark: SparkSession, root: str) -> DataFrame:
             .select("name_key", "candidate_key", "distance", F.coalesce("linked", F.lit(False)).alias("linked"), "n_rows"))
 
 
-RELATIONSHIPS_SQL = """
-WITH dated AS (SELECT tranche_id, borrower_id, min(tranche_active_date) AS active_date FROM tranches
+
+def _name_sql(column: str) -> str:
+    return f"lower(regexp_replace({column}, '{NAME_KEY_SQL_PATTERN}', '', 'g'))"
+
+
+_YEAR = "(year(closingdate) - CASE WHEN month(closingdate) < 6 THEN 1 ELSE 0 END)"
+
+RELATIONSHIPS_SQL = f"""
+WITH tranches AS ({TRANCHES_SQL}), participations AS ({PARTICIPATIONS_SQL}),
+     dated AS (SELECT tranche_id, borrower_id, min(tranche_active_date) AS active_date FROM tranches
                WHERE borrower_id IS NOT NULL AND tranche_active_date IS NOT NULL GROUP BY ALL),
-     loans AS (SELECT DISTINCT d.*, p.name_key FROM dated d JOIN participations p USING (tranche_id))
-SELECT l.tranche_id, l.borrower_id, l.name_key, l.active_date,
-       (SELECT count(*) FROM dated d WHERE d.borrower_id = l.borrower_id AND d.active_date < l.active_date) AS borrower_tranches,
-       (SELECT count(*) FROM loans o WHERE o.borrower_id = l.borrower_id AND o.name_key = l.name_key
-                                       AND o.active_date < l.active_date) AS prior_loans
-FROM loans l
+     loans AS (SELECT DISTINCT d.*, p.name_key FROM dated d JOIN participations p USING (tranche_id) WHERE name_key IS NOT NULL),
+     borrowers AS (SELECT l.tranche_id, l.borrower_id, count(DISTINCT d.tranche_id) AS n
+                   FROM dated l JOIN dated d ON d.borrower_id = l.borrower_id AND d.active_date < l.active_date GROUP BY ALL),
+     pairs AS (SELECT l.tranche_id, l.borrower_id, l.name_key, count(*) AS n, max(o.active_date) AS last_date
+               FROM loans l JOIN loans o ON o.borrower_id = l.borrower_id AND o.name_key = l.name_key
+                                        AND o.active_date < l.active_date GROUP BY ALL)
+SELECT l.*, coalesce(b.n, 0) AS borrower_tranches, coalesce(p.n, 0) AS prior_loans, coalesce(p.n, 0) / b.n AS intensity,
+       date_diff('day', p.last_date, l.active_date) AS days_since_last
+FROM loans l LEFT JOIN borrowers b USING (tranche_id, borrower_id) LEFT JOIN pairs p USING (tranche_id, borrower_id, name_key)
+"""
+
+RESTATEMENTS_SQL = f"""
+WITH ids AS ({HARMONIZED_IDS_SQL}), latest AS (
+  SELECT DISTINCT ON (i.bank_id, year, vintage) i.bank_id, {_YEAR} AS year, s.* EXCLUDE (bvdid)
+  FROM bank_statements s JOIN ids i USING (source_file, source_row)
+  WHERE closingdate IS NOT NULL AND {_YEAR} <> {PLACEHOLDER_YEAR} AND conscode IN ('C1', 'C2', 'U1')
+    AND i.bank_id IN (SELECT bvdid_new FROM irb_flags)
+  ORDER BY i.bank_id, year, vintage, source_row, source_file),
+long AS (UNPIVOT latest ON {", ".join(MEASURES)} INTO NAME measure VALUE v)
+SELECT bank_id, year, measure, count(*) AS n_vintages, min(vintage) AS first_vintage, max(vintage) AS last_vintage,
+       arg_min(v, vintage) AS first_value, arg_max(v, vintage) AS last_value,
+       CASE WHEN arg_min(v, vintage) <> 0 THEN arg_max(v, vintage) / arg_min(v, vintage) - 1 END AS revision
+FROM long GROUP BY ALL HAVING count(*) > 1
+"""
+
+GROUP_FINANCIALS_SQL = f"""
+WITH kept AS (
+  SELECT DISTINCT ON (s.bvdid, year) g.group_id, {_YEAR} AS year, s.*
+  FROM bank_statements s JOIN bank_groups g USING (bvdid)
+  WHERE {_YEAR} <> {PLACEHOLDER_YEAR} AND conscode IN ('C1', 'C2', 'U1') AND (valid_to IS NULL OR closingdate <= valid_to)
+  ORDER BY s.bvdid, year, vintage DESC, source_row, source_file),
+sums AS (SELECT group_id, year, count(*) AS n_statements,
+                sum(totalassetsmillcu * exchangeratefromoriginalcurrencyusd) AS assets_usd,
+                sum(equitymillcu * exchangeratefromoriginalcurrencyusd) AS equity_usd,
+                sum(plforperiodnetincomemillcu * exchangeratefromoriginalcurrencyusd) AS income_usd FROM kept GROUP BY ALL)
+SELECT a.*, CASE WHEN b.assets_usd <> 0 THEN a.assets_usd / b.assets_usd - 1 END AS assets_growth
+FROM sums a LEFT JOIN sums b ON b.group_id = a.group_id AND b.year = a.year - 1
+"""
+
+BILATERAL_SQL = f"""
+WITH loans AS ({ALLOCATED_LOANS_SQL}),
+     homes AS (SELECT {_name_sql("lender_parent_name")} AS name_key, min(i.country) AS lender_country
+               FROM lender_links l JOIN irb_flags i ON i.bvdid_new = l.bvdid GROUP BY 1),
+     kept AS (SELECT h.lender_country, c.iso3 AS borrower_country, l.year, l.name_key, l.amount_musd
+              FROM loans l JOIN homes h USING (name_key)
+              JOIN country_codes c ON upper(trim(c.country_name)) = upper(trim(l.borrower_country)) AND c.iso3 <> 'EMU'
+              WHERE l.year IS NOT NULL),
+     grid AS (SELECT * FROM (SELECT DISTINCT lender_country FROM kept),
+                            (SELECT iso3 AS borrower_country FROM country_codes WHERE iso3 <> 'EMU'),
+                            (SELECT unnest(range(min(year), max(year) + 1)) AS year FROM kept)),
+     lent AS (SELECT lender_country, borrower_country, year, count(*) AS n_loans, count(DISTINCT name_key) AS n_lenders,
+                     coalesce(sum(amount_musd), 0) AS total_musd FROM kept GROUP BY ALL)
+SELECT g.*, coalesce(n_loans, 0) AS n_loans, coalesce(n_lenders, 0) AS n_lenders, coalesce(total_musd, 0) AS total_musd,
+       coalesce(total_musd, 0) / nullif(sum(total_musd) OVER (PARTITION BY g.lender_country, g.year), 0) AS share_of_lender
+FROM grid g LEFT JOIN lent l USING (lender_country, borrower_country, year)
+"""
+
+SIMILAR_NAMES_SQL = f"""
+WITH names AS (SELECT {_name_sql("lender_parent_name")} AS name_key, count(DISTINCT (source_file, source_row)) AS n_rows
+               FROM lender_slices GROUP BY 1),
+     links AS (SELECT DISTINCT {_name_sql("lender_parent_name")} AS candidate_key FROM lender_links)
+SELECT name_key, candidate_key, levenshtein(name_key, candidate_key) AS distance,
+       name_key IN (SELECT candidate_key FROM links) AS linked, n_rows
+FROM names JOIN links ON levenshtein(name_key, candidate_key) BETWEEN 1 AND 2
 """

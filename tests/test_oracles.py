@@ -95,3 +95,32 @@ EVENT_TABLES = [
 def test_event_tables_match_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), sql, folder)
+
+
+from panelspark.plans import relationships
+
+RELATIONSHIPS = [
+    (relationships.lending_relationships, relationships.RELATIONSHIPS_SQL),
+    (relationships.bilateral_lending_matrix, relationships.BILATERAL_SQL),
+    (relationships.statement_restatements, relationships.RESTATEMENTS_SQL),
+    (relationships.group_year_financials, relationships.GROUP_FINANCIALS_SQL),
+    (relationships.suggest_lender_links, relationships.SIMILAR_NAMES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", RELATIONSHIPS, ids=[c[0].__name__ for c in RELATIONSHIPS])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_relationships_match_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    assert_same(job(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_every_participation_is_accepted_or_quarantined(spark, request, which):
+    folder = request.getfixturevalue(which)
+    key = ["source_file", "source_row"]
+    accepted = quality.accept_participations(spark, folder).select(*key)
+    rejected = quality.quarantine_bad_participations(spark, folder).select(*key).distinct()
+    rows = spark.read.parquet(f"{folder}/lender_slices.parquet").select(*key).distinct()
+    assert accepted.intersect(rejected).count() == 0
+    assert sorted(accepted.union(rejected).collect()) == sorted(rows.collect())
