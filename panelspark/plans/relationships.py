@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.text import NAME_KEY_SQL_PATTERN, date_fiscal_parts, name_key, normalize_country
+from panelspark.functions.text import date_fiscal_parts, name_key, normalize_country
 from panelspark.operators.dedup import drop_exact_repeats, pick_one_per_key
 from panelspark.operators.joins import broadcast_if_small
 from panelspark.plans.banks import (CONSOLIDATION_CODES, DELIVERY_KEY, HARMONIZED_IDS_SQL, MEASURES, PLACEHOLDER_YEAR,
                                     harmonized_statements)
+from panelspark.plans.dimensions import NAME_KEY_SQL_PATTERN
 from panelspark.plans.loans import ALLOCATED_LOANS_SQL, PARTICIPATIONS_SQL, TRANCHES_SQL
 from panelspark.plans.workspace import workspace
 
