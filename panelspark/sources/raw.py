@@ -8,12 +8,13 @@ shared stage root.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators.reshape import union_by_name
+from panelspark.operators.reshape import normalize_headers, union_by_name
 
 
 def table_path(root: str, name: str) -> str:
@@ -51,30 +52,67 @@ def read_sheet(spark: SparkSession, path: str, key: str, key_pattern: str | None
     return df
 
 
-def scan_files(spark: SparkSession, root: str, glob: str, fmt: str = "parquet") -> DataFrame:
-    """Stacks every file under ``root`` matching ``glob`` despite differing columns.
+def _file_system(spark: SparkSession, path: str):
+    """The store that holds ``path`` as Spark sees it, and the path in its terms."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def list_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders in ``root``, in order."""
+    store, place = _file_system(spark, root)
+    return sorted(f.getPath().getName() for f in store.listStatus(place) if f.isDirectory())
 
-    Parquet merges schemas by name; absent columns become null.  The source
-    file name is kept in ``source_file``.
-    """
-    reader = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
-    if fmt == "parquet":
-        df = reader.option("mergeSchema", True).parquet(root)
-    else:
-        df = reader.option("header", True).csv(root)
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
 
+def files_by_header(spark: SparkSession, root: str, suffix: str = ".csv") -> dict[str, list[str]]:
+    """Text files anywhere under ``root``, grouped by their first line.  Only that line is read here."""
+    store, place = _file_system(spark, root)
+    java, found = spark.sparkContext._jvm.java.io, {}
+    files = store.listFiles(place, True)
+    while files.hasNext():
+        path = files.next().getPath()
+        if path.getName().endswith(suffix):
+            lines = java.BufferedReader(java.InputStreamReader(store.open(path), "UTF-8"))
+            header = lines.readLine()
+            lines.close()
+            if header:
+                found.setdefault(header, []).append(path.toString())
+    return found
 
-def scan_families(spark: SparkSession, root: str, patterns: dict[str, str], fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Routes sub-folders of ``root`` to named families by regex on the folder name."""
-    import re
 
+def scan_files(spark: SparkSession, root: str, glob: str = "*.csv", fmt: str = "csv",
+               columns: list[str] | None = None) -> DataFrame:
+    """Stacks all files under ``root`` by column name, however their columns differ.
+
+    Text files are read in one scan for each distinct header, as text and with
+    cleaned names; empty text is null.  With ``columns``, the result has these, and
+    ``n_absent`` tells how many of them a row's file lacks.  Parquet merges schemas.
+    """
+    if fmt == "parquet":
+        reader = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
+        return reader.option("mergeSchema", True).parquet(root)
+    frames = []
+    for paths in files_by_header(spark, root, glob.lstrip("*")).values():
+        part = normalize_headers(spark.read.options(
+            header=True, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(paths))
+        if columns is not None:
+            missing = [c for c in columns if c not in part.columns]
+            part = part.select(*[F.col(c) if c in part.columns else F.lit(None).cast("string").alias(c) for c in columns],
+                               F.lit(len(missing)).alias("n_absent"))
+        frames.append(part)
+    return union_by_name(frames)
+
+
+def scan_families(spark: SparkSession, root: str, patterns: dict[str, str],
+                  columns: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
+    """Routes the folders in ``root`` to named families by regex on the folder name and stacks each family."""
     out: dict[str, list[DataFrame]] = {}
-    for sub in sorted(os.listdir(root)):
-        for family, rx in patterns.items():
-            if re.search(rx, sub):
-                out.setdefault(family, []).append(scan_files(spark, os.path.join(root, sub), "*", fmt))
-    return {k: union_by_name(v) for k, v in out.items()}
+    for folder in list_folders(spark, root):
+        for family, pattern in patterns.items():
+            if re.search(pattern, folder):
+                out.setdefault(family, []).append(
+                    scan_files(spark, f"{root}/{folder}", columns=(columns or {}).get(family)))
+    return {family: union_by_name(frames) for family, frames in out.items()}
 
 
 def tag_vintage(df: DataFrame, files: Iterable[str], name: str = "vintage") -> DataFrame:
@@ -105,8 +143,6 @@ def type_by_header(df: DataFrame, rules: list[tuple[str, str]], default: str | N
     Unreadable text becomes null (``try_cast``).  Columns matching no rule keep
     their type, or take ``default`` when given.
     """
-    import re
-
     cols = []
     for c in df.columns:
         target = next((t for pattern, t in rules if re.search(pattern, c)), default)
