@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.common import checkpointed, read_table
+from panelspark.llm.common import read_table, written
 from panelspark.llm.suffixes import eight_bytes, least_owners
 
 GRAM, MOST_STARTS = 16, 64
@@ -156,21 +156,23 @@ def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 1 << 2
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
                                                      ["digest", "doc", "start", "key", "piece"])
 
-    pieces = checkpointed(chosen.select("digest", "doc", "body", "hits").mapInArrow(
+    pieces = written(chosen.select("digest", "doc", "body", "hits").mapInArrow(
         cut, "digest long, doc long, start long, key long, piece binary"))
     same = pieces.groupBy("key", "piece").agg(F.min("doc").alias("least"))
     shards = ceil((pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0) / shard_bytes) or 1
 
     def solve(table: pa.Table) -> pa.Table:
         piece, start, count, least = least_owners(table["piece"].to_pylist(), np.asarray(table["least"]), length)
-        rows = table.select(["key", "piece"]).take(pa.array(piece))
+        rows = table.select(["key", "print"]).take(pa.array(piece))
         return pa.table([*rows.columns, pa.array(start, pa.int64()), pa.array(count, pa.int64()),
                          pa.array(least, pa.int64())], ["key", "piece", "from", "count", "least"])
 
-    solved = same.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).groupBy("shard").applyInArrow(
-        solve, "key long, piece binary, from long, count long, least long")
+    piece_print = F.xxhash64("piece", F.length("piece")).alias("print")  # stands for the piece among those of its key
+    solved = same.select("key", "piece", "least", piece_print, F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")).groupBy(
+        "shard").applyInArrow(solve, "key long, print long, from long, count long, least long")
     begin = F.col("start") + F.col("from")
-    spans = pieces.join(solved, ["key", "piece"]).filter(F.col("least") < F.col("doc")).groupBy("digest").agg(
+    places = pieces.select("digest", "doc", "start", "key", piece_print)
+    spans = places.join(solved, ["key", "print"]).filter(F.col("least") < F.col("doc")).groupBy("digest").agg(
         F.collect_list(F.struct(begin.alias("start"), (begin + F.col("count") + length - 1).alias("end"))).alias("spans"))
     return firsts.join(spans, "digest", "left")
 
