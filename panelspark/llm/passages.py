@@ -165,7 +165,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 1 << 2
         piece, start, count, least = least_owners(table["piece"].to_pylist(), np.asarray(table["least"]), length)
         rows = table.select(["key", "print"]).take(pa.array(piece))
         return pa.table([*rows.columns, pa.array(start, pa.int64()), pa.array(count, pa.int64()),
-                         pa.array(least, pa.int64())], ["key", "piece", "from", "count", "least"])
+                         pa.array(least, pa.int64())], ["key", "print", "from", "count", "least"])
 
     piece_print = F.xxhash64("piece", F.length("piece")).alias("print")  # stands for the piece among those of its key
     solved = same.select("key", "piece", "least", piece_print, F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")).groupBy(
