@@ -126,7 +126,7 @@ def shared_keys(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     return sent.groupBy("at").applyInArrow(meet, "digest long, bucket long, keys binary")
 
 
-def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 1 << 25, shard_bytes: int = 1 << 23) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 1 << 25, shard_bytes: int = 1 << 22) -> DataFrame:
     """(digest, first, spans) for every distinct text of ``docs`` (doc, digest, body).
 
     ``first`` is the smallest document with that text, and ``spans`` the parts
@@ -190,7 +190,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     packed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(key), F.lit((1 << 63) - 1)).cast("long").alias("doc"),
                          F.xxhash64(body, F.length(body)).alias("digest"), body.alias("body"))
     spans = repeated_spans(packed.select("doc", "digest", "body"), length)
-    joined = packed.join(spans, "digest")
+    joined = packed.select("row", "doc", "digest").join(spans, "digest")  # the text moves once, inside its row
+    body = F.encode(F.coalesce(F.col("row").getField(text), F.lit("")), "UTF-8")
 
     def strike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -213,7 +214,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                     [batch.column("row"), pa.array(columns[0], pa.binary()), pa.array(columns[1], pa.int64()),
                      pa.array(columns[2], pa.int64())], ["row", "kept", "n_removed", "n_spans"])
 
-    out = joined.select("row", "doc", "first", "body", "spans")
+    out = joined.select("row", "doc", "first", body.alias("body"), "spans")
     schema = out.select("row").schema.add("kept", "binary").add("n_removed", "long").add("n_spans", "long")
     return out.mapInArrow(strike, schema)
 
