@@ -213,7 +213,7 @@ class Model:
         out = np.zeros(len(texts))
         if self.network is None:
             return out
-        if len(self.known) > 400_000:
+        if len(self.known) > 1_000_000:
             self.known, self.table = {}, np.zeros((1, INPUTS), np.float32)
         read = [words_of(text) for text in texts]
         new = set().union(*read).difference(self.known)
