@@ -84,8 +84,16 @@ class Vocabulary:
 
 
 def read_vocabulary(counts: DataFrame, most: int = 200_000) -> Vocabulary:
-    """The ``most`` frequent words reach the driver, and one total for each class."""
-    top = counts.orderBy(F.desc("n"), "word").limit(most).collect()
+    """About ``most`` of the frequent words reach the driver, and one total for each class.
+
+    A count that only so many words exceed is looked up first, so no task sends
+    words that aren't among the most frequent of all.
+    """
+    distinct = counts.count()
+    least = 0
+    if distinct > most:
+        least = counts.agg(F.percentile_approx("n", 1 - most / distinct, 100_000)).first()[0]
+    top = sorted(counts.filter(F.col("n") > least).collect(), key=lambda r: (-r["n"], bytes(r["word"])))
     words = {bytes(r["word"]): i for i, r in enumerate(top)}
     number = np.array([r["n"] for r in top], float)
     rare = F.crc32(F.substring("word", -ENDING_BYTES, ENDING_BYTES)) % ENDINGS

@@ -142,7 +142,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 1.0,
         return alone.withColumn("kept", F.lit(True))
     width = widest(distinct, "embedding")
     codes = max(8, round((facts[0] / facts[1] / cell_rows) ** 0.5))
-    drawn = distinct.select("label", "embedding").orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()
+    one_in = max(1, facts[0] // sample_rows)
+    drawn = (distinct.filter(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0).select("label", "embedding")
+             .limit(sample_rows).toArrow())
     units = unit(matrix(drawn["embedding"], width))
     grid = Grid(units, min(codes, len(units)))
     names, labels = np.unique(np.array([str(v) for v in drawn["label"].to_pylist()]), return_inverse=True)

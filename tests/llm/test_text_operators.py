@@ -183,3 +183,10 @@ def test_shards_are_even_and_move_little(spark, odd_docs):
     assert moved < 5000 * 0.4
     assert sharding.shard_rows(odd_docs, 3, "doc_id").count() == odd_docs.count()
     assert sharding.shard_rows(docs.limit(0), 3, "id").count() == 0
+
+
+def test_vocabulary_holds_the_most_frequent_words_only(spark):
+    counts = spark.createDataFrame([(f"w{i}".encode(), 1 + 2000 // (i + 1)) for i in range(2000)], "word binary, n long")
+    vocabulary = hmm.read_vocabulary(counts, most=50)
+    assert 40 <= len(vocabulary.words) <= 51 and list(vocabulary.words)[:2] == [b"w0", b"w1"]
+    assert vocabulary.tokens == vocabulary.class_tokens.sum() and vocabulary.distinct == vocabulary.class_words.sum() == 2000
