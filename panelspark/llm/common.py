@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import json
 import uuid
 
@@ -44,6 +45,16 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of steps that nothing refers to any more.
+
+    It does so by itself when the driver collects garbage, which can come too late
+    for a job that moves all texts several times.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def with_results(row: str, df: DataFrame, results: dict[str, Column]) -> DataFrame:
     """The fields of the struct column ``row`` followed by ``results``.
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.common import read_table, written
+from panelspark.llm.common import read_table, release_shuffles, written
 from panelspark.llm.suffixes import eight_bytes, least_owners
 
 GRAM, MOST_STARTS = 16, 64
@@ -158,6 +158,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 1 << 2
 
     pieces = written(chosen.select("digest", "doc", "body", "hits").mapInArrow(
         cut, "digest long, doc long, start long, key long, piece binary"))
+    del hits, chosen
+    release_shuffles(docs.sparkSession)
     same = pieces.groupBy("key", "piece").agg(F.min("doc").alias("least"))
     shards = ceil((pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0) / shard_bytes) or 1
 
@@ -174,7 +176,10 @@ def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 1 << 2
     places = pieces.select("digest", "doc", "start", "key", piece_print)
     spans = places.join(solved, ["key", "print"]).filter(F.col("least") < F.col("doc")).groupBy("digest").agg(
         F.collect_list(F.struct(begin.alias("start"), (begin + F.col("count") + length - 1).alias("end"))).alias("spans"))
-    return firsts.join(spans, "digest", "left")
+    found = written(spans)
+    del same, solved, places, spans
+    release_shuffles(docs.sparkSession)
+    return firsts.join(found, "digest", "left")
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
