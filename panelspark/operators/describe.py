@@ -1,8 +1,8 @@
 """Distributions and descriptive statistics.
 
 Exact quantiles are found without gathering a column in one task: an
-approximate quantile sketches propose values near the wanted rank, and exact
-counts decide; only these few values reach the driver.
+approximate quantile sketch brackets the wanted rank, counts narrow the
+bracket, and only the few values inside the final bracket reach the driver.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Accuracy of the sketches: a proposed value is off by one rank in this many at most.
-SKETCH = 4000
+# Largest number of values collected from a final bracket around a quantile.
+BRACKET_LIMIT = 10_000
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> tuple[dict[float, float | None], int]:
@@ -127,66 +127,119 @@ def exact_quantiles_multi(df: DataFrame, cols: list[str], probs: list[float]) ->
 
 def exact_quantiles_counted(df: DataFrame, cols: list[str], probs: list[float]
                             ) -> tuple[dict[str, dict[float, float | None]], dict[str, int]]:
-    """Exact linearly interpolated quantiles of many columns.
-
-    A rank is searched in an open interval of values, at first the whole column.
-    Each round takes a few values around the rank from an approximate sketch of the
-    interval and counts, exactly, how many values are smaller than and equal to each.
-    The rank then lies on one of these values, however often it repeats, or in the
-    open interval between two of them.  Intervals shrink some hundredfold a round, and
-    no list of values is ever collected.  Null and NaN take no part.
+    """Exact linearly interpolated quantiles of many columns, usually in two passes.
+
+    Pass one counts each column and builds one approximate sketch per column at
+    p -/+ eps for every wanted p.  The sketch's rank error (at most n / accuracy,
+    below eps n) proves that [q(p - eps), q(p + eps)] holds the wanted ranks.
+    When that bracket is provably small, pass two returns the count below it and
+    the values inside it (a bounded list) for every column at once.  Larger
+    brackets are narrowed by further sketch and count passes on the bracket.
     """
     x = {c: F.col(c).cast("double") for c in cols}
     valid = {c: x[c].isNotNull() & ~F.isnan(x[c]) for c in cols}
-    counted = df.agg(*[F.count(F.when(valid[c], 1)).alias(f"n{i}") for i, c in enumerate(cols)]).first()
-    ns = {c: counted[f"n{i}"] for i, c in enumerate(cols)}
-    ranks = {(c, min(math.floor((ns[c] - 1) * p) + d, ns[c] - 1)) for c in cols if ns[c] for p in probs for d in (0, 1)}
-    # By rank: the open interval (low, high) it lies in, the number of values up to low, and those inside.
-    open_: dict[tuple[str, int], tuple] = {(c, r): (None, None, 0, ns[c]) for c, r in ranks}
+    eps, acc = 0.002, 4000
+    grid = sorted({min(1.0, max(0.0, round(p + d, 12))) for p in probs for d in (-eps, eps)})
+    first = df.agg(*[F.count(F.when(valid[c], 1)).alias(f"n{i}") for i, c in enumerate(cols)],
+                   *[F.percentile_approx(F.when(valid[c], x[c]), grid, acc).alias(f"q{i}") for i, c in enumerate(cols)]
+                   ).first()
+    ns = {c: first[f"n{i}"] for i, c in enumerate(cols)}
+    at = {c: dict(zip(grid, first[f"q{i}"] or [])) for i, c in enumerate(cols)}
+    # state per (column, rank): [below, lo, hi, size or None if not yet counted, eps]
+    state: dict[tuple[str, int], list] = {}
+    for c in cols:
+        n = ns[c]
+        if not n:
+            continue
+        for p in probs:
+            f = math.floor((n - 1) * p)
+            lo_p, hi_p = min(1.0, max(0.0, round(p - eps, 12))), min(1.0, max(0.0, round(p + eps, 12)))
+            lo = None if lo_p <= 0.0 else at[c][lo_p]
+            hi = None if hi_p >= 1.0 else at[c][hi_p]
+            for r in (f, min(f + 1, n - 1)):
+                state.setdefault((c, r), [0, lo, hi, None, eps])
     found: dict[tuple[str, int], float] = {}
 
-    def inside(c: str, low: float | None, high: float | None) -> Column:
-        kept = valid[c]
-        if low is not None:
-            kept = kept & (x[c] > low)
-        return kept if high is None else kept & (x[c] < high)
-
-    while open_:
-        wanted: dict[tuple, set[float]] = {}  # shares of an interval to look up, by column and interval
-        near = {}
-        for (c, r), (low, high, before, size) in open_.items():
-            share = (r - before + 0.5) / size
-            near[c, r] = [min(1.0, max(0.0, share + d)) for d in (-2.0 / SKETCH, 0.0, 2.0 / SKETCH)]
-            wanted.setdefault((c, low, high), set()).update(near[c, r])
-        places = {key: sorted(shares) for key, shares in wanted.items()}
-        row = df.agg(*[F.percentile_approx(F.when(inside(*key), x[key[0]]), shares, SKETCH).alias(f"q{i}")
-                       for i, (key, shares) in enumerate(places.items())]).first()
-        looked = {key: dict(zip(shares, row[i])) for i, (key, shares) in enumerate(places.items())}
-        values = sorted({(key[0], v) for key, found_ in looked.items() for v in found_.values()})
-        row = df.agg(*[F.count(F.when(valid[c] & test, 1)).alias(f"{name}{i}") for i, (c, v) in enumerate(values)
-                       for name, test in (("less", x[c] < v), ("same", x[c] == v))]).first()
-        counts = {value: (row[2 * i], row[2 * i + 1]) for i, value in enumerate(values)}
-        for (c, r), (low, high, before, size) in list(open_.items()):
-            end = before + size
-            for v in {looked[c, low, high][share] for share in near[c, r]}:
-                less, same = counts[c, v]
-                if less <= r < less + same:
-                    found[c, r] = v
-                elif r < less and (high is None or v < high):
-                    high, end = v, less
-                elif r >= less + same and (low is None or v > low):
-                    low, before = v, less + same
-            open_[c, r] = (low, high, before, end - before)
-        open_ = {key: state for key, state in open_.items() if key not in found}
-
+    def in_bracket(c: str, s: list) -> Column:
+        cond = valid[c]
+        if s[1] is not None:
+            cond = cond & (x[c] >= s[1])
+        if s[2] is not None:
+            cond = cond & (x[c] <= s[2])
+        return cond
+
+    def below(c: str, s: list) -> Column:
+        return valid[c] & (x[c] < s[1]) if s[1] is not None else F.lit(False)
+
+    def bound(c: str, s: list) -> float:
+        # size of a bracket proved by counts, else by the sketch's error guarantee
+        return s[3] if s[3] is not None else (2 * s[4] + 2.0 / acc) * ns[c] + 2
+
+    for _ in range(12):
+        pending = [k for k in state if k not in found]
+        if not pending:
+            break
+        small = [k for k in pending if bound(k[0], state[k]) <= BRACKET_LIMIT]
+        wide = [k for k in pending if k not in small]
+        if small:
+            aggs = []
+            for j, (c, r) in enumerate(small):
+                s_ = state[(c, r)]
+                aggs.append(F.count(F.when(below(c, s_), 1)).alias(f"b{j}"))
+                aggs.append(F.collect_list(F.when(in_bracket(c, s_), x[c])).alias(f"v{j}"))
+            row = df.agg(*aggs).first()
+            for j, (c, r) in enumerate(small):
+                s_ = state[(c, r)]
+                base = s_[0] + row[f"b{j}"] if s_[3] is None else s_[0]
+                vals = sorted(row[f"v{j}"])
+                if base <= r < base + len(vals):
+                    found[(c, r)] = vals[r - base]
+                else:
+                    state[(c, r)] = [0, None, None, ns[c], s_[4]]
+        if wide:
+            counts = []
+            for j, (c, r) in enumerate(wide):
+                s_ = state[(c, r)]
+                if s_[3] is None:
+                    counts += [F.count(F.when(below(c, s_), 1)).alias(f"b{j}"),
+                               F.count(F.when(in_bracket(c, s_), 1)).alias(f"m{j}")]
+            crow = df.agg(*counts).first() if counts else None
+            sketches = []
+            for j, (c, r) in enumerate(wide):
+                s_ = state[(c, r)]
+                if s_[3] is None:
+                    s_[0], s_[3] = s_[0] + crow[f"b{j}"], crow[f"m{j}"]
+                p = (r - s_[0] + 0.5) / max(s_[3], 1)
+                sketches.append(F.percentile_approx(F.when(in_bracket(c, s_), x[c]),
+                                                    [max(0.0, p - s_[4]), min(1.0, p + s_[4])], acc).alias(f"q{j}"))
+            qrow = df.agg(*sketches).first()
+            checks = []
+            for j, (c, r) in enumerate(wide):
+                lo, hi = qrow[f"q{j}"]
+                inb = in_bracket(c, state[(c, r)])
+                checks += [F.count(F.when(inb & (x[c] < lo), 1)).alias(f"b{j}"),
+                           F.count(F.when(inb & (x[c] >= lo) & (x[c] <= hi), 1)).alias(f"m{j}")]
+            vrow = df.agg(*checks).first()
+            for j, (c, r) in enumerate(wide):
+                s_ = state[(c, r)]
+                lo, hi = qrow[f"q{j}"]
+                nb, nm = vrow[f"b{j}"], vrow[f"m{j}"]
+                if s_[0] + nb <= r < s_[0] + nb + nm:
+                    state[(c, r)] = [s_[0] + nb, lo, hi, nm, s_[4]]
+                else:
+                    s_[4] = min(0.5, s_[4] * 4)
     out: dict[str, dict[float, float | None]] = {}
     for c in cols:
-        out[c] = {p: None for p in probs}
-        for p in probs if ns[c] else []:
-            h = (ns[c] - 1) * p
+        n = ns[c]
+        out[c] = {}
+        for p in probs:
+            if not n:
+                out[c][p] = None
+                continue
+            h = (n - 1) * p
             f = math.floor(h)
-            low, high = found[c, f], found[c, min(f + 1, ns[c] - 1)]
-            out[c][p] = low + (h - f) * (high - low)
+            lo, hi = found[(c, f)], found[(c, min(f + 1, n - 1))]
+            out[c][p] = lo + (h - f) * (hi - lo)
     return out, ns
 
 
