@@ -1,8 +1,8 @@
 """Distributions and descriptive statistics.
 
 Exact quantiles are found without gathering a column in one task: an
-approximate quantile sketch brackets the wanted rank, counts narrow the
-bracket, and only the few values inside the final bracket reach the driver.
+approximate quantile sketch proposes values near the wanted rank and exact
+counts decide, so that only a few values and counts reach the driver.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of values collected from a final bracket around a quantile.
-BRACKET_LIMIT = 10_000
+# Steps of the sketch that proposes values near a wanted rank; one look narrows the search about this many times.
+STEPS = 500
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> tuple[dict[float, float | None], int]:
@@ -125,122 +125,69 @@ def exact_quantiles_multi(df: DataFrame, cols: list[str], probs: list[float]) ->
     return exact_quantiles_counted(df, cols, probs)[0]
 
 
+def _cell(cuts: list[list[float]]) -> Column:
+    """Where ``v`` of column ``i`` lies among the column's ascending cuts: 2j + 1 on cut j, 2j between cuts j - 1 and j."""
+    most = max(map(len, cuts))
+    if not most:
+        return F.lit(0)
+    lists = ["array(" + ", ".join(f"double('{v!r}')" for v in c + [math.nan] * (most - len(c))) + ")" for c in cuts]
+    at = f"array({', '.join(lists)})[i]"
+    return F.expr(" + ".join(f"int(v > {at}[{k}]) + int(v >= {at}[{k}])" for k in range(most)))
+
+
 def exact_quantiles_counted(df: DataFrame, cols: list[str], probs: list[float]
                             ) -> tuple[dict[str, dict[float, float | None]], dict[str, int]]:
-    """Exact linearly interpolated quantiles of many columns, usually in two passes.
-
-    Pass one counts each column and builds one approximate sketch per column at
-    p -/+ eps for every wanted p.  The sketch's rank error (at most n / accuracy,
-    below eps n) proves that [q(p - eps), q(p + eps)] holds the wanted ranks.
-    When that bracket is provably small, pass two returns the count below it and
-    the values inside it (a bounded list) for every column at once.  Larger
-    brackets are narrowed by further sketch and count passes on the bracket.
+    """Exact linearly interpolated quantiles of many columns.
+
+    A rank is searched in an interval of values, at first the whole column.  Each round
+    takes a few values near the rank from a sketch of the interval as cuts and counts the
+    values on and between the cuts.  The rank then lies on a cut, however often that value
+    repeats, or in a smaller interval between two.  Null and NaN take no part.
     """
-    x = {c: F.col(c).cast("double") for c in cols}
-    valid = {c: x[c].isNotNull() & ~F.isnan(x[c]) for c in cols}
-    eps, acc = 0.002, 4000
-    grid = sorted({min(1.0, max(0.0, round(p + d, 12))) for p in probs for d in (-eps, eps)})
-    first = df.agg(*[F.count(F.when(valid[c], 1)).alias(f"n{i}") for i, c in enumerate(cols)],
-                   *[F.percentile_approx(F.when(valid[c], x[c]), grid, acc).alias(f"q{i}") for i, c in enumerate(cols)]
-                   ).first()
-    ns = {c: first[f"n{i}"] for i, c in enumerate(cols)}
-    at = {c: dict(zip(grid, first[f"q{i}"] or [])) for i, c in enumerate(cols)}
-    # state per (column, rank): [below, lo, hi, size or None if not yet counted, eps]
-    state: dict[tuple[str, int], list] = {}
-    for c in cols:
-        n = ns[c]
-        if not n:
-            continue
-        for p in probs:
-            f = math.floor((n - 1) * p)
-            lo_p, hi_p = min(1.0, max(0.0, round(p - eps, 12))), min(1.0, max(0.0, round(p + eps, 12)))
-            lo = None if lo_p <= 0.0 else at[c][lo_p]
-            hi = None if hi_p >= 1.0 else at[c][hi_p]
-            for r in (f, min(f + 1, n - 1)):
-                state.setdefault((c, r), [0, lo, hi, None, eps])
-    found: dict[tuple[str, int], float] = {}
-
-    def in_bracket(c: str, s: list) -> Column:
-        cond = valid[c]
-        if s[1] is not None:
-            cond = cond & (x[c] >= s[1])
-        if s[2] is not None:
-            cond = cond & (x[c] <= s[2])
-        return cond
-
-    def below(c: str, s: list) -> Column:
-        return valid[c] & (x[c] < s[1]) if s[1] is not None else F.lit(False)
-
-    def bound(c: str, s: list) -> float:
-        # size of a bracket proved by counts, else by the sketch's error guarantee
-        return s[3] if s[3] is not None else (2 * s[4] + 2.0 / acc) * ns[c] + 2
-
-    for _ in range(12):
-        pending = [k for k in state if k not in found]
-        if not pending:
-            break
-        small = [k for k in pending if bound(k[0], state[k]) <= BRACKET_LIMIT]
-        wide = [k for k in pending if k not in small]
-        if small:
-            aggs = []
-            for j, (c, r) in enumerate(small):
-                s_ = state[(c, r)]
-                aggs.append(F.count(F.when(below(c, s_), 1)).alias(f"b{j}"))
-                aggs.append(F.collect_list(F.when(in_bracket(c, s_), x[c])).alias(f"v{j}"))
-            row = df.agg(*aggs).first()
-            for j, (c, r) in enumerate(small):
-                s_ = state[(c, r)]
-                base = s_[0] + row[f"b{j}"] if s_[3] is None else s_[0]
-                vals = sorted(row[f"v{j}"])
-                if base <= r < base + len(vals):
-                    found[(c, r)] = vals[r - base]
-                else:
-                    state[(c, r)] = [0, None, None, ns[c], s_[4]]
-        if wide:
-            counts = []
-            for j, (c, r) in enumerate(wide):
-                s_ = state[(c, r)]
-                if s_[3] is None:
-                    counts += [F.count(F.when(below(c, s_), 1)).alias(f"b{j}"),
-                               F.count(F.when(in_bracket(c, s_), 1)).alias(f"m{j}")]
-            crow = df.agg(*counts).first() if counts else None
-            sketches = []
-            for j, (c, r) in enumerate(wide):
-                s_ = state[(c, r)]
-                if s_[3] is None:
-                    s_[0], s_[3] = s_[0] + crow[f"b{j}"], crow[f"m{j}"]
-                p = (r - s_[0] + 0.5) / max(s_[3], 1)
-                sketches.append(F.percentile_approx(F.when(in_bracket(c, s_), x[c]),
-                                                    [max(0.0, p - s_[4]), min(1.0, p + s_[4])], acc).alias(f"q{j}"))
-            qrow = df.agg(*sketches).first()
-            checks = []
-            for j, (c, r) in enumerate(wide):
-                lo, hi = qrow[f"q{j}"]
-                inb = in_bracket(c, state[(c, r)])
-                checks += [F.count(F.when(inb & (x[c] < lo), 1)).alias(f"b{j}"),
-                           F.count(F.when(inb & (x[c] >= lo) & (x[c] <= hi), 1)).alias(f"m{j}")]
-            vrow = df.agg(*checks).first()
-            for j, (c, r) in enumerate(wide):
-                s_ = state[(c, r)]
-                lo, hi = qrow[f"q{j}"]
-                nb, nm = vrow[f"b{j}"], vrow[f"m{j}"]
-                if s_[0] + nb <= r < s_[0] + nb + nm:
-                    state[(c, r)] = [s_[0] + nb, lo, hi, nm, s_[4]]
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("v"))
+                                          for i, c in enumerate(cols)]))).filter("v IS NOT NULL AND NOT isnan(v)")
+    grid = [k / STEPS for k in range(STEPS + 1)]
+
+    def sketches(cells: DataFrame) -> dict[tuple[int, int], tuple[int, list[float]]]:
+        rows = cells.groupBy("i", "cell").agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("v", grid, 4 * STEPS).alias("at"))
+        return {(r["i"], r["cell"]): (r["n"], r["at"]) for r in rows.collect()}
+
+    cuts: list[list[float]] = [[] for _ in cols]
+    sketch = sketches(values.withColumn("cell", _cell(cuts)))
+    sizes = [sketch.get((i, 0), (0, []))[0] for i in range(len(cols))]
+    # By column and rank: the cell it lies in, the number of values before the cell, and those inside.
+    places = {(i, min(math.floor((n - 1) * p) + d, n - 1)): (0, 0, n) for i, n in enumerate(sizes) if n for p in probs for d in (0, 1)}
+    found: dict[tuple[int, int], float] = {}
+    while places:
+        closer: list[set[float]] = [set() for _ in cols]
+        for (i, rank), (cell, before, size) in places.items():
+            step = (rank - before) * STEPS // size
+            closer[i].update(sketch[i, cell][1][max(0, step - 1):step + 3])
+            closer[i].update(cuts[i][max(0, cell // 2 - 1):cell // 2 + 1])  # the ends of the interval
+        cuts = [sorted(c) for c in closer]
+        counts = values.withColumn("cell", _cell(cuts)).groupBy("i", "cell").count().collect()
+        before = [0] * len(cols)
+        still = {}
+        for i, cell, size in sorted(map(tuple, counts)):
+            for rank in [r for j, r in places if j == i and before[i] <= r < before[i] + size]:
+                if cell % 2:
+                    found[i, rank] = cuts[i][cell // 2]
                 else:
-                    s_[4] = min(0.5, s_[4] * 4)
+                    still[i, rank] = (cell, before[i], size)
+            before[i] += size
+        places = still
+        if places:
+            open_cells = ", ".join(sorted({f"({i}, {place[0]})" for (i, _), place in places.items()}))
+            sketch = sketches(values.withColumn("cell", _cell(cuts)).filter(f"(i, cell) IN ({open_cells})"))
     out: dict[str, dict[float, float | None]] = {}
-    for c in cols:
-        n = ns[c]
-        out[c] = {}
-        for p in probs:
-            if not n:
-                out[c][p] = None
-                continue
+    for i, (c, n) in enumerate(zip(cols, sizes)):
+        out[c] = {p: None for p in probs}
+        for p in probs if n else []:
             h = (n - 1) * p
             f = math.floor(h)
-            lo, hi = found[(c, f)], found[(c, min(f + 1, n - 1))]
-            out[c][p] = lo + (h - f) * (hi - lo)
-    return out, ns
+            low, high = found[i, f], found[i, min(f + 1, n - 1)]
+            out[c][p] = low + (h - f) * (high - low)
+    return out, dict(zip(cols, sizes))
 
 
 def winsorize_many(df: DataFrame, cols: list[str], lo: float = 0.01, hi: float = 0.99) -> tuple[DataFrame, dict]:

@@ -173,20 +173,31 @@ def test_leave_one_out_matches_brute_force(spark):
 def test_exact_quantiles_match_numpy(spark, monkeypatch):
     import panelspark.operators.describe as d
 
-    monkeypatch.setattr(d, "BRACKET_LIMIT", 50)  # force the bracketing passes on small data
     rng = np.random.default_rng(7)
     vals = np.round(rng.lognormal(size=3000), 3)  # repeated values included
     df = spark.createDataFrame([(float(v),) for v in vals] + [(None,)], "v double")
     probs = [0.0, 0.01, 0.25, 0.5, 0.99, 1.0]
-    q, n = exact_quantiles(df, "v", probs)
-    assert n == 3000
-    for p in probs:
-        assert q[p] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12)
+    for steps in (d.STEPS, 10):  # a coarse sketch needs several rounds
+        monkeypatch.setattr(d, "STEPS", steps)
+        q, n = exact_quantiles(df, "v", probs)
+        assert n == 3000
+        for p in probs:
+            assert q[p] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12)
     multi = exact_quantiles_multi(df.withColumn("w", -F.col("v")), ["v", "w"], [0.01, 0.99])
     assert multi["v"][0.99] == pytest.approx(float(np.quantile(vals, 0.99)), rel=1e-12)
     assert multi["w"][0.01] == pytest.approx(float(np.quantile(-vals, 0.01)), rel=1e-12)
 
 
+def test_exact_quantiles_of_a_value_that_fills_half_of_many_rows(spark):
+    n = 3_000_000
+    df = spark.range(n).select(F.when(F.col("id") % 2 == 0, 0.0).otherwise(F.col("id").cast("double")).alias("v"))
+    vals = np.where(np.arange(n) % 2 == 0, 0.0, np.arange(n))
+    probs = [0.01, 0.3, 0.5, 0.62, 0.99]
+    q, _ = exact_quantiles(df, "v", probs)
+    assert [q[p] for p in probs] == pytest.approx([float(np.quantile(vals, p)) for p in probs], rel=1e-12)
+    assert exact_quantiles(df.where("v < 0"), "v", [0.5]) == ({0.5: None}, 0)
+
+
 def test_winsorize_keeps_nulls(spark):
     df = spark.createDataFrame([(float(i),) for i in range(101)] + [(None,)], "v double")
     out, bounds = winsorize_many(df, ["v"])
