@@ -58,11 +58,22 @@ def _short(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (keys // np.uint64(buckets)).astype(np.uint32)
 
 
+def _codes(short: np.ndarray, bucket: np.ndarray) -> np.ndarray:
+    return short.astype(np.uint64) << np.uint64(24) | bucket.astype(np.uint64)
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal neighbours start, and how long they are."""
+    starts = np.nonzero(np.r_[True, values[1:] != values[:-1]][:len(values)])[0]
+    return starts, np.diff(np.r_[starts, len(values)])
+
+
 def shared_keys(texts: DataFrame, length: int, buckets: int) -> DataFrame:
-    """(digest, bucket, keys) with the packed keys of each text that occur in other texts as well.
+    """(digest, keys) with the packed keys of each text that occur in other texts as well.
 
     ``texts`` has the columns digest and body.  A key meets its like in a bucket, sent
-    once by each batch of texts however many of them hold it.
+    once by each batch of texts however many of them hold it.  A bucket answers with one
+    row for each lot of texts, and a lot puts the answers for each of its texts together.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,35 +106,47 @@ def shared_keys(texts: DataFrame, length: int, buckets: int) -> DataFrame:
                                                      ["at", "bucket", "known", "keys", "owners", "digests"])
 
     def meet(table: pa.Table) -> pa.Table:
-        fresh, out = [], []
-        for row in table.select(["bucket", "known", "keys", "owners", "digests"]).to_batches():
-            for bucket, known, keys, owners, digests in zip(*[c.to_pylist() for c in row.columns]):
-                part = (np.frombuffer(keys, np.uint32),
-                        np.frombuffer(digests, np.int64)[np.frombuffer(owners, np.uint16)])
-                if known:
-                    out.append((bucket, *part))
-                else:
-                    fresh.append((bucket, *part))
+        fresh, shared = [], [(np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.uint32))]
+        for bucket, known, keys, owners, digests in zip(*[table.column(c).to_pylist() for c in (
+                "bucket", "known", "keys", "owners", "digests")]):
+            short = np.frombuffer(keys, np.uint32)
+            (shared if known else fresh).append((short, np.frombuffer(digests, np.int64)[np.frombuffer(owners, np.uint16)],
+                                                 np.full(len(short), bucket, np.uint32)))
         if fresh:
-            keys, owner = (np.concatenate([f[i] for f in fresh]) for i in (1, 2))
+            keys, owner, bucket = (np.concatenate(c) for c in zip(*fresh))
             order = np.lexsort([owner, keys])
             keys, owner = keys[order], owner[order]
-            new = np.nonzero(np.r_[True, keys[1:] != keys[:-1]])[0]
-            size = np.diff(np.r_[new, len(keys)])
+            new, size = _runs(keys)
             varied = np.repeat(owner[new] != owner[new + size - 1], size)
-            out.append((fresh[0][0], keys[varied], owner[varied]))
+            shared.append((keys[varied], owner[varied], bucket[varied]))
+        keys, owner, bucket = (np.concatenate(c) for c in zip(*shared))
+        order = np.lexsort([owner, owner % buckets])
+        keys, owner, bucket = keys[order], owner[order], bucket[order]
         rows = []
-        for bucket, keys, owner in out:
-            order = np.argsort(owner, kind="stable")
-            keys, owner = keys[order], owner[order]
-            new = np.nonzero(np.r_[True, owner[1:] != owner[:-1]][:len(owner)])[0]
-            rows += [(int(owner[a]), bucket, keys[a:b].tobytes()) for a, b in zip(new, np.r_[new[1:], len(owner)])]
-        columns = list(zip(*rows)) or [(), (), ()]
-        return pa.table([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                         pa.array(columns[2], pa.binary())], ["digest", "bucket", "keys"])
+        for begin, size in zip(*_runs(owner % buckets)):
+            part = slice(begin, begin + size)
+            new, counts = _runs(owner[part])
+            rows.append((int(owner[begin] % buckets), keys[part].tobytes(), bucket[part].tobytes(),
+                         owner[part][new].tobytes(), counts.astype(np.uint32).tobytes()))
+        columns = list(zip(*rows)) or [()] * 5
+        return pa.table([pa.array(columns[0], pa.int64()), *[pa.array(c, pa.binary()) for c in columns[1:]]],
+                        ["lot", "keys", "buckets", "digests", "counts"])
+
+    def gather(table: pa.Table) -> pa.Table:
+        keys, bucket, digests, counts = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (
+            ("keys", np.uint32), ("buckets", np.uint32), ("digests", np.int64), ("counts", np.uint32)))
+        owner, codes = np.repeat(digests, counts), _codes(keys, bucket)
+        order = np.lexsort([codes, owner])
+        owner, codes = owner[order], codes[order]
+        new = np.r_[True, (owner[1:] != owner[:-1]) | (codes[1:] != codes[:-1])]  # copies of a text ask more than once
+        owner, codes = owner[new], codes[new]
+        starts, sizes = _runs(owner)
+        return pa.table([pa.array(owner[starts]), pa.array([codes[a:a + n].tobytes() for a, n in zip(starts, sizes)],
+                                                           pa.binary())], ["digest", "keys"])
 
     sent = texts.mapInArrow(send, "at long, bucket long, known boolean, keys binary, owners binary, digests binary")
-    return sent.groupBy("at").applyInArrow(meet, "digest long, bucket long, keys binary")
+    answers = sent.groupBy("at").applyInArrow(meet, "lot long, keys binary, buckets binary, digests binary, counts binary")
+    return answers.groupBy("lot").applyInArrow(gather, "digest long, keys binary")
 
 
 def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 1 << 25, shard_bytes: int = 1 << 22) -> DataFrame:
@@ -135,8 +158,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 1 << 2
     facts = docs.agg(F.sum(F.octet_length("body"))).first()
     buckets = ceil((facts[0] or 0) / bucket_bytes) or 1
     firsts = docs.groupBy("digest").agg(F.min("doc").alias("first"))
-    hits = shared_keys(docs.select("digest", "body"), length, buckets).groupBy("digest").agg(
-        F.collect_list(F.struct("bucket", "keys")).alias("hits"))
+    hits = shared_keys(docs.select("digest", "body"), length, buckets).withColumnRenamed("keys", "hits")
     chosen = docs.join(hits.join(firsts, "digest"), "digest").filter(F.col("doc") == F.col("first"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,10 +168,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 1 << 2
                 rows: list[tuple] = []
                 for digest, doc, body, hit in zip(*[batch.column(c).to_pylist() for c in ("digest", "doc", "body", "hits")]):
                     keys, starts, counts = string_keys(body, length)
-                    wanted = np.concatenate([np.frombuffer(h["keys"], np.uint32).astype(np.uint64) << np.uint64(24)
-                                             | np.uint64(h["bucket"]) for h in hit])
-                    own = _short(keys, buckets).astype(np.uint64) << np.uint64(24) | keys % np.uint64(buckets)
-                    shared = np.isin(own, wanted)
+                    own = _codes(_short(keys, buckets), keys % np.uint64(buckets))
+                    shared = np.isin(own, np.frombuffer(hit, np.uint64))
                     rows += [(digest, doc, s, k, body[s:s + n + length - 1]) for s, n, k in
                              zip(starts[shared].tolist(), counts[shared].tolist(), keys[shared].view(np.int64).tolist())]
                 if rows:
@@ -160,24 +180,29 @@ def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 1 << 2
         cut, "digest long, doc long, start long, key long, piece binary"))
     del hits, chosen
     release_shuffles(docs.sparkSession)
-    same = pieces.groupBy("key", "piece").agg(F.min("doc").alias("least"))
+    same = pieces.groupBy("key", "piece").agg(F.min("doc").alias("least"), F.max("doc").alias("last"))
     shards = ceil((pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0) / shard_bytes) or 1
 
     def solve(table: pa.Table) -> pa.Table:
         piece, start, count, least = least_owners(table["piece"].to_pylist(), np.asarray(table["least"]), length)
+        useful = least < np.asarray(table["last"])[piece]  # otherwise no document with the piece comes later
+        piece, start, count, least = piece[useful], start[useful], count[useful], least[useful]
         rows = table.select(["key", "print"]).take(pa.array(piece))
         return pa.table([*rows.columns, pa.array(start, pa.int64()), pa.array(count, pa.int64()),
                          pa.array(least, pa.int64())], ["key", "print", "from", "count", "least"])
 
     piece_print = F.xxhash64("piece", F.length("piece")).alias("print")  # stands for the piece among those of its key
-    solved = same.select("key", "piece", "least", piece_print, F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")).groupBy(
-        "shard").applyInArrow(solve, "key long, print long, from long, count long, least long")
+    shard = F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")
+    solved = written(same.select("key", "piece", "least", "last", piece_print, shard).groupBy("shard").applyInArrow(
+        solve, "key long, print long, from long, count long, least long"))
+    del same
+    release_shuffles(docs.sparkSession)
     begin = F.col("start") + F.col("from")
     places = pieces.select("digest", "doc", "start", "key", piece_print)
     spans = places.join(solved, ["key", "print"]).filter(F.col("least") < F.col("doc")).groupBy("digest").agg(
         F.collect_list(F.struct(begin.alias("start"), (begin + F.col("count") + length - 1).alias("end"))).alias("spans"))
     found = written(spans)
-    del same, solved, places, spans
+    del solved, places, spans
     release_shuffles(docs.sparkSession)
     return firsts.join(found, "digest", "left")
 
