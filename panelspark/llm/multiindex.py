@@ -3,8 +3,8 @@
 Unit vectors are cut in halves, each half has a codebook of its own, and the
 pairs of codes form a fine grid of cells.  A vector visits cells in the order of
 how near they can come to it, in a multi-sequence walk over both codebooks, and
-stops where a sample of true links says that the target recall is reached.
-What it meets there is compared in full, so no link is wrong.
+stops where no cell can hold a linked vector any more.  What it meets there is
+compared in full, so no link is wrong and none is missing.
 
 Blocks of a cell's members and visitors are compared in tasks of bounded size.
 They report the number of links of each vector and which vectors hang together,
@@ -79,24 +79,6 @@ class Grid:
         return cells
 
 
-def walk_length(grid: Grid, units: np.ndarray, labels: np.ndarray, cosine: float, recall: float) -> float:
-    """How far walks must go so that a share ``recall`` of the sample's links is met.
-
-    Two linked vectors are never further apart than the bound that holds for any
-    link, which is also the answer if the sample has few links.
-    """
-    bound = 2 - 2 * cosine
-    needed = []
-    codes, borders = grid.reach(units)
-    for start in range(0, len(units), 512):
-        rows = slice(start, start + 512)
-        a, b = np.nonzero((units[rows] @ units.T >= cosine) & (labels[rows, None] == labels))
-        a, b = a[a + start != b] + start, b[a + start != b]
-        needed.append(borders[0][a, codes[b, 0]] + borders[1][a, codes[b, 1]])
-    found = np.concatenate(needed) if needed else np.zeros(0)
-    return min(bound, float(np.quantile(found, recall))) if len(found) >= 200 else bound
-
-
 def link_block(left: pa.Table, right: pa.Table, width: int, cosine: float) -> pa.Table:
     """Links of visitors (left) to members (right): how many each visitor has, and what hangs together."""
     ids, other = np.asarray(left["id"]), np.asarray(right["id"])
@@ -120,15 +102,23 @@ def link_block(left: pa.Table, right: pa.Table, width: int, cosine: float) -> pa
     return pa.table({n: pa.array(found[n], pa.int64()) for n in ("id", "links", "root")})
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 1.0, sample_rows: int = 8192,
-                 cell_rows: int = 100, block: int = 2048) -> DataFrame:
+def link_blocks(left: pa.Table, right: pa.Table, width: int, cosine: float, tile: int = 2048) -> pa.Table:
+    """``link_block`` for all pairs of ``tile`` visitors and ``tile`` members, which bounds memory."""
+    found = [link_block(left.slice(i, tile), right.slice(j, tile), width, cosine)
+             for i in range(0, max(1, len(left)), tile) for j in range(0, max(1, len(right)), tile)]
+    return pa.concat_tables(found)
+
+
+def near_vectors(vectors: DataFrame, cosine: float = 0.93, sample_rows: int = 8192, cell_rows: int = 8192,
+                 block: int = 8192) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for each row of ``vectors`` (vec_id, embedding, label).
 
     Vectors of equal label are linked if their cosine is ``cosine`` or more.  Null labels
     and vectors that are null, zero or hold null or non-finite components link with
     nothing and are their own component.  Equal vectors are searched once and count
     as links of each other.  At most ``sample_rows`` vectors reach the driver, for the
-    codebooks and the length of the walks; all are indexed and all are looked up.
+    codebooks; all are indexed and all are looked up.  Vectors of many dimensions visit
+    most cells of their label, so cells are large: a vector is copied for each visit.
     """
     table = vectors.select("vec_id", "embedding", "label")
     nonzero = F.exists("embedding", lambda x: x != 0)
@@ -141,14 +131,13 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 1.0,
     if not facts[0]:
         return alone.withColumn("kept", F.lit(True))
     width = widest(distinct, "embedding")
-    codes = max(8, round((facts[0] / facts[1] / cell_rows) ** 0.5))
+    codes = max(1, round((facts[0] / facts[1] / cell_rows) ** 0.5))
     one_in = max(1, facts[0] // sample_rows)
-    drawn = (distinct.filter(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0).select("label", "embedding")
+    drawn = (distinct.filter(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0).select("embedding")
              .limit(sample_rows).toArrow())
     units = unit(matrix(drawn["embedding"], width))
     grid = Grid(units, min(codes, len(units)))
-    names, labels = np.unique(np.array([str(v) for v in drawn["label"].to_pylist()]), return_inverse=True)
-    length = walk_length(grid, units, labels, cosine, recall)
+    length = 2 - 2 * cosine + 1e-6  # linked vectors are never further apart, squared; the rest is for rounding
 
     def cells(visit: bool) -> DataFrame:
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +171,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 1.0,
     found = checkpointed(
         dealt(visitors, "parts", "slices", "part", "slice").groupBy(*by)
         .cogroup(dealt(members, "slices", "parts", "slice", "part").groupBy(*by))
-        .applyInArrow(lambda left, right: link_block(left, right, width, cosine), "id long, links long, root long"))
+        .applyInArrow(lambda left, right: link_blocks(left, right, width, cosine), "id long, links long, root long"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("id", "root")).withColumnRenamed("node", "id")
     answer = distinct.join(links, "id", "left").join(roots, "id", "left").select(

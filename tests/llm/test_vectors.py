@@ -45,3 +45,14 @@ def test_near_vectors_count_all_links(spark):
     assert (n_links <= close.sum(1) - 1).all() and n_links.sum() >= 0.99 * (close.sum() - len(vectors))
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i in (900, 901, 902, 903))
     assert all(found[i].component_id == found[300 + i % 2].component_id for i in range(300, 350))
+
+
+def test_small_groups_across_cells_are_linked_beside_a_large_tight_one(spark):
+    draw = np.random.default_rng(4)
+    pairs = draw.standard_normal((600, 16)).repeat(2, 0) + draw.normal(0, 0.12, (1200, 16))
+    vectors = np.concatenate([draw.standard_normal(16) + draw.normal(0, 1e-4, (600, 16)), pairs])
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in near_vectors(table, sample_rows=200, cell_rows=20).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    assert [found[i] for i in range(len(vectors))] == ((unit @ unit.T >= 0.93).sum(1) - 1).tolist()
