@@ -9,7 +9,8 @@ short strings in it, and equal strings have equal keys.  Neighbouring strings
 mostly share a key and form one piece of text.  Keys that occur in one text only
 can't repeat.  The other pieces are merged where they are equal and dealt out by
 key, and the suffix array of each shard finds the smallest document of every
-string in it.
+string in it.  A shard has to fit in memory, so a key with more text than that, such
+as a common phrase amid different words, is dealt out string by string instead.
 """
 
 from __future__ import annotations
@@ -149,6 +150,45 @@ def shared_keys(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     return answers.groupBy("lot").applyInArrow(gather, "digest long, keys binary")
 
 
+def crowded_keys(pieces: DataFrame, most: int, lots: int) -> list[int]:
+    """Keys whose different pieces have more than ``most`` bytes together.
+
+    Only the few of the ``lots`` of keys that are as large as that are looked into.
+    """
+    lot, size = F.pmod(F.xxhash64("key"), F.lit(lots)), F.octet_length("piece")
+    large = [r[0] for r in pieces.groupBy(lot.alias("lot")).agg(F.sum(size).alias("size")).filter(F.col("size") > most).collect()]
+    if not large:
+        return []
+    different = pieces.filter(lot.isin(large)).groupBy("key", F.xxhash64("piece", size)).agg(F.max(size).alias("size"))
+    return [r[0] for r in different.groupBy("key").agg(F.sum("size").alias("size")).filter(F.col("size") > most).collect()]
+
+
+def least_by_string(pieces: DataFrame, length: int) -> DataFrame:
+    """What ``least_owners`` finds, as (key, print, from, count, least), for keys of any size.
+
+    ``pieces`` has the columns key, print, piece, least and last.  Each string travels by itself.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for begin in range(0, whole.num_rows, 2000):
+                batch = whole.slice(begin, 2000)
+                texts = batch.column(2).to_pylist()
+                counts = [len(t) - length + 1 for t in texts]
+                rows = batch.take(pa.array(np.repeat(np.arange(len(texts)), counts)))
+                starts = [s for n in counts for s in range(n)]
+                strings = [t[s:s + length] for t, n in zip(texts, counts) for s in range(n)]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0), rows.column(1), pa.array(strings, pa.binary()), rows.column(3), rows.column(4),
+                     pa.array(starts, pa.int64())], ["key", "print", "string", "owner", "last", "from"])
+
+    strings = written(pieces.select("key", "print", "piece", "least", "last").mapInArrow(
+        cut, "key long, print long, string binary, owner long, last long, from long"))
+    owners = strings.groupBy("string").agg(F.min("owner").alias("least"), F.max("last").alias("final"))
+    found = strings.join(owners.filter(F.col("least") < F.col("final")), "string").filter(F.col("least") < F.col("last"))
+    return found.select("key", "print", "from", F.lit(1).cast("long").alias("count"), "least")
+
+
 def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 1 << 25, shard_bytes: int = 1 << 22) -> DataFrame:
     """(digest, first, spans) for every distinct text of ``docs`` (doc, digest, body).
 
@@ -182,6 +222,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 1 << 2
     release_shuffles(docs.sparkSession)
     same = pieces.groupBy("key", "piece").agg(F.min("doc").alias("least"), F.max("doc").alias("last"))
     shards = ceil((pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0) / shard_bytes) or 1
+    crowded = crowded_keys(pieces, shard_bytes, 16 * shards)
 
     def solve(table: pa.Table) -> pa.Table:
         piece, start, count, least = least_owners(table["piece"].to_pylist(), np.asarray(table["least"]), length)
@@ -193,8 +234,11 @@ def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 1 << 2
 
     piece_print = F.xxhash64("piece", F.length("piece")).alias("print")  # stands for the piece among those of its key
     shard = F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")
-    solved = written(same.select("key", "piece", "least", "last", piece_print, shard).groupBy("shard").applyInArrow(
+    same = same.select("key", "piece", "least", "last", piece_print, shard)
+    solved = written(same.filter(~F.col("key").isin(crowded)).groupBy("shard").applyInArrow(
         solve, "key long, print long, from long, count long, least long"))
+    if crowded:
+        solved = solved.unionByName(written(least_by_string(same.filter(F.col("key").isin(crowded)), length)))
     del same
     release_shuffles(docs.sparkSession)
     begin = F.col("start") + F.col("from")

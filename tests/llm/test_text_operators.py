@@ -87,6 +87,26 @@ def test_repeated_passages_match_brute_force(spark, odd_docs):
     assert passages.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_common_phrases_amid_different_text_stay_out_of_large_shards(spark, monkeypatch):
+    draw, phrase, most = random.Random(6), b"a phrase that many texts have in common", 6000
+    noise = lambda n: bytes(draw.choices(b"abcdefghijklmnopqrstuvwxyz ", k=n))
+    texts = [noise(80) + phrase + (b" and here it goes on" if i % 3 == 0 else noise(20)) + noise(60) for i in range(400)]
+
+    def bounded(pieces, owners, length):
+        assert sum(map(len, pieces)) < 4 * most
+        return suffixes.least_owners(pieces, owners, length)
+
+    monkeypatch.setattr(passages, "least_owners", bounded)
+    docs = spark.createDataFrame([(i, i, bytearray(t)) for i, t in enumerate(texts)], "doc long, digest long, body binary")
+    found = {r.first: {p for s in r.spans or [] for p in range(s.start, s.end)}
+             for r in passages.repeated_spans(docs, shard_bytes=most).collect()}
+    seen: set[bytes] = set()
+    for i, text in enumerate(texts):
+        strings = [text[s:s + 50] for s in range(len(text) - 49)]
+        assert found[i] == {p for s, string in enumerate(strings) if string in seen for p in range(s, s + 50)}
+        seen.update(strings)
+
+
 def test_forward_recursion_and_word_counts(spark, odd_docs):
     train = F.col("doc_id").isNull() | (F.col("doc_id") != 9)
     counts: Counter = Counter()
