@@ -61,7 +61,9 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int, pivots: int = 1
     facts = vectors.agg(F.count(F.lit(1)), F.max(norm2), F.max(F.size("vector"))).first()
     rows, longest, width = facts[0], facts[1] or 0.0, max(facts[2] or 0, widest(queries, "vector"))
     asked = queries.count()
-    drawn = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()
+    order = [F.xxhash64("vec_id"), "vec_id"]
+    ids = vectors.select("vec_id").distinct().orderBy(*order).limit(pivots)  # so a query is one pivot at most
+    drawn = vectors.join(F.broadcast(ids), "vec_id").groupBy("vec_id").agg(F.min("vector").alias("vector")).orderBy(*order).collect()
     centres = longer(np.array([[*r["vector"], *[0.0] * (width - len(r["vector"]))] for r in drawn]).reshape(-1, width),
                      longest)
     cells = group_cells(centres, ceil(asked / block)) if len(centres) else np.zeros(0, int)

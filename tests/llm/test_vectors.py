@@ -30,6 +30,15 @@ def test_top_products_are_exact(spark):
     assert len(few) == 2 and top_products(table.limit(0), table, 5).count() == 0
 
 
+def test_repeated_query_rows_keep_all_results(spark):
+    vectors = np.random.default_rng(3).integers(-20, 20, (20, 8)).astype(float)
+    vectors[0] *= 3
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame([rows[0], *rows], "vec_id long, vector array<double>")
+    found = top_products(table, spark.createDataFrame(rows[:1], table.schema), 5).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == sorted(range(1, 20), key=lambda i: (-vectors[0] @ vectors[i], i))[:5]
+
+
 def test_near_vectors_count_all_links(spark):
     draw = np.random.default_rng(2)
     centres = draw.standard_normal((30, 16))
