@@ -69,6 +69,10 @@ class Lexicon:
         odds = np.log((seen[:, 1] + self.SMOOTHING * share) / (seen[:, 0] + self.SMOOTHING) / share) / 4
         return dict(zip(names, odds.astype(np.float32).tolist()))
 
+    def trained(self) -> None:
+        """Drops the odds that only training texts need."""
+        self.words, self.grams = {None: self.words[None]}, {None: self.grams[None]}
+
     def inputs(self, word: str, who: bool | None = None) -> tuple[float, ...]:
         bare = word.strip(string.punctuation)
         known = self.grams[who]
@@ -177,13 +181,18 @@ class Network:
 
 
 class Model:
-    """A trained lexicon and network.  ``score`` reads whole texts."""
+    """A trained lexicon and network.
+
+    ``score`` reads whole texts.  It remembers up to about ``remember`` words; beyond
+    that, only those stay that have come up again.
+    """
 
-    def __init__(self, texts: list[tuple[str, bool]], rounds: int = 4) -> None:
+    def __init__(self, texts: list[tuple[str, bool]], rounds: int = 4, remember: int = 200_000) -> None:
         read = [(words_of(text), bool(toxic)) for text, toxic in texts]
         self.lexicon, self.network = Lexicon(read), Network()
+        self.remember = remember
         self.known: dict[str, int] = {}
-        self.table = np.zeros((1, INPUTS), np.float32)
+        self.table, self.uses = np.zeros((1, INPUTS), np.float32), np.zeros(1, np.int32)
         if len({toxic for _, toxic in read}) < 2:
             self.network = None  # nothing to tell apart
             return
@@ -204,6 +213,15 @@ class Model:
             self.network.train(x[rows], labels, epochs=max(3, min(40, 30_000 // len(rows))), rate=0.01 / (1 + k))
             if k < rounds - 1:
                 scores = self.windows(x)
+        self.lexicon.trained()
+
+    def forget(self) -> None:
+        """Frees the words that only one lot of texts has used since the last time."""
+        often = [word for word, place in self.known.items() if self.uses[place] > 1]
+        often = often if len(often) < self.remember / 2 else []
+        self.table = self.table[[0, *map(self.known.__getitem__, often)]]
+        self.known = dict(zip(often, range(1, len(self.table))))
+        self.uses = np.zeros(len(self.table), np.int32)
 
     def windows(self, x: np.ndarray) -> np.ndarray:
         return np.concatenate([self.network.forward(x[i:i + 2048])[0] for i in range(0, len(x), 2048)])
@@ -213,13 +231,14 @@ class Model:
         out = np.zeros(len(texts))
         if self.network is None:
             return out
-        if len(self.known) > 1_000_000:
-            self.known, self.table = {}, np.zeros((1, INPUTS), np.float32)
+        if len(self.known) > self.remember:
+            self.forget()
         read = [words_of(text) for text in texts]
         new = set().union(*read).difference(self.known)
         if new:
             self.known.update(zip(new, range(len(self.table), len(self.table) + len(new))))
             self.table = np.concatenate([self.table, np.array([self.lexicon.inputs(w) for w in new], np.float32)])
+            self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int32)])
         places, owner = [], []  # place 0 of the table is padding
         for i, words in enumerate(read):
             if words:
@@ -230,6 +249,7 @@ class Model:
                 owner.append(np.full(len(starts), i))
         if places:
             ids = np.concatenate(places)
+            self.uses[np.unique(ids)] += 1
             scores = np.concatenate([self.network.forward(self.table[ids[i:i + 2048]])[0]
                                      for i in range(0, len(ids), 2048)])
             np.maximum.at(out, np.concatenate(owner), scores)
@@ -277,10 +297,14 @@ def score_documents(docs: DataFrame, model: Model, text: str = "text", score: st
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """``docs`` without the documents that score ``threshold`` or more."""
-    packed = docs.select("text", F.struct("*").alias("document"))
-    scored = score_documents(packed, train(docs, labels))
-    return scored.filter(F.col("score") < threshold).select("document.*")
+    """``docs`` without the documents that score ``threshold`` or more.
+
+    Texts without words stay.  Columns, repeated rows and an empty table stay as they are.
+    """
+    score = "toxicity"
+    while score in {c.lower() for c in docs.columns}:
+        score += "_"
+    return score_documents(docs, train(docs, labels), score=score).filter(F.col(score) < threshold).drop(score)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
