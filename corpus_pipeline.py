@@ -4,6 +4,9 @@ Toxic documents go, one document of each near-duplicate group stays, passages
 that repeat across documents are cut, sources are mixed to their weights, and
 the rest is tokenised.  Every stage reads what the one before it has written, so
 a lost executor never costs more than one stage.
+
+Documents without a text or without words pass all stages and end without tokens.
+Repeated rows count as near copies of each other.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -29,9 +32,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that smaller documents hold too."""
+    """Documents without the passages that smaller documents hold too; ``n_chars``, if there, counts what is left."""
     cut = passages.without_repeats(docs)
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
