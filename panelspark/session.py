@@ -9,6 +9,7 @@ and single-machine runs work out of the box.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import tempfile
 import uuid
@@ -87,12 +88,42 @@ def stage_root(spark: SparkSession) -> str:
     return os.path.join(checkpoint_root(spark).rstrip("/"), "panelspark-stages", _RUN_TOKEN)
 
 
+def _files(spark: SparkSession, source: str) -> tuple[str, dict[str, list[int]]]:
+    """``source`` as its store names it in full, and the size and time of every file in it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, listed = {}, store.listFiles(place, True)
+    while listed.hasNext():
+        file = listed.next()
+        if file.getPath().getName()[0] not in "._":
+            found[file.getPath().toString()] = [file.getLen(), file.getModificationTime()]
+    return store.makeQualified(place).toString(), found
+
+
 def stream_dir(spark: SparkSession, source: str, job: str) -> str:
-    """Folder for the target and the progress of a streaming job over ``source``.
+    """Folder for the target and the progress of a streaming job over the table ``source``.
 
     It is the same in every process that shares ``spark.checkpoint.dir`` (or
-    ``spark.panelspark.stageDir``), so a restarted job resumes where it stopped.
+    ``spark.panelspark.stageDir``), so a restarted job resumes where it stopped, also
+    when files have been added.  If a file that an earlier run knew has changed or is
+    gone, its rows can't be taken back, so the job begins anew in another folder.
     """
     shared = spark.conf.get(STAGE_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:10]
-    return f"{shared.rstrip('/')}/panelspark-streams/{digest}/{job}"
+    full, files = _files(spark, source)
+    home = f"{shared.rstrip('/')}/panelspark-streams/{hashlib.sha1(full.encode()).hexdigest()[:10]}/{job}"
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(f"{home}/inputs")
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = sorted(f.getPath().getName() for f in store.listStatus(place)) if store.exists(place) else []
+    start = 0
+    if runs:
+        file = store.open(jvm.org.apache.hadoop.fs.Path(place, runs[-1]))
+        known = json.loads(jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8"))
+        file.close()
+        start = known["start"] if all(files.get(name) == facts for name, facts in known["files"].items()) else len(runs)
+        if known["files"] == files and known["start"] == start:
+            return f"{home}/{start}"
+    file = store.create(jvm.org.apache.hadoop.fs.Path(place, f"{len(runs):09d}"))
+    file.write(json.dumps({"start": start, "files": files}).encode())
+    file.close()
+    return f"{home}/{start}"

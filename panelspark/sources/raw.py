@@ -58,6 +58,12 @@ def _file_system(spark: SparkSession, path: str):
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder; false for patterns and for what isn't there."""
+    store, place = _file_system(spark, path)
+    return store.exists(place) and store.getFileStatus(place).isDirectory()
+
+
 def list_folders(spark: SparkSession, root: str) -> list[str]:
     """Names of the folders in ``root``, in order."""
     store, place = _file_system(spark, root)

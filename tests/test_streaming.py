@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -11,6 +12,9 @@ from panelspark.plans.banks import harmonized_statements, latest_statements
 from panelspark.streaming.deliveries import (TRANCHE_COLUMNS, UPSERT_COLUMNS, merge_deliveries, tally_participations,
                                              upsert_statements)
 from panelspark.functions.text import name_key
+from panelspark.streaming import deliveries
+from panelspark.streaming.buckets import BucketedTable
+from tests.oracle import assert_same
 
 
 def _deliver(spark, df, folder, prefix, parts, seed):
@@ -91,3 +95,58 @@ def test_tables_of_several_part_files_are_read_and_resumed(spark, small_dir):
     _same(merge_deliveries(spark, source, "tranche_slices.parquet", target, progress), half.select(*TRANCHE_COLUMNS).distinct())
     raw.repartition(2).write.mode("append").parquet(table)
     _same(merge_deliveries(spark, source, "tranche_slices.parquet", target, progress), raw.select(*TRANCHE_COLUMNS).distinct())
+
+
+def test_small_batches_leave_most_buckets_alone(spark):
+    table = BucketedTable(spark, tempfile.mkdtemp(prefix="buckets-"), ["key"], buckets=16)
+    largest = lambda rows: rows.groupBy("key").agg(F.max("value").alias("value"))
+    table.update(spark.range(200).select(F.col("id").alias("key"), F.lit(1).alias("value")), 0, largest)
+    first = table.folders()
+    change = spark.createDataFrame([(5, 7), (5, 3), (900, 2)], "key long, value int")
+    for _ in range(2):  # the second time stands for a replay after a failure
+        table.update(change, 1, largest)
+        now = table.folders()
+        assert sum(now[b] != folder for b, folder in first.items()) <= 2
+        assert {r.key: r.value for r in table.read().collect()} == {**dict.fromkeys(range(200), 1), 5: 7, 900: 2}
+    other = BucketedTable(spark, table.path, ["key"], buckets=16)  # as in another process
+    other.update(change.where("key = 5").withColumn("value", F.lit(9)), 2, largest)
+    assert {r.value for r in other.read().where("key = 5").collect()} == {9} and other.read().count() == 201
+
+
+def test_registered_jobs_on_files_and_folders_and_after_an_input_was_replaced(spark, small_dir):
+    for name in ("bank_statements", "lender_slices", "tranche_slices"):
+        assert os.path.isfile(os.path.join(small_dir, f"{name}.parquet"))
+    assert_same(deliveries.stream_tranche_terms(spark, small_dir), deliveries.TRANCHE_TERMS_SQL, small_dir)
+    flags = spark.read.parquet(os.path.join(small_dir, "irb_flags.parquet"))
+    statements = spark.read.parquet(os.path.join(small_dir, "bank_statements.parquet"))
+    expected = latest_statements(harmonized_statements(statements, flags), flags).select(*UPSERT_COLUMNS)
+    for _ in range(2):
+        _same(deliveries.stream_bank_statement_upserts(spark, small_dir), expected)
+    tally = deliveries.stream_participation_counts(spark, small_dir)
+    lenders = spark.read.parquet(os.path.join(small_dir, "lender_slices.parquet"))
+    assert tally.agg(F.sum("n_participations")).first()[0] == lenders.dropDuplicates(["source_file", "source_row"]).count()
+
+    raw = spark.read.parquet(os.path.join(small_dir, "tranche_slices.parquet"))
+    folder = tempfile.mkdtemp(prefix="replaced-")
+    for table, keep in (("file", "source_row % 2 = 0"), ("file", "source_row % 3 = 0"), ("folder", "true"), ("folder", "source_row % 3 = 1")):
+        part, own = raw.where(keep), os.path.join(folder, table)
+        if table == "file":
+            os.makedirs(own, exist_ok=True)
+            part.toPandas().to_parquet(os.path.join(own, "tranche_slices.parquet"), coerce_timestamps="us")
+            part = spark.read.parquet(os.path.join(own, "tranche_slices.parquet"))
+        else:
+            part.repartition(2).write.mode("overwrite").parquet(os.path.join(own, "tranche_slices.parquet"))
+        _same(deliveries.merge_tranche_deliveries(spark, own), part.select(*TRANCHE_COLUMNS).distinct())
+
+
+def test_late_terms_split_the_period_they_fall_into(spark):
+    day = lambda d: datetime.date(2010, 1, d)
+    rows = [(1, day(1), 100.0, 1), (1, day(20), None, 2), (1, day(10), 80.0, 3), (1, day(10), 70.0, 4), (1, None, 5.0, 5), (2, day(3), None, 6)]
+    base = tempfile.mkdtemp(prefix="terms-")
+    for i, (tranche, date, amount, row) in enumerate(rows):
+        spark.createDataFrame([(tranche, date, amount, "Origination", "Loan", "f", row)],
+                              "tranche_id long, tranche_active_date date, tranche_amount_converted_musd double, tranche_o_a string, "
+                              "tranche_type string, source_file string, source_row long").coalesce(1).write.mode("append").parquet(f"{base}/in/t")
+    found = deliveries.track_terms(spark, f"{base}/in", "t", f"{base}/table", f"{base}/progress", max_files=1).drop("tranche_o_a", "tranche_type")
+    assert sorted(map(tuple, found.collect())) == [
+        (1, day(1), day(10), 100.0, None), (1, day(10), day(20), 70.0, -30.0), (1, day(20), None, 70.0, 0.0), (2, day(3), None, None, None)]
