@@ -2,15 +2,14 @@
 
 * No effect: columns are used as they are (the model adds an intercept).
 * One effect g: v - mean_g(v).
-* Two effects, a large g (tranches) and a small b (banks or years): the
+* Two effects, a large g (tranches) and a smaller b (banks or years): the
   columns are demeaned by g, and the b effects are the solution of
-  ``L beta = r`` with ``L = D_b' M_g D_b``, found by Jacobi-preconditioned
-  conjugate gradient.  Every product with ``L`` is one linear pass over the
-  (g, b) cell table: a per-g sum and a per-b sum.  No pairs of b levels within
-  a g group are ever formed, so a group holding a third of all rows costs no
-  more than its number of cells.
+  ``L beta = r`` with ``L = D_b' M_g D_b``.  No pairs of b levels within a g group
+  are ever formed, so a group holding a third of all rows costs no more than its
+  number of cells.
 
-Only vectors as long as the number of b levels reach the driver.
+Up to ``DIRECT_LIMIT`` levels of b, ``L`` is built and solved on the driver.  Above
+that, all vectors stay in tables (``panelspark.operators.effects``).
 """
 
 from __future__ import annotations
@@ -22,14 +21,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.operators.components import connected_sets
+from panelspark.operators.effects import shared_links, solve_levels
 from panelspark.operators.joins import broadcast_if_small
 
 # Up to this many levels the matrix L is built column block by column block and
 # solved directly; above it conjugate gradient needs no matrix at all.
 DIRECT_LIMIT = 2048
 BLOCK = 64
-CG_TOL = 1e-10
-CG_MAX_ITER = 2_000
 
 
 @dataclass
@@ -81,51 +80,39 @@ def _absorb_two(df: DataFrame, cols: list[str], g: str, b: str, levels: dict[str
     for j in range(k):
         cells = cells.withColumn(f"__mg{j}", F.sum(f"__s{j}").over(wg) / F.col("__ng"))
     cells = cells.repartition(g).persist(StorageLevel.MEMORY_AND_DISK)
-    # right-hand side r_b = sum over rows of b of (v - mean_g v); diagonal of L for the preconditioner
-    rhs_rows = cells.groupBy(b).agg(
-        *[F.sum(F.col(f"__s{j}") - F.col("__n") * F.col(f"__mg{j}")).alias(f"r{j}") for j in range(k)],
-        F.sum(F.col("__n") * (F.lit(1.0) - F.col("__n") / F.col("__ng"))).alias("diag"),
-    ).collect()
-    keys = [row[b] for row in rhs_rows]
-    index = {key: i for i, key in enumerate(keys)}
-    nb = len(keys)
-    r = np.array([[row[f"r{j}"] for j in range(k)] for row in rhs_rows], dtype=float).reshape(nb, k)
-    diag = np.array([row["diag"] for row in rhs_rows], dtype=float)
-    spark = df.sparkSession
-    key_type = df.schema[b].dataType.simpleString()
-
-    def matvec(p: np.ndarray) -> np.ndarray:
-        pdf = spark.createDataFrame([(key, *map(float, p[i])) for i, key in enumerate(keys)],
-                                    f"{b} {key_type}, " + ", ".join(f"p{j} double" for j in range(p.shape[1])))
-        t = cells.select(g, b, "__n", "__ng").join(F.broadcast(pdf), b, "inner")
-        t = t.withColumns({f"__g{j}": F.sum(F.col("__n") * F.col(f"p{j}")).over(wg) / F.col("__ng")
-                           for j in range(p.shape[1])})
-        res = t.groupBy(b).agg(*[F.sum(F.col("__n") * (F.col(f"p{j}") - F.col(f"__g{j}"))).alias(f"q{j}")
-                                 for j in range(p.shape[1])]).collect()
-        q = np.zeros_like(p)
-        for row in res:
-            q[index[row[b]]] = [row[f"q{j}"] for j in range(p.shape[1])]
-        return q
-
-    if nb <= DIRECT_LIMIT:
-        beta, rank_l = _direct_solve(cells, g, b, keys, r)
+    if levels[b] <= DIRECT_LIMIT:
+        bdf, rank_l = _direct_levels(cells, g, b, k)
     else:
-        beta = _pcg(matvec, r, diag)
-        rank_l = None
+        solved = solve_levels(cells.select(g, b, F.col("__n").alias("n"), *[f"__s{j}" for j in range(k)]), g, b,
+                              [f"__s{j}" for j in range(k)], levels[b])
+        sets = connected_sets(shared_links(cells, g, b), "least", "level")
+        rank_l = levels[b] - sets.select("root").distinct().count()
+        # A level that shares no g with another has no effect of its own.
+        bdf = cells.select(b).distinct().join(solved, b, "left").select(b, *[F.coalesce(f"x{j}", F.lit(0.0)).alias(f"__b{j}") for j in range(k)])
+        bdf = broadcast_if_small(bdf, rows=levels[b])
     # final: v - mean_g v - (beta_b - sum_b' n_gb' beta_b' / n_g)
-    bdf = spark.createDataFrame([(key, *map(float, beta[i])) for i, key in enumerate(keys)],
-                                f"{b} {key_type}, " + ", ".join(f"__b{j} double" for j in range(k)))
-    adj = cells.select(g, b, "__n", "__ng", *[f"__mg{j}" for j in range(k)]).join(F.broadcast(bdf), b, "inner")
+    adj = cells.select(g, b, "__n", "__ng", *[f"__mg{j}" for j in range(k)]).join(bdf, b, "inner")
     adj = adj.groupBy(g).agg(*[(F.first(f"__mg{j}") - F.sum(F.col("__n") * F.col(f"__b{j}")) / F.first("__ng"))
                                .alias(f"__t{j}") for j in range(k)])
-    out = df.join(adj, g, "inner").join(F.broadcast(bdf), b, "inner")
+    out = df.join(adj, g, "inner").join(bdf, b, "inner")
     out = out.withColumns({c: F.col(c) - F.col(f"__t{j}") - F.col(f"__b{j}") for j, c in enumerate(cols)})
     out = out.drop(*[f"__t{j}" for j in range(k)], *[f"__b{j}" for j in range(k)])
-    if rank_l is None:
-        rank_l = levels[b] - fe_components(cells.select(g, b), g, b)
     return Absorbed(out, levels[g] + rank_l, levels, cells)
 
 
+def _direct_levels(cells: DataFrame, g: str, b: str, k: int) -> tuple[DataFrame, int]:
+    """The effects of at most ``DIRECT_LIMIT`` levels of b, solved on the driver, and their rank."""
+    # right-hand side r_b = sum over rows of b of (v - mean_g v)
+    rhs_rows = cells.groupBy(b).agg(
+        *[F.sum(F.col(f"__s{j}") - F.col("__n") * F.col(f"__mg{j}")).alias(f"r{j}") for j in range(k)]).collect()
+    keys = [row[b] for row in rhs_rows]
+    r = np.array([[row[f"r{j}"] for j in range(k)] for row in rhs_rows], dtype=float).reshape(len(keys), k)
+    beta, rank = _direct_solve(cells, g, b, keys, r)
+    bdf = cells.sparkSession.createDataFrame([(key, *map(float, beta[i])) for i, key in enumerate(keys)],
+                                             f"{b} {cells.schema[b].dataType.simpleString()}, " + ", ".join(f"__b{j} double" for j in range(k)))
+    return F.broadcast(bdf), rank
+
+
 def _direct_solve(cells: DataFrame, g: str, b: str, keys: list, r: np.ndarray) -> tuple[np.ndarray, int]:
     """Builds L = D_b' M_g D_b in blocks of indicator columns and solves L beta = r.
 
@@ -156,52 +143,3 @@ def _direct_solve(cells: DataFrame, g: str, b: str, keys: list, r: np.ndarray) -
     keep = vals > max(vals.max(), 1.0) * 1e-10
     inv = (vecs[:, keep] / vals[keep]) @ vecs[:, keep].T
     return inv @ r, int(keep.sum())
-
-
-def _pcg(matvec, r: np.ndarray, diag: np.ndarray) -> np.ndarray:
-    """Jacobi-preconditioned conjugate gradient on each column of ``r`` at once."""
-    m_inv = np.where(diag > 1e-14, 1.0 / np.where(diag > 1e-14, diag, 1.0), 0.0)[:, None]
-    x = np.zeros_like(r)
-    res = r.copy()
-    z = m_inv * res
-    p = z.copy()
-    rz = np.sum(res * z, axis=0)
-    norm0 = np.linalg.norm(r, axis=0)
-    scale = np.where(norm0 > 0, norm0, 1.0)
-    for _ in range(CG_MAX_ITER):
-        if np.all(np.linalg.norm(res, axis=0) <= CG_TOL * scale):
-            return x
-        q = matvec(p)
-        pq = np.sum(p * q, axis=0)
-        alpha = np.where(np.abs(pq) > 0, rz / np.where(np.abs(pq) > 0, pq, 1.0), 0.0)
-        x = x + alpha * p
-        res = res - alpha * q
-        z = m_inv * res
-        rz_new = np.sum(res * z, axis=0)
-        beta = np.where(rz > 0, rz_new / np.where(rz > 0, rz, 1.0), 0.0)
-        p = z + beta * p
-        rz = rz_new
-    raise RuntimeError("fixed-effect solve did not converge")
-
-
-def fe_components(cells: DataFrame, g: str, b: str) -> int:
-    """Connected components of the bipartite graph of (g, b) cells, by min-label propagation.
-
-    Labels live on the small side b; each round takes the smallest label of a
-    g group's b levels and then the smallest label of a b level's g groups.
-    """
-    spark = cells.sparkSession
-    levels = [row[0] for row in cells.select(b).distinct().collect()]
-    key_type = cells.schema[b].dataType.simpleString()
-    labels = {key: i for i, key in enumerate(levels)}
-    pairs = cells.select(g, b).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    while True:
-        lab = spark.createDataFrame(list(labels.items()), f"{b} {key_type}, lab long")
-        per_g = pairs.join(F.broadcast(lab), b).groupBy(g).agg(F.min("lab").alias("glab"))
-        new = pairs.join(per_g, g).groupBy(b).agg(F.min("glab").alias("lab")).collect()
-        updated = {row[b]: row["lab"] for row in new}
-        if updated == labels:
-            break
-        labels = updated
-    pairs.unpersist()
-    return len(set(labels.values()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from panelspark.plans import banks, dimensions, loans, panel, quality, risk
+from panelspark.plans import banks, dimensions, loans, panel, quality, risk, supply
 from tests.oracle import assert_same
 
 CASES = [
@@ -28,6 +28,7 @@ CASES = [
     (risk.country_peer_risk_weight, risk.COUNTRY_PEER_RW_SQL),
     (quality.quarantine_bad_participations, quality.QUARANTINE_SQL),
     (quality.extract_quality_report, quality.QUALITY_REPORT_SQL),
+    (supply.resolve_lender_entities, supply.LENDER_ENTITIES_SQL),
 ]
 
 
