@@ -11,7 +11,7 @@ import os
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators.reshape import normalize_headers, union_by_name
@@ -70,20 +70,35 @@ def list_folders(spark: SparkSession, root: str) -> list[str]:
     return sorted(f.getPath().getName() for f in store.listStatus(place) if f.isDirectory())
 
 
+def _decoded(path: Column) -> Column:
+    """A path as file systems write it, from the URL form that Spark reports."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def files_by_header(spark: SparkSession, root: str, suffix: str = ".csv") -> dict[str, list[str]]:
-    """Text files anywhere under ``root``, grouped by their first line.  Only that line is read here."""
-    store, place = _file_system(spark, root)
-    java, found = spark.sparkContext._jvm.java.io, {}
-    files = store.listFiles(place, True)
-    while files.hasNext():
-        path = files.next().getPath()
-        if path.getName().endswith(suffix):
-            lines = java.BufferedReader(java.InputStreamReader(store.open(path), "UTF-8"))
-            header = lines.readLine()
-            lines.close()
-            if header:
-                found.setdefault(header, []).append(path.toString())
-    return found
+    """Text files anywhere under ``root``, grouped by their first line; files that begin with an empty one are left out.
+
+    One Spark job finds all first lines, so many small files take no loop on the driver,
+    which gets one row per different header.
+    """
+    lines = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}").text(root)
+    starts = lines.where(F.col("_metadata.file_block_start") == 0).select(
+        "value", F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("at"))
+    headers = starts.groupBy("path").agg(F.min_by("value", "at").alias("header")).where(F.length("header") > 0)
+    found = headers.groupBy("header").agg(F.sort_array(F.collect_list(_decoded(F.col("path")))).alias("paths")).orderBy("header")
+    return {r["header"]: r["paths"] for r in found.collect()}
+
+
+def below(root: str, path: Column) -> Column:
+    """The name of the file or folder directly under ``root`` that holds ``path``, as Spark reports it."""
+    inner = F.substring(F.regexp_replace(_decoded(path), "^[^:/]+:/+|^/+", ""), len(re.sub("^[^:/]+:/+|^/+", "", root.rstrip("/"))) + 2, 1 << 30)
+    return F.split_part(inner, F.lit("/"), F.lit(1))
+
+
+def read_texts(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Delimited text files with one header; blanks, quotes and line breaks inside quoted values stay."""
+    return spark.read.options(header=True, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                              maxColumns=1 << 20).csv(paths)
 
 
 def scan_files(spark: SparkSession, root: str, glob: str = "*.csv", fmt: str = "csv",
@@ -99,8 +114,7 @@ def scan_files(spark: SparkSession, root: str, glob: str = "*.csv", fmt: str = "
         return reader.option("mergeSchema", True).parquet(root)
     frames = []
     for paths in files_by_header(spark, root, glob.lstrip("*")).values():
-        part = normalize_headers(spark.read.options(
-            header=True, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(paths))
+        part = normalize_headers(read_texts(spark, paths))
         if columns is not None:
             missing = [c for c in columns if c not in part.columns]
             part = part.select(*[F.col(c) if c in part.columns else F.lit(None).cast("string").alias(c) for c in columns],
