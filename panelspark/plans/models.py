@@ -18,7 +18,8 @@ from panelspark.functions.numeric import safe_log
 from panelspark.operators.dedup import pick_one_per_key
 from panelspark.operators.joins import broadcast_if_small, keep_members
 from panelspark.operators.panel import lag_diff
-from panelspark.operators.regress import FitResult, ModelSpec, fit
+from panelspark.operators.regress import FitResult, ModelSpec, fit_many
+from panelspark.operators.terms import moderated, term, with_terms
 from panelspark.plans.panel import base_sample, main_sample
 from panelspark.plans.workspace import Workspace, workspace
 
@@ -32,12 +33,25 @@ LOAN_FE = ["bvdid", "tranche_id"]
 CENTRED = ["rw", "log_assets", "asset_share_gdp", "log_supervisors", "supervisors_share_credit", "freq_onsite",
            "roa", "npl_ratio", "capital_ratio"]
 
+# What the effect of the risk-weight may vary with, centred.
+MODERATORS = [
+    term("size", c_log_assets=1), term("size_sq", c_log_assets=2), term("systemic", c_asset_share_gdp=1),
+    term("systemic_sq", c_asset_share_gdp=2), term("size_x_systemic", c_log_assets=1, c_asset_share_gdp=1),
+    *[term(v, **{f"c_{v}": 1}) for v in ("log_supervisors", "supervisors_share_credit", "freq_onsite", "roa", "npl_ratio", "capital_ratio")]]
+
 COEF_SCHEMA = ("model string, term string, estimate double, std_error double, t_value double, "
                "p_value double, n_obs bigint, n_clusters bigint")
 
 
 # ----------------------------------------------------------------------------- frames
 
+def _frame(ws: Workspace, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The sample ``name`` as one object, by which models that share it are known."""
+    if f"frame:{name}" not in ws.memo:
+        ws.memo[f"frame:{name}"] = build()
+    return ws.memo[f"frame:{name}"]
+
+
 def _centred_panel(ws: Workspace) -> DataFrame:
     """The panel with centred columns and the interaction terms the moderated models use."""
     memo = ws.memo
@@ -46,29 +60,10 @@ def _centred_panel(ws: Workspace) -> DataFrame:
     panel = ws.stage("loan_panel")
     means = panel.agg(*[F.avg(c).alias(c) for c in CENTRED]).first()
     p = panel.withColumns({f"c_{c}": F.col(c) - F.lit(means[c]).cast("double") for c in CENTRED})
-    basel = F.col("basel").cast("double")
-    s, a = F.col("c_log_assets"), F.col("c_asset_share_gdp")
-    cols = {
-        "size_sq": s * s,
-        "systemic_sq": a * a,
-        "size_x_systemic": s * a,
-        "c_rw_x_size": F.col("c_rw") * s,
-        "c_rw_x_size_sq": F.col("c_rw") * s * s,
-        "c_rw_x_systemic": F.col("c_rw") * a,
-        "c_rw_x_systemic_sq": F.col("c_rw") * a * a,
-        "c_rw_x_size_x_systemic": F.col("c_rw") * s * a,
-        "basel_x_size": basel * s,
-        "basel_x_size_sq": basel * s * s,
-        "basel_x_systemic": basel * a,
-        "basel_x_systemic_sq": basel * a * a,
-        "basel_x_size_x_systemic": basel * s * a,
-        "rw_x_cb_supervisor": F.col("rw") * F.col("cb_supervisor"),
-        "basel_x_cb_supervisor": basel * F.col("cb_supervisor"),
-    }
-    for v in ["log_supervisors", "supervisors_share_credit", "freq_onsite", "roa", "npl_ratio", "capital_ratio"]:
-        cols[f"c_rw_x_{v}"] = F.col("c_rw") * F.col(f"c_{v}")
-        cols[f"basel_x_{v}"] = basel * F.col(f"c_{v}")
-    p = p.withColumns(cols)
+    terms = [t for t in MODERATORS if len(t.factors) > 1]  # squares and cross terms are controls too
+    terms += [t for m in MODERATORS for t in moderated(m, "c_rw", "basel")]
+    terms += moderated(term("cb_supervisor", cb_supervisor=1), "rw", "basel")
+    p = with_terms(p, terms)
     memo["centred_panel"] = p
     return p
 
@@ -120,19 +115,22 @@ def catalogue() -> dict[str, Callable[[Workspace], list[tuple[str, DataFrame, Mo
     """Each query's (model name, frame, specification) list."""
 
     def main(ws):
-        return main_sample(_centred_panel(ws))
+        return _frame(ws, "main", lambda: main_sample(_centred_panel(ws)))
 
     def base(ws):
-        return base_sample(_centred_panel(ws))
+        return _frame(ws, "base", lambda: base_sample(_centred_panel(ws)))
+
+    def internal(ws):
+        return _frame(ws, "internal", lambda: base(ws).where(F.col("irb") == 1))
 
     a_controls_q = [c for c in X7 if c != "log_assets"] + ["asset_share_gdp", "systemic_sq"]
     return {
         "fe_iv_risk_weight_loans": lambda ws: [("", main(ws), _iv(["rw"], ["basel"], X7))],
         "fe_ols_risk_weight_loans": lambda ws: [("", main(ws), _ols(["rw"], X7))],
         "fe_iv_irb_lending": lambda ws: [("", main(ws), _iv(["irb"], ["basel"], X7))],
-        "fe_ols_rw_irb_banks": lambda ws: [("", base(ws).where(F.col("irb") == 1), _ols(["rw"], X7))],
+        "fe_ols_rw_irb_banks": lambda ws: [("", internal(ws), _ols(["rw"], X7))],
         "event_bin_risk_weight_loans": lambda ws: [(
-            "", _event_bin_frame(ws, base(ws).where(F.col("irb") == 1)),
+            "", _frame(ws, "event bins", lambda: _event_bin_frame(ws, internal(ws))),
             _ols([f"rw_bin{i}" for i in range(1, 5)], X7))],
         "moderated_iv_bank_size": lambda ws: [
             ("linear", main(ws), _moderated("c_rw", "c_rw_x_size", "basel_x_size", X7)),
@@ -150,12 +148,12 @@ def catalogue() -> dict[str, Callable[[Workspace], list[tuple[str, DataFrame, Mo
             ("cb_supervisor", main(ws), _moderated("rw", "rw_x_cb_supervisor", "basel_x_cb_supervisor", X7)),
         ],
         "bank_level_iv_outcomes": lambda ws: [
-            (y, _bank_year_frame(ws), _iv(["rw"], ["basel"], x, y=y, fe=["bvdid", "year"], cluster="bvdid"))
+            (y, _frame(ws, "bank years", lambda: _bank_year_frame(ws)), _iv(["rw"], ["basel"], x, y=y, fe=["bvdid", "year"], cluster="bvdid"))
             for y, x in BANK_OUTCOMES],
         "fe_iv_bank_clusters": lambda ws: [("", main(ws), _iv(["rw"], ["basel"], X7, cluster="bvdid"))],
         "fe_iv_all_banks": lambda ws: [("", base(ws), _iv(["rw"], ["basel"], X7))],
         "fe_ladder_iv": lambda ws: _ladder(base(ws)),
-        "backup_specifications": lambda ws: _backup(ws, base(ws)),
+        "backup_specifications": lambda ws: _backup(ws, base(ws), internal(ws)),
     }
 
 
@@ -179,9 +177,8 @@ def _with_capital_change(ws: Workspace, frame: DataFrame) -> DataFrame:
                           "basel_x_capital_ratio_gr": basel * F.col("capital_ratio_gr")})
 
 
-def _backup(ws: Workspace, base: DataFrame) -> list[tuple[str, DataFrame, ModelSpec]]:
+def _backup(ws: Workspace, base: DataFrame, irb1: DataFrame) -> list[tuple[str, DataFrame, ModelSpec]]:
     """Earlier specifications on the base sample, never controlling for leverage."""
-    irb1 = base.where(F.col("irb") == 1)
     out = [
         ("ols_no_controls", base, _ols(["rw"], [])),
         ("iv_no_controls", base, _iv(["rw"], ["basel"], [])),
@@ -197,7 +194,7 @@ def _backup(ws: Workspace, base: DataFrame) -> list[tuple[str, DataFrame, ModelS
         *_ladder(base, prefix="ladder_"),
         ("irb_iv", base, _iv(["irb"], ["basel"], X6)),
         ("ols_rw_irb_banks", irb1, _ols(["rw"], X6)),
-        ("event_bins", _event_bin_frame(ws, irb1), _ols([f"rw_bin{i}" for i in range(1, 5)], X6)),
+        ("event_bins", _frame(ws, "event bins", lambda: _event_bin_frame(ws, irb1)), _ols([f"rw_bin{i}" for i in range(1, 5)], X6)),
         ("size_linear", base, _moderated("c_rw", "c_rw_x_size", "basel_x_size", X6)),
         ("size_quadratic", base, _iv(["c_rw", "c_rw_x_size", "c_rw_x_size_sq"],
                                      ["basel", "basel_x_size", "basel_x_size_sq"], [*X6, "size_sq"])),
@@ -220,12 +217,22 @@ IV_QUERIES = ["fe_iv_risk_weight_loans", "fe_iv_irb_lending", "moderated_iv_bank
 ALL_QUERIES = [*IV_QUERIES, "fe_ols_risk_weight_loans", "fe_ols_rw_irb_banks", "event_bin_risk_weight_loans"]
 
 
+def fit_queries(ws: Workspace, queries: list[str]) -> None:
+    """Fits the models of all ``queries`` that are still open, those on one sample together."""
+    models = [(query, *model) for query in queries if f"fits:{query}" not in ws.memo for model in catalogue()[query](ws)]
+    samples = {id(frame): frame for _, _, frame, _ in models}
+    found = {}
+    for key, frame in samples.items():
+        own = [(query, name, spec) for query, name, sample, spec in models if id(sample) == key]
+        found |= {(query, name): (spec, result) for (query, name, spec), result in zip(own, fit_many(frame, [spec for *_, spec in own]))}
+    for query in dict.fromkeys(query for query, *_ in models):
+        ws.memo[f"fits:{query}"] = [(name, *found[query, name]) for of, name, *_ in models if of == query]
+
+
 def fits(ws: Workspace, query: str) -> list[tuple[str, ModelSpec, FitResult]]:
     """The (model, spec, fit) list of a query, fitted once per workspace."""
-    key = f"fits:{query}"
-    if key not in ws.memo:
-        ws.memo[key] = [(name, spec, fit(frame, spec)) for name, frame, spec in catalogue()[query](ws)]
-    return ws.memo[key]
+    fit_queries(ws, [query])
+    return ws.memo[f"fits:{query}"]
 
 
 def coefficient_rows(ws: Workspace, query: str) -> list[tuple]:
@@ -310,6 +317,7 @@ def backup_specifications(spark: SparkSession, root: str) -> DataFrame:
 def first_stage_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     """First-stage coefficients and excluded-instrument F statistics of every two-stage model."""
     ws = workspace(spark, root)
+    fit_queries(ws, IV_QUERIES)
     rows = []
     for q in IV_QUERIES:
         for name, _spec, r in fits(ws, q):
@@ -323,6 +331,7 @@ def first_stage_diagnostics(spark: SparkSession, root: str) -> DataFrame:
 def fit_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Observations, residual sum of squares, design rank and adjusted R-squared of every model."""
     ws = workspace(spark, root)
+    fit_queries(ws, ALL_QUERIES)
     rows = [(q, name, r.n_obs, r.rss, r.rank, r.adj_r2) for q in ALL_QUERIES for name, _s, r in fits(ws, q)]
     return spark.createDataFrame(rows, "source_query string, model string, n_obs bigint, rss double, p bigint, adj_r2 double")
 
@@ -336,6 +345,7 @@ def _stars(p: float | None) -> str:
 def model_comparison_table(spark: SparkSession, root: str) -> DataFrame:
     """All model results in one tidy table aligned by term, with fit and first-stage rows."""
     ws = workspace(spark, root)
+    fit_queries(ws, ALL_QUERIES)
     rows = []
     for q in ALL_QUERIES:
         for name, _s, r in fits(ws, q):
