@@ -83,9 +83,18 @@ def full_join(left: DataFrame, right: DataFrame, on: list[str], null_safe: bool
     return j.select(*merged, *rest)
 
 
-def join_all(frames: list[DataFrame], on: list[str], null_safe: bool = True) -> DataFrame:
-    """Folds a list of column slices into one table by full joins on ``on``."""
-    return reduce(lambda a, b: full_join(a, b, on, null_safe), frames)
+def join_all(slices: list[DataFrame], on: list[str]) -> DataFrame:
+    """Puts slices of columns side by side: one row for every key that any slice has.
+
+    Each slice has one row per key and columns of its own.  They are stacked and
+    aggregated by key, so any number of slices takes one shuffle, and null keys match
+    each other as in any grouping.  If a slice repeats a key, the highest values count.
+    """
+    own = [c for s in slices for c in s.columns if c not in on]
+    if len(set(own)) < len(own):
+        raise ValueError("join_all: slices share columns besides the keys")
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), slices)
+    return stacked.groupBy(*on).agg(*[F.max(c).alias(c) for c in own])
 
 
 def occurrence_index(df: DataFrame, by: list[str], order_by: list[Column], name: str = "occurrence",

@@ -18,7 +18,7 @@ from panelspark.functions.numeric import safe_log
 from panelspark.operators.dedup import pick_one_per_key
 from panelspark.operators.joins import broadcast_if_small, keep_members
 from panelspark.operators.panel import lag_diff
-from panelspark.operators.regress import FitResult, ModelSpec, fit_many
+from panelspark.operators.regress import FitResult, ModelSpec, complete_rows, fit_many
 from panelspark.operators.terms import moderated, term, with_terms
 from panelspark.plans.panel import base_sample, main_sample
 from panelspark.plans.workspace import Workspace, workspace
@@ -336,6 +336,25 @@ def fit_statistics(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "source_query string, model string, n_obs bigint, rss double, p bigint, adj_r2 double")
 
 
+def control_subset_effects(spark: SparkSession, root: str) -> DataFrame:
+    """The headline effect under every subset of its controls, all on the same loans.
+
+    The fits share one table of cross-products; ``n_complete`` tells how many loans a
+    subset could have used.
+    """
+    ws = workspace(spark, root)
+    sample = catalogue()["fe_iv_risk_weight_loans"](ws)[0][1]
+    subsets = [[c for i, c in enumerate(X7) if number >> i & 1] for number in range(1 << len(X7))]
+    needed = [Y, "rw", "basel", *LOAN_FE]
+    counts = complete_rows(sample, [*needed, *X7])
+    place = {c: i for i, c in enumerate([*needed, *X7])}
+    rows = []
+    for subset, r in zip(subsets, fit_many(sample, [_iv(["rw"], ["basel"], subset, complete=X7) for subset in subsets])):
+        usable = sum(n for marks, n in counts.items() if all(marks[place[c]] == "1" for c in [*needed, *subset]))
+        rows.append(("+".join(subset), len(subset), r.estimate[0], r.std_error[0], r.n_obs, usable))
+    return spark.createDataFrame(rows, "controls string, n_controls int, estimate double, std_error double, n_obs bigint, n_complete bigint")
+
+
 def _stars(p: float | None) -> str:
     if p is None:
         return ""

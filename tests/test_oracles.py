@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from panelspark.plans import banks, dimensions, loans, panel, quality, risk, supply
+from panelspark.plans import bank_years, banks, dimensions, loans, panel, quality, risk, supply
 from tests.oracle import assert_same
 
 CASES = [
@@ -29,6 +29,7 @@ CASES = [
     (quality.quarantine_bad_participations, quality.QUARANTINE_SQL),
     (quality.extract_quality_report, quality.QUALITY_REPORT_SQL),
     (supply.resolve_lender_entities, supply.LENDER_ENTITIES_SQL),
+    (bank_years.build_bank_year_panel, bank_years.BANK_YEAR_PANEL_SQL),
 ]
 
 
