@@ -89,9 +89,18 @@ def files_by_header(spark: SparkSession, root: str, suffix: str = ".csv") -> dic
     return {r["header"]: r["paths"] for r in found.collect()}
 
 
+def _bare(path: str) -> str:
+    return re.sub("^[^:/]+:/+|^/+", "", path)
+
+
+def entry_below(root: str, path: str) -> str:
+    """The name of the file or folder directly under ``root`` that holds ``path``."""
+    return _bare(path)[len(_bare(root.rstrip("/"))) + 1:].split("/")[0]
+
+
 def below(root: str, path: Column) -> Column:
-    """The name of the file or folder directly under ``root`` that holds ``path``, as Spark reports it."""
-    inner = F.substring(F.regexp_replace(_decoded(path), "^[^:/]+:/+|^/+", ""), len(re.sub("^[^:/]+:/+|^/+", "", root.rstrip("/"))) + 2, 1 << 30)
+    """:func:`entry_below` for a column of paths as Spark reports them."""
+    inner = F.substring(F.regexp_replace(_decoded(path), "^[^:/]+:/+|^/+", ""), len(_bare(root.rstrip("/"))) + 2, 1 << 30)
     return F.split_part(inner, F.lit("/"), F.lit(1))
 
 
