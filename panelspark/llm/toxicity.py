@@ -187,7 +187,7 @@ class Model:
     that, only those stay that have come up again.
     """
 
-    def __init__(self, texts: list[tuple[str, bool]], rounds: int = 4, remember: int = 200_000) -> None:
+    def __init__(self, texts: list[tuple[str, bool]], rounds: int = 4, remember: int = 400_000) -> None:
         read = [(words_of(text), bool(toxic)) for text, toxic in texts]
         self.lexicon, self.network = Lexicon(read), Network()
         self.remember = remember
