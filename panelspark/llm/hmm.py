@@ -9,26 +9,27 @@ classes, and a class emits its words by their corpus counts::
 So the model that every task needs has a bounded size, while the counts of all
 words stay a distributed table and reach the rare words of a document by a join.
 
-Baum-Welch runs on Spark: each partition sums its expected counts, Spark adds
-them up, and the driver turns the small totals into the next model.  A sample
-gives the states a start, then the whole training corpus is read.
+Texts are split into words once and kept as class numbers.  Baum-Welch then runs
+on Spark over all of them: each partition sums its expected counts, Spark adds
+them up, and the driver turns the small totals into the next model.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelspark.llm.common import checkpointed, read_table
+from panelspark.llm.common import checkpointed, read_table, written
 
 END = b""  # no word is empty
 SMOOTHING = 0.1
@@ -66,10 +67,11 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """The most frequent words with their counts, and totals of all classes."""
+    """The most frequent words with their counts and classes, and totals of all classes."""
 
     words: dict[bytes, int]
     counts: np.ndarray
+    kinds: np.ndarray
     class_tokens: np.ndarray
     class_words: np.ndarray
     tokens: int
@@ -77,8 +79,8 @@ class Vocabulary:
 
     def classes(self, ids: np.ndarray, words: list[bytes]) -> np.ndarray:
         """Classes of tokens; ``ids`` -1 stands for a word outside the vocabulary."""
-        found = ids.copy()
-        for i in np.nonzero((ids < 0) | (ids >= OWN))[0]:
+        found = self.kinds[ids]
+        for i in np.nonzero(ids < 0)[0]:
             found[i] = ending(words[i])
         return found
 
@@ -96,6 +98,7 @@ def read_vocabulary(counts: DataFrame, most: int = 200_000) -> Vocabulary:
     top = sorted(counts.filter(F.col("n") > least).collect(), key=lambda r: (-r["n"], bytes(r["word"])))
     words = {bytes(r["word"]): i for i, r in enumerate(top)}
     number = np.array([r["n"] for r in top], float)
+    kinds = np.array([i if i < OWN else ending(word) for word, i in words.items()] + [0], np.uint16)  # the last one is for rare words
     rare = F.crc32(F.substring("word", -ENDING_BYTES, ENDING_BYTES)) % ENDINGS
     totals = counts.groupBy(rare.alias("class")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
     tokens, distinct = np.zeros(OWN + ENDINGS), np.zeros(OWN + ENDINGS)
@@ -105,7 +108,7 @@ def read_vocabulary(counts: DataFrame, most: int = 200_000) -> Vocabulary:
         tokens[words[word]], distinct[words[word]] = r["n"], 1
         tokens[ending(word)] -= r["n"]
         distinct[ending(word)] -= 1
-    return Vocabulary(words, number, tokens, distinct, int(sum(r["n"] for r in totals)), sum(r["words"] for r in totals))
+    return Vocabulary(words, number, kinds, tokens, distinct, int(sum(r["n"] for r in totals)), sum(r["words"] for r in totals))
 
 
 @dataclass
@@ -147,9 +150,9 @@ class Chain:
         score[order] = np.bincount(text, np.log(scale.astype(float)), len(texts))
         return score, (ids, running, begins, scale, states)
 
-    def expected(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected starts, moves and emissions of the texts (forward-backward)."""
-        _, (ids, running, begins, scale, states) = self.forward(texts, keep=True)
+    def expected(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """Expected starts, moves and emissions of the texts (forward-backward), and their log likelihood."""
+        score, (ids, running, begins, scale, states) = self.forward(texts, keep=True)
         moves, after = np.zeros_like(self.move, float), None
         for t in reversed(range(len(running))):
             span = slice(begins[t], begins[t + 1])
@@ -161,10 +164,10 @@ class Chain:
             after = self.emit[ids[span]] * back / scale[span, None]
             states[span] = here * back
         emits = np.stack([np.bincount(ids, states[:, k], len(self.emit)) for k in range(len(self.start))], 1)
-        return states[:running[0]].sum(0, dtype=float), moves * self.move, emits
+        return states[:running[0]].sum(0, dtype=float), moves * self.move, emits, score.sum()
 
 
-def _groups(texts: list[np.ndarray], most: int = 400_000) -> Iterator[list[int]]:
+def _groups(texts: list[np.ndarray], most: int = 1_000_000) -> Iterator[list[int]]:
     """Texts of similar length in groups of about ``most`` tokens, which bounds memory."""
     group, size = [], 0
     for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
@@ -183,57 +186,95 @@ def _read(vocabulary: Vocabulary, text: str | None) -> tuple[list[bytes], np.nda
     return words, ids, vocabulary.classes(ids, words)
 
 
-def expected_counts(texts: DataFrame, chain: Chain, vocabulary: Callable[[], Vocabulary]) -> list:
-    """Rows (row, values) that add up the expected counts of all partitions.
+def class_table(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """The texts of ``docs`` (key, text, train) as class numbers, written once for all rounds.
 
-    Row -1 holds the starts, rows -2, -3, ... the moves from each state, others the emissions of a class.
+    Besides key, train and ids (16 bits a token), a row holds its number of tokens, the sums of its
+    words' and classes' log counts, and the words that the vocabulary lacks.
+    """
+    known = vocabulary.value
+    log_class = np.log10(known.class_tokens + SMOOTHING * (known.class_words + 1))
+    log_count = np.append(np.log10(known.counts + SMOOTHING), 0.0)  # the last one is for rare words
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for begin in range(0, whole.num_rows, 2000):
+                batch, rows = whole.slice(begin, 2000), []
+                for value in batch.column("text"):
+                    words, ids, classes = _read(vocabulary.value, value.as_py())
+                    rows.append((classes.tobytes(), len(words), log_count[ids].sum(), log_class[classes].sum(),
+                                 [words[i] for i in np.nonzero(ids < 0)[0]]))
+                kinds = (pa.binary(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("key"), batch.column("train"), *[pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]],
+                    ["key", "train", "ids", "n_tokens", "counted", "classed", "rare"])
+
+    schema = docs.select("key", "train").schema.add("ids", "binary").add("n_tokens", "long").add("counted", "double")
+    schema = schema.add("classed", "double").add("rare", T.ArrayType(T.BinaryType()))
+    return written(docs.select("key", "train", "text").mapInArrow(read, schema).withColumn("row", F.monotonically_increasing_id()))
+
+
+def expected_counts(texts: DataFrame, chain: Chain) -> tuple[np.ndarray, float]:
+    """Expected counts of all texts, added up over partitions, and the log likelihood of the texts.
+
+    ``texts`` has the column ids.  Row 0 of the counts holds the starts, the rows after it the moves
+    from each state, the others the emissions of each class.
     """
     names = [f"s{k}" for k in range(len(chain.start))]
+    shape = 1 + len(names) + len(chain.emit), len(names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((1 + len(names) + len(chain.emit), len(names)))
+        total, likelihood = np.zeros(shape), 0.0
         for batch in batches:
-            for begin in range(0, batch.num_rows, 2000):
-                read = [_read(vocabulary(), v.as_py())[2] for v in batch.column(0).slice(begin, 2000)]
-                for group in _groups(read):
-                    total += np.concatenate([np.atleast_2d(part) for part in chain.expected([read[i] for i in group])])
-        rows = np.concatenate([-1 - np.arange(1 + len(names)), np.arange(len(chain.emit))])
-        used = total.any(1)
-        yield pa.RecordBatch.from_arrays([pa.array(rows[used])] + [pa.array(c) for c in total[used].T.copy()],
-                                         ["row", *names])
+            read = [np.frombuffer(ids, np.uint16) for ids in batch.column(0).to_pylist()]
+            for group in _groups(read):
+                *parts, score = chain.expected([read[i] for i in group])
+                total += np.concatenate([np.atleast_2d(part) for part in parts])
+                likelihood += score
+        used = np.nonzero(total.any(1))[0]
+        columns = np.r_[total[used], np.full((1, len(names)), likelihood)].T.copy()  # the last row is the likelihood
+        yield pa.RecordBatch.from_arrays([pa.array(np.r_[used, shape[0]])] + [pa.array(c) for c in columns], ["row", *names])
+
+    partial = texts.select("ids").mapInArrow(count, "row long, " + ", ".join(f"{n} double" for n in names))
+    total = np.zeros((shape[0] + 1, shape[1]))
+    for r in partial.groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).collect():  # as many rows as classes, at most
+        total[r["row"]] = r[1:]
+    return total[:-1], float(total[-1, 0])
+
+
+def next_chain(total: np.ndarray, classes: np.ndarray) -> Chain:
+    """The model that expected counts give; every class keeps a little of its overall share in each state."""
+    states = total.shape[1]
+    share = (classes + 0.1) / (classes + 0.1).sum()
+    start, move, emit = total[0] + 1e-3, total[1:1 + states] + 1e-3, total[1 + states:] + share[:, None]
+    return Chain(*[x.astype(np.float32) for x in (start / start.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))])
 
-    partial = texts.mapInArrow(count, "row long, " + ", ".join(f"{n} double" for n in names))
-    return partial.groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).collect()
 
+def train_chain(texts: DataFrame, vocabulary: Vocabulary, blocks: int = 8, rounds: int = 4, settled: float = 0.01) -> Chain:
+    """Baum-Welch over all of ``texts`` (row, ids).
 
-def next_chain(rows: list, classes: np.ndarray, states: int) -> Chain:
-    """The model that expected counts give; every class keeps a little of its overall share in each state."""
-    start, move = np.full(states, 1e-3), np.full((states, states), 1e-3)
-    share = (classes + 0.1) / (classes + 0.1).sum()
-    emit = np.repeat(share[:, None], states, 1)
-    for r in rows:
-        values = np.array(r[1:], float)
-        if r["row"] == -1:
-            start += values
-        elif r["row"] < 0:
-            move[-2 - r["row"]] += values
-        else:
-            emit[r["row"]] += values
-    return Chain(*[x.astype(np.float32) for x in (start / start.sum(), move / move.sum(1, keepdims=True),
-                                                  emit / emit.sum(0))])
-
-
-def train_chain(texts: DataFrame, vocabulary: Vocabulary, rows: int, shared: Callable[[], Vocabulary],
-                sample_rows: int = 2000, sample_rounds: int = 8, rounds: int = 1) -> Chain:
-    """Baum-Welch: ``sample_rounds`` on about ``sample_rows`` texts, then ``rounds`` on all ``texts``."""
+    In the first pass the texts come in ``blocks``, and the model moves on after each of them while
+    older counts fade.  Every round after it reads all texts, until the log likelihood of
+    a token grows by less than ``settled``, or ``rounds`` are done.
+    """
     draw = np.random.default_rng(3)
     share = (vocabulary.class_tokens + 0.1)[:, None] * np.exp(draw.normal(0, 0.5, (OWN + ENDINGS, STATES)))
     move = np.full((STATES, STATES), 0.5 / STATES) + 0.5 * np.eye(STATES)
     chain = Chain(*[x.astype(np.float32) for x in (np.full(STATES, 1 / STATES), move, share / share.sum(0))])
-    one_in = max(1, rows // sample_rows)
-    sample = checkpointed(texts.filter(F.pmod(F.xxhash64(texts.columns[0]), F.lit(one_in)) == 0))
-    for part in [sample] * sample_rounds + [texts] * rounds:
-        chain = next_chain(expected_counts(part, chain, shared), vocabulary.class_tokens, STATES)
+    if not vocabulary.tokens:
+        return chain
+    block, total = F.pmod(F.xxhash64("row"), F.lit(blocks)), 0
+    for b in range(blocks):
+        total = total / 2 + expected_counts(texts.filter(block == b), chain)[0]
+        if total.any():  # few texts may leave a block empty
+            chain = next_chain(total, vocabulary.class_tokens)
+    before = -np.inf
+    for _ in range(rounds):
+        total, likelihood = expected_counts(texts, chain)
+        chain = next_chain(total, vocabulary.class_tokens)
+        if likelihood - before < settled * vocabulary.tokens:
+            break
+        before = likelihood
     return chain
 
 
@@ -245,50 +286,32 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     each row of ``docs``, repeated or not.  A null or empty text is one end token.
     With nothing to learn from, every word is unknown.
     """
-    spark = docs.sparkSession
-    training = docs.filter(train).select(F.col(text).alias("text"))
-    counts = checkpointed(count_words(training))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
+    counts = checkpointed(count_words(texts.filter("train")))
     vocabulary = read_vocabulary(counts)
-    sent = spark.sparkContext.broadcast(vocabulary)  # bounded by its number of words
-    texts = vocabulary.counts[vocabulary.words[END]] if END in vocabulary.words else 0
-    chain = train_chain(training, vocabulary, int(texts), lambda: sent.value)
-    log_class = np.log10(vocabulary.class_tokens + SMOOTHING * (vocabulary.class_words + 1))
-    log_count = np.append(np.log10(vocabulary.counts + SMOOTHING), 0.0)  # the last one is for rare words
+    classed = class_table(texts, docs.sparkSession.sparkContext.broadcast(vocabulary))  # bounded by its number of words
+    chain = train_chain(classed.filter("train").select("row", "ids"), vocabulary)
+    kept = ["key", "row", "n_tokens", "counted", "classed"]
     log_all = float(np.log10(vocabulary.tokens + SMOOTHING * (vocabulary.distinct + 1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for begin in range(0, whole.num_rows, 2000):
-                batch = whole.slice(begin, 2000)
-                read, rare, sums, sizes = [], [], [], []
-                for value in batch.column(1):
-                    words, ids, classes = _read(sent.value, value.as_py())
-                    read.append(classes)
-                    sums.append((log_count[ids].sum(), log_class[classes].sum()))
-                    rare.append([words[i] for i in np.nonzero(ids < 0)[0]])
-                    sizes.append(len(words))
-                chained = np.empty(len(read))
-                for group in _groups(read):
-                    chained[group] = chain.forward([read[i] for i in group])[0] / np.log(10)
-                counted, classed = np.array(sums).T
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(sizes, pa.int64()), pa.array(counted), pa.array(chained - classed),
-                     pa.array(rare, pa.list_(pa.binary()))], ["key", "n_tokens", "counted", "chained", "rare"])
-
-    schema = docs.select(docs[key].alias("key")).schema
-    for name, kind in (("n_tokens", "long"), ("counted", "double"), ("chained", "double"), ("rare", T.ArrayType(T.BinaryType()))):
-        schema = schema.add(name, kind)
-    scored = checkpointed(docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(score, schema)
-                          .withColumn("row", F.monotonically_increasing_id()))
-    words = scored.select("row", F.explode("rare").alias("word"))
+        for batch in batches:
+            read = [np.frombuffer(ids, np.uint16) for ids in batch.column("ids").to_pylist()]
+            chained = np.empty(len(read))
+            for group in _groups(read):
+                chained[group] = chain.forward([read[i] for i in group])[0] / np.log(10)
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(chained)], [*kept, "chained"])
+
+    scored = classed.select(*kept, "ids").mapInArrow(score, classed.select(*kept).schema.add("chained", "double"))
+    words = classed.select("row", F.explode("rare").alias("word"))
     known = F.coalesce(F.col("n"), F.lit(0))
     rare = words.join(counts, "word", "left").groupBy("row").agg(
         F.sum(F.log10(known + SMOOTHING)).alias("more"), F.sum((known == 0).cast("long")).alias("unknown"))
     counted = F.col("counted") + F.coalesce("more", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         F.col("key").alias(key), "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (counted - F.col("n_tokens") * log_all).alias("base_score"), (counted + F.col("chained")).alias("score"))
+        (counted - F.col("n_tokens") * log_all).alias("base_score"), (counted + F.col("chained") - F.col("classed")).alias("score"))
 
 
 def held_out(key: Column) -> Column:

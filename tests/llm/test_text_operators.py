@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import math
 import random
 from collections import Counter
@@ -123,6 +124,49 @@ def test_forward_recursion_and_word_counts(spark, odd_docs):
         assert r.base_score == pytest.approx(base) and math.isfinite(r.score) and r.score < 0
 
 
+def test_expected_counts_match_an_enumeration_of_all_paths(spark):
+    draw = np.random.default_rng(2)
+    share = lambda *shape: (x := draw.random(shape)) / x.sum(-1, keepdims=True)
+    chain = hmm.Chain(share(2), share(2, 2), share(2, 4).T)
+    texts = [[0, 1, 3, 1, 2], [2], [3, 3, 0]]
+    counts, likelihood = np.zeros((1 + 2 + 4, 2)), 0.0
+    for text in texts:
+        found, total = np.zeros_like(counts), 0.0
+        for path in itertools.product(range(2), repeat=len(text)):
+            chance = chain.start[path[0]] * math.prod(chain.emit[c, s] for c, s in zip(text, path))
+            chance *= math.prod(chain.move[pair] for pair in itertools.pairwise(path))
+            total += chance
+            found[0, path[0]] += chance
+            for before, after in itertools.pairwise(path):
+                found[1 + before, after] += chance
+            for c, s in zip(text, path):
+                found[3 + c, s] += chance
+        counts += found / total
+        likelihood += math.log(total)
+    rows = spark.createDataFrame([(bytearray(np.array(t, np.uint16).tobytes()),) for t in texts], "ids binary").repartition(2)
+    found = hmm.expected_counts(rows, chain)
+    assert np.allclose(found[0], counts, atol=1e-5) and found[1] == pytest.approx(likelihood, abs=1e-5)
+
+
+def test_training_reads_every_text_and_raises_the_likelihood(spark, monkeypatch):
+    draw = random.Random(4)  # words follow words of their own half of the alphabet
+    texts = [" ".join(draw.choice("abcd" if i % 2 else "wxyz") for _ in range(30)) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    read, likelihoods, counted = [], [], hmm.expected_counts
+
+    def watched(rows, chain):
+        result = counted(rows, chain)
+        read.append(rows.count())
+        likelihoods.append(result[1])
+        return result
+
+    monkeypatch.setattr(hmm, "expected_counts", watched)
+    scores = hmm.score_texts(docs, F.lit(True)).collect()
+    assert sum(read[:8]) == 60 and len(read) > 9 and set(read[8:]) == {60}
+    assert likelihoods[8:] == sorted(likelihoods[8:])
+    assert sum(r.score for r in scores) > sum(r.base_score for r in scores) + 100
+
+
 def test_toxicity_on_unseen_forms(spark, odd_docs):
     # Made up for the test: toxic texts hold a word that starts with "grob".
     draw = random.Random(5)
