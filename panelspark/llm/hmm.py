@@ -250,7 +250,7 @@ def next_chain(total: np.ndarray, classes: np.ndarray) -> Chain:
     return Chain(*[x.astype(np.float32) for x in (start / start.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))])
 
 
-def train_chain(texts: DataFrame, vocabulary: Vocabulary, blocks: int = 8, rounds: int = 4, settled: float = 0.01) -> Chain:
+def train_chain(texts: DataFrame, vocabulary: Vocabulary, blocks: int = 4, rounds: int = 4, settled: float = 0.01) -> Chain:
     """Baum-Welch over all of ``texts`` (row, ids).
 
     In the first pass the texts come in ``blocks``, and the model moves on after each of them while

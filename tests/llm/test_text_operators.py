@@ -162,8 +162,8 @@ def test_training_reads_every_text_and_raises_the_likelihood(spark, monkeypatch)
 
     monkeypatch.setattr(hmm, "expected_counts", watched)
     scores = hmm.score_texts(docs, F.lit(True)).collect()
-    assert sum(read[:8]) == 60 and len(read) > 9 and set(read[8:]) == {60}
-    assert likelihoods[8:] == sorted(likelihoods[8:])
+    assert sum(read[:4]) == 60 and len(read) > 5 and set(read[4:]) == {60}
+    assert likelihoods[4:] == sorted(likelihoods[4:])
     assert sum(r.score for r in scores) > sum(r.base_score for r in scores) + 100
 
 
