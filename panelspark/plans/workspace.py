@@ -27,7 +27,7 @@ _LOCK = threading.Lock()
 
 
 # Modules whose stage builders register themselves on import.
-_PLAN_MODULES = ["dimensions", "loans", "banks", "risk", "panel", "adoption", "quality", "supply", "bank_years"]
+_PLAN_MODULES = ["dimensions", "loans", "banks", "risk", "panel", "adoption", "quality", "supply", "bank_years", "credit"]
 
 
 def _builder(name: str) -> StageBuilder:
