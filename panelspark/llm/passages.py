@@ -100,8 +100,10 @@ def shared_keys(texts: DataFrame, length: int, buckets: int) -> DataFrame:
                         part = chosen[edges[b]:edges[b + 1]]
                         if len(part):  # what is known to be shared needs no meeting, so it goes anywhere
                             to = (b + int(digests[0])) % buckets if known else b
+                            used = np.bincount(owner[part], minlength=len(digests)) > 0
+                            place = (used.cumsum() - 1).astype(np.uint16)[owner[part]]
                             rows.append((to, b, known, _short(keys[part], buckets).tobytes(),
-                                         owner[part].tobytes(), digests.tobytes()))
+                                         place.tobytes(), digests[used].tobytes()))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
                                                      ["at", "bucket", "known", "keys", "owners", "digests"])
@@ -150,17 +152,18 @@ def shared_keys(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     return answers.groupBy("lot").applyInArrow(gather, "digest long, keys binary")
 
 
-def crowded_keys(pieces: DataFrame, most: int, lots: int) -> list[int]:
-    """Keys whose different pieces have more than ``most`` bytes together.
+def crowded_keys(pieces: DataFrame, most: int, lots: int) -> DataFrame:
+    """A table of the keys whose different pieces have more than ``most`` bytes together.
 
     Only the few of the ``lots`` of keys that are as large as that are looked into.
     """
     lot, size = F.pmod(F.xxhash64("key"), F.lit(lots)), F.octet_length("piece")
-    large = [r[0] for r in pieces.groupBy(lot.alias("lot")).agg(F.sum(size).alias("size")).filter(F.col("size") > most).collect()]
-    if not large:
-        return []
-    different = pieces.filter(lot.isin(large)).groupBy("key", F.xxhash64("piece", size)).agg(F.max(size).alias("size"))
-    return [r[0] for r in different.groupBy("key").agg(F.sum("size").alias("size")).filter(F.col("size") > most).collect()]
+    large = written(pieces.groupBy(lot.alias("lot")).agg(F.sum(size).alias("size")).filter(F.col("size") > most).select("lot"))
+    if large.isEmpty():
+        return pieces.select("key").limit(0)
+    different = pieces.withColumn("lot", lot).join(large, "lot", "left_semi").groupBy("key", F.xxhash64("piece", size)).agg(
+        F.max(size).alias("size"))
+    return written(different.groupBy("key").agg(F.sum("size").alias("size")).filter(F.col("size") > most).select("key"))
 
 
 def least_by_string(pieces: DataFrame, length: int) -> DataFrame:
@@ -235,10 +238,11 @@ def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 1 << 2
     piece_print = F.xxhash64("piece", F.length("piece")).alias("print")  # stands for the piece among those of its key
     shard = F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")
     same = same.select("key", "piece", "least", "last", piece_print, shard)
-    solved = written(same.filter(~F.col("key").isin(crowded)).groupBy("shard").applyInArrow(
+    some = not crowded.isEmpty()
+    solved = written((same.join(crowded, "key", "left_anti") if some else same).groupBy("shard").applyInArrow(
         solve, "key long, print long, from long, count long, least long"))
-    if crowded:
-        solved = solved.unionByName(written(least_by_string(same.filter(F.col("key").isin(crowded)), length)))
+    if some:
+        solved = solved.unionByName(written(least_by_string(same.join(crowded, "key", "left_semi"), length)))
     del same
     release_shuffles(docs.sparkSession)
     begin = F.col("start") + F.col("from")
