@@ -13,3 +13,14 @@ def test_repeats_are_dropped_without_sorting_whole_files(spark):
     assert sorted((r.k, r.text) for r in found.collect()) == [(k, f"t{k}") for k in range(20)]
     plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert "Aggregate" not in plan.split("Exchange hashpartitioning", 1)[1]
+
+
+def test_the_panel_is_not_stored_with_all_bank_columns_on_every_loan(spark, small_dir):
+    from panelspark.plans.panel import build_loan_panel
+    from panelspark.plans.workspace import workspace
+
+    panel = build_loan_panel(spark, small_dir)
+    assert {"tranche_id", "totalassetsmillcu", "loo_rw_by_loans"} <= set(panel.columns)
+    ws = workspace(spark, small_dir)
+    stored = {name: set(spark.read.parquet(path).columns) for name, path in ws._stages.items()}
+    assert not [name for name, columns in stored.items() if {"tranche_id", "totalassetsmillcu"} <= columns]
