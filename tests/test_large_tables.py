@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from panelspark.operators.dedup import drop_exact_repeats
@@ -24,3 +26,36 @@ def test_the_panel_is_not_stored_with_all_bank_columns_on_every_loan(spark, smal
     ws = workspace(spark, small_dir)
     stored = {name: set(spark.read.parquet(path).columns) for name, path in ws._stages.items()}
     assert not [name for name, columns in stored.items() if {"tranche_id", "totalassetsmillcu"} <= columns]
+
+
+def test_effects_of_many_levels_take_few_passes(spark, monkeypatch):
+    from panelspark.operators import levels as at
+
+    rng = np.random.default_rng(3)
+    groups, count = 3000, 400
+    cells = sorted({(int(g), int(b)) for g, b in zip(rng.integers(0, groups, 12_000), rng.integers(0, count - 1, 12_000))} | {(groups, count - 1)})
+    n = rng.integers(1, 4, len(cells))
+    rows = [(i == 0 or cells[i - 1][0] != g, b, int(n[i])) for i, (g, b) in enumerate(cells)]
+    packed = at.PackedCells(spark.createDataFrame(rows, "first boolean, level int, n long").coalesce(1), count)
+    weight = np.zeros((groups + 1, count))
+    for (g, b), w in zip(cells, n):
+        weight[g, b] = w
+    weight = weight[weight.sum(axis=1) > 0]
+    lmat = np.diag(weight.sum(axis=0)) - weight.T @ (weight / weight.sum(axis=1, keepdims=True))
+    r = lmat @ rng.normal(size=(count, 3))
+    passes, times = [], packed.times
+    monkeypatch.setattr(packed, "times", lambda u: passes.append(1) or times(u))
+    found = at.solve(packed, r, np.diag(lmat))
+    assert np.abs(lmat @ found - r).max() < 1e-8 and len(passes) < 60
+    assert packed.groups_and_sets() == (len(weight), 2)  # the last level shares no group
+    packed.table.unpersist()
+
+
+def test_packed_rows_hold_whole_groups():
+    from panelspark.operators.levels import PACK_CELLS, _pack
+
+    first = np.arange(3 * PACK_CELLS) % 7 == 0
+    batch = pa.RecordBatch.from_arrays([pa.array(first), pa.array(np.arange(len(first)), pa.int32()), pa.array(np.ones(len(first)))], names=["f", "l", "n"])
+    out = [row for b in _pack(iter([batch.slice(0, 10), batch.slice(10)])) for row in b.to_pylist()]
+    levels = [np.frombuffer(r["level"], "int32") for r in out]
+    assert len(out) > 1 and (np.concatenate(levels) == np.arange(len(first))).all() and all(v[0] % 7 == 0 for v in levels)
