@@ -131,9 +131,16 @@ def allocate_loans(parts: DataFrame, tranche_table: DataFrame) -> DataFrame:
     )
 
 
+def lender_shares(lender_slices: DataFrame, link: DataFrame) -> DataFrame:
+    """The columns of :func:`participations` that allocation reads; the others are neither shuffled nor parsed."""
+    rows = drop_exact_repeats(lender_slices.select(*DELIVERY_KEY, "tranche_id", "lender_parent_name", "lender_share"), DELIVERY_KEY)
+    rows = rows.select("tranche_id", name_key("lender_parent_name").alias("name_key"), parse_share("lender_share").alias("share"))
+    return rows.join(broadcast_if_small(link.select("name_key", "bvdid")), "name_key", "left")
+
+
 @stage("loans")
 def _loans(ws: Workspace) -> DataFrame:
-    return allocate_loans(ws.stage("participations"), ws.stage("tranches"))
+    return allocate_loans(lender_shares(ws.raw("lender_slices"), ws.stage("lender_link")), ws.stage("tranches"))
 
 
 def build_allocated_loans(spark: SparkSession, root: str) -> DataFrame:

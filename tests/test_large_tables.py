@@ -59,3 +59,15 @@ def test_packed_rows_hold_whole_groups():
     out = [row for b in _pack(iter([batch.slice(0, 10), batch.slice(10)])) for row in b.to_pylist()]
     levels = [np.frombuffer(r["level"], "int32") for r in out]
     assert len(out) > 1 and (np.concatenate(levels) == np.arange(len(first))).all() and all(v[0] % 7 == 0 for v in levels)
+
+
+def test_models_read_loans_without_the_columns_of_the_whole_panel(spark, small_dir):
+    from panelspark.plans.panel import loan_panel
+    from panelspark.plans.workspace import Workspace
+
+    ws = Workspace(spark, small_dir, "panel-readers")
+    some = loan_panel(ws)
+    assert not {"participations", "panel_loans"} & set(ws._stages)
+    whole = loan_panel(ws, whole=True)
+    assert set(whole.columns) - set(some.columns) == {"tranche_mean_rw", "n_loans_bank"}
+    assert whole.select(*some.columns).exceptAll(some).count() == 0 == some.count() - whole.count()
