@@ -71,3 +71,18 @@ def test_models_read_loans_without_the_columns_of_the_whole_panel(spark, small_d
     whole = loan_panel(ws, whole=True)
     assert set(whole.columns) - set(some.columns) == {"tranche_mean_rw", "n_loans_bank"}
     assert whole.select(*some.columns).exceptAll(some).count() == 0 == some.count() - whole.count()
+
+
+def test_a_pass_over_packed_rows_is_one_job(spark):
+    from panelspark.operators.blocks import Blocks
+
+    packed = Blocks(spark.range(4000).select((F.col("id") % 500).alias("g"), F.col("id").cast("double").alias("v")), "g", None, [], ["v"])
+    packed.marks()
+    spark.sparkContext.setJobGroup("pass over packed rows", "")
+    try:
+        sample = packed.sample(["v"], ["v"], ["g"], False)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("pass over packed rows")) == 1
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert (sample.groups, sample.sums[0]) == (500, 3999 * 2000)
+    packed.table.unpersist()
