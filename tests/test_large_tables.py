@@ -86,3 +86,18 @@ def test_a_pass_over_packed_rows_is_one_job(spark):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert (sample.groups, sample.sums[0]) == (500, 3999 * 2000)
     packed.table.unpersist()
+
+
+def test_later_rounds_of_quantiles_count_only_the_values_still_in_question(spark, monkeypatch):
+    from panelspark.operators import describe
+
+    rng = np.random.default_rng(5)
+    v, w = rng.normal(size=20_000), np.round(rng.normal(size=20_000), 2)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(v, w)], "v double, w double")
+    counted, count = [], describe._counts
+    monkeypatch.setattr(describe, "_counts", lambda values, cuts: counted.append(values.count()) or count(values, cuts))
+    monkeypatch.setattr(describe, "STEPS", 20)
+    probs = [0.0, 0.01, 0.49, 0.5, 0.99, 1.0]
+    found = describe.exact_quantiles_multi(df, ["v", "w"], probs)
+    assert np.allclose([[found[c][p] for p in probs] for c in "vw"], [np.quantile(v, probs), np.quantile(w, probs)], rtol=1e-12, atol=0)
+    assert counted[0] == 40_000 and len(counted) > 2 and max(counted[1:]) < 20_000 and counted[-1] < 1_000
